@@ -118,7 +118,7 @@ def parse_spec_column(specs: DataFrame, spec_col: str, schema: StructType) -> Da
     name = F.get(fields, 0)
     value = F.translate(F.get(fields, 1), src, dst)
     flag = F.lower(F.get(fields, 2))
-    number = F.try_cast(value, "double")
+    number = value.try_cast("double")
     lookup = F.create_map(*[x for f in schema.fields
                             for x in (F.lit(f.name.lower()),
                                       F.struct(F.lit(f.name).alias("name"),
