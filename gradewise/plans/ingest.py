@@ -33,14 +33,13 @@ class CsvCopy:
     rows: DataFrame        # the rows read, with inferred types
     preview: DataFrame     # the first ten rows, untruncated
     schema: DataFrame      # (position, column_name, data_type)
-    n_appended: int
 
 
 def csv_copy(spark: SparkSession, source: str, target: str) -> CsvCopy:
     """Read a CSV folder with header and inferred types and append all rows to ``target`` without header."""
     rows = csv_scan(spark, source)
-    n = csv_append(rows, target)
-    return CsvCopy(rows, rows.limit(10), profile_schema(rows), n)
+    csv_append(rows, target)
+    return CsvCopy(rows, rows.limit(10), profile_schema(rows))
 
 
 # ---- queries: (spark, data_dir) -> DataFrame -------------------------------------------

@@ -16,6 +16,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
-def csv_append(df: DataFrame, path: str, header: bool = False) -> int:
-    """Append ``df`` as CSV part files; a rerun adds the rows again. Returns rows written."""
-    return write_csv(df, path, mode="append", header=header)
+def csv_append(df: DataFrame, path: str, header: bool = False) -> None:
+    """Append ``df`` as CSV part files; a rerun adds the rows again."""
+    write_csv(df, path, mode="append", header=header)

@@ -1,46 +1,35 @@
-"""JSON Lines and CSV writers that report how many rows they wrote.
+"""JSON Lines, CSV and Parquet writers that report how many rows they wrote.
 
-Row counts come from an ``Observation`` attached to the write itself, so counting never
-needs a second pass over the output.
+Counts are read back from the written folder: Parquet counts come from file footers and
+JSON counts skip field parsing, so the check costs far less than the write.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Timestamps are written with microseconds and an offset so they read back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
-
-
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write JSON Lines (null fields omitted) and return the number of rows written."""
-    observed, obs = _observed(df)
-    observed.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
-    return int(obs.get["n_rows"])
+    """Write JSON Lines (null fields omitted) and return the number of rows in the folder."""
+    df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    return read_json(df.sparkSession, path, df.schema).count()
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "append", header: bool = False) -> int:
-    """Write CSV part files (by default appended, without header); return rows written."""
-    observed, obs = _observed(df)
-    (observed.write.mode(mode).option("header", header)
+def write_csv(df: DataFrame, path: str, mode: str = "append", header: bool = False) -> None:
+    """Write CSV part files (by default appended, without header)."""
+    (df.write.mode(mode).option("header", header)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
-    return int(obs.get["n_rows"])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    observed, obs = _observed(df)
-    observed.write.mode(mode).parquet(path)
-    return int(obs.get["n_rows"])
+    """Write Parquet and return the number of rows in the folder."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path).count()

@@ -1,0 +1,50 @@
+"""Result tables maintained by ``foreachBatch``: one version folder per micro-batch.
+
+``commit(df, batch_id)`` writes ``v=<batch_id>`` (replacing a partial earlier attempt of the
+same batch) and then appends the batch id to a small commit log.  Readers take the newest
+committed version; a batch reads the newest version committed before it, so replaying a
+batch produces exactly the same version again.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class BatchVersions:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("batch long").json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_before(self, batch_id: int | None = None) -> int | None:
+        log = self._committed()
+        if log is None:
+            return None
+        if batch_id is not None:
+            log = log.where(F.col("batch") < batch_id)
+        return log.agg(F.max("batch")).first()[0]
+
+    def read(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def previous(self, batch_id: int) -> DataFrame:
+        return self.read(self.latest_before(batch_id))
+
+    def current(self) -> DataFrame:
+        return self.read(self.latest_before())
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").json(f"{self.root}/_commits")
