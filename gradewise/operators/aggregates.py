@@ -4,11 +4,13 @@ Every operator takes a DataFrame, a run-time list of key columns and a measure,
 one row per group.  A null key value is its own group everywhere; joins between per-group
 tables use null-safe equality.
 
-Scale notes.  Built-in ``median``/``mode`` keep a whole group's values in one task's
-memory, which fails when one key holds a large share of the rows.  Here the exact median
-and the mode are computed from the *value histogram* ``(keys, value) -> count``, which is
-shuffled on ``(keys, value)`` with map-side partial counting, so a hot group is spread over
-many tasks:
+Scale notes.  Built-in ``median``/``mode`` keep a whole group's value counts in one task's
+memory, which fails when one key holds a large share of the rows.  Exact medians and modes
+are therefore planned per group size.  Group sizes come from an aggregate that is needed
+anyway (the moments); groups with at most ``IN_MEMORY_GROUP_LIMIT`` values use one built-in
+``median``/``mode`` aggregate, and only larger (hot) groups take the *value histogram* path.
+The histogram ``(keys, value) -> count`` is shuffled on ``(keys, value)`` with map-side
+partial counting, so a hot group is spread over many tasks:
 
 * mode: a second partial aggregate picks the highest count, smallest value on ties;
 * median: a range-bucket count per group (``MEDIAN_BUCKETS`` buckets between the group's
@@ -20,12 +22,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import null_safe_condition, percentage
+from gradewise.sources.tables import broadcast_if_small
 
 MEDIAN_BUCKETS = 1 << 16
+# Largest group (in non-null values) whose exact median and mode are computed by the
+# built-in in-memory aggregates; larger groups use the distributed histogram path.
+IN_MEMORY_GROUP_LIMIT = 1_000_000
 
 
 def _keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
@@ -101,17 +108,62 @@ def _median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
             .select(*kc, ((F.col("__m1") + F.col("__m2")) / 2).alias(out)))
 
 
+def _split_groups(base: DataFrame, sizes: DataFrame, kc: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of groups with at most ``limit`` values, and rows of larger groups (None if there are none).
+
+    ``sizes`` holds ``(kc, __n)``.  The large-group key list is at most (rows / limit) long;
+    it is broadcast after a size check.
+    """
+    large = sizes.where(F.col("__n") > limit).select(*kc)
+    if large.isEmpty():
+        return base, None
+    large = broadcast_if_small(large)
+    renamed = large.withColumnsRenamed({k: f"{k}__r" for k in kc})
+    cond = null_safe_condition(base, renamed, [(k, f"{k}__r") for k in kc])
+    return base.join(renamed, cond, "left_anti"), base.join(renamed, cond, "left_semi")
+
+
+def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_out: str | None,
+                 mode_out: str | None, limit: int, buckets: int) -> DataFrame:
+    """Exact median and/or mode per group of ``base`` (``kc`` keys, ``__v`` values)."""
+    small, large = _split_groups(base, sizes, kc, limit)
+    aggs = []
+    if median_out:
+        aggs.append(F.median(F.col("__v").cast("double")).alias(median_out))
+    if mode_out:
+        aggs.append(F.mode(F.col("__v"), deterministic=True).alias(mode_out))
+    out = small.groupBy(*kc).agg(*aggs)
+    if large is not None:
+        hist = (large.where(F.col("__v").isNotNull())
+                .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")))
+        big = large.select(*kc).distinct()
+        if median_out:
+            big = _join_on_keys(big, _median_from_histogram(hist, kc, median_out, buckets), kc, "left")
+        if mode_out:
+            big = _join_on_keys(big, _mode_from_histogram(hist, kc, mode_out), kc, "left")
+        out = out.unionByName(big)
+    return out
+
+
 def group_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
-                 buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+                 buckets: int = MEDIAN_BUCKETS, limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Exact median of the non-null measure per group (mean of the middle two when even).
 
-    Groups without a non-null value are absent; callers left-join onto their group list.
+    Every group of ``df`` appears; the median is null for a group without values.
     """
-    hist, kc = value_histogram(df, keys, measure)
-    med = _median_from_histogram(hist, kc, out or f"median_{measure}", buckets)
+    base, kc = _keys_as(df, keys, measure)
+    sizes = base.groupBy(*kc).agg(F.count("__v").alias("__n"))
+    med = _median_mode(base, kc, sizes, out or f"median_{measure}", None, limit, buckets)
     return _restore_keys(med, keys, kc)
 
 
+def histogram_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
+                     buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact median through the distributed histogram path only (groups with values only)."""
+    hist, kc = value_histogram(df, keys, measure)
+    return _restore_keys(_median_from_histogram(hist, kc, out or f"median_{measure}", buckets), keys, kc)
+
+
 def _mode_from_histogram(hist: DataFrame, kc: Sequence[str], out: str) -> DataFrame:
     best = F.min(F.struct((-F.col("__c")).alias("c"), F.col("__v").alias("v")))
     return hist.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out))
@@ -172,21 +224,27 @@ def group_moments(df: DataFrame, keys: Sequence[str], measure: str, count_name:
 
 def group_stats(df: DataFrame, keys: Sequence[str], measure: str, with_median: bool = True,
                 with_mode: bool = True, count_name: str | None = None,
-                buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+                buckets: int = MEDIAN_BUCKETS, limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Keys, then ``avg_, std_, var_, max_, min_, median_, mode_<measure>`` per group.
 
     One row per group of ``df`` (groups whose measure is always null get null statistics).
-    Moments come from one aggregate over the rows; median and mode from the value histogram,
-    whose shuffle is planned once and reused by both.
+    The moments aggregate also yields each group's value count, which decides per group
+    whether median and mode run in memory or through the histogram (see module notes).
     """
-    moments = group_moments(df, keys, measure, count_name)
-    hist, kc = value_histogram(df, keys, measure)
-    moments_k = moments.withColumnsRenamed(dict(zip(keys, kc))) if keys else moments.withColumn("__k0", F.lit(0))
-    out = moments_k
-    if with_median:
-        out = _join_on_keys(out, _median_from_histogram(hist, kc, f"median_{measure}", buckets), kc, "left")
-    if with_mode:
-        out = _join_on_keys(out, _mode_from_histogram(hist, kc, f"mode_{measure}"), kc, "left")
+    base, kc = _keys_as(df, keys, measure)
+    v = F.col("__v")
+    aggs = [F.avg(v).alias(f"avg_{measure}"), F.stddev_pop(v).alias(f"std_{measure}"),
+            F.var_pop(v).alias(f"var_{measure}"), F.max(v).alias(f"max_{measure}"),
+            F.min(v).alias(f"min_{measure}"), F.count(v).alias("__n")]
+    if count_name:
+        aggs.insert(0, F.count(F.lit(1)).alias(count_name))
+    moments = base.groupBy(*kc).agg(*aggs)
+    if not (with_median or with_mode):
+        return _restore_keys(moments.drop("__n"), keys, kc)
+    moments = moments.persist(StorageLevel.MEMORY_AND_DISK)
+    extra = _median_mode(base, kc, moments.select(*kc, "__n"), f"median_{measure}" if with_median else None,
+                         f"mode_{measure}" if with_mode else None, limit, buckets)
+    out = _join_on_keys(moments.drop("__n"), extra, kc, "left")
     return _restore_keys(out, keys, kc)
 
 

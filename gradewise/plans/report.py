@@ -60,10 +60,8 @@ def stats_table(df: DataFrame, keys: Sequence[str] = GROUP_KEYS, measure: str =
 
 def median_table(df: DataFrame, keys: Sequence[str] = GROUP_KEYS, measure: str = MEASURE) -> DataFrame:
     """Exact median per group narrowed to 32-bit float; null for groups without values."""
-    groups = df.select(*[F.col(f"`{k}`") for k in keys]).distinct()
     med = agg.group_median(df, keys, measure)
-    out = groups.join(med, [groups[f"`{k}`"].eqNullSafe(med[f"`{k}`"]) for k in keys], "left") if keys else med
-    return out.select(*[groups[f"`{k}`"] for k in keys], to_float32(med[f"median_{measure}"]).alias(f"median_{measure}"))
+    return med.withColumn(f"median_{measure}", to_float32(f"median_{measure}"))
 
 
 def report_job(spark: SparkSession, records: DataFrame | str, out_dir: str,

@@ -50,7 +50,8 @@ def _field_value(f: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Array of field values (null for null tokens) from a data line."""
-    return F.transform(F.split(text, SPLIT_OUTSIDE_QUOTES, -1), _field_value)
+    parts = F.when(text.contains('"'), F.split(text, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
+    return F.transform(parts, _field_value)
 
 
 def utc_timestamp(text: Column) -> Column:
@@ -74,8 +75,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     cleaned = clean_line(F.col("Line"), F.col("LineNo"))
     df = lines.withColumn("__clean", cleaned)
     skipped = (F.col("__clean") == "") | (F.col("__clean") == HEADER)
-    df = df.withColumn("__skip", skipped).withColumn(
-        "__f", F.when(~F.col("__skip"), split_fields(F.col("__clean"))))
+    # The split runs inside a generator: filters on the classification then stay above it
+    # instead of being rewritten into one copy of the whole parse per field reference.
+    parsed = F.struct(skipped.alias("__skip"), F.when(~skipped, split_fields(F.col("__clean"))).alias("__f"))
+    df = df.select("*", F.inline(F.array(parsed)))
     n_fields = F.size("__f")
     fits = F.lit(True)
     typed = []
