@@ -106,8 +106,9 @@ def test_edge_lines(spark):
     df = spark.createDataFrame(lines, "LineID long, FileName string, LineNo int, Line string")
     typed = ingest.exports.ingest_lines(df).collect()
     assert [(r.LineNo, r.Race, r.GoOut, r.RecordedAt) for r in typed] == [(2, "Two, or more", None, dt.datetime(2025, 1, 2, 3, 4, 5))]
-    reasons = {r.LineNo: r.reason for r in exports.quarantine_lines(df).collect()}
-    assert reasons == {3: "field_count", 4: "bad_value", 7: "bad_value"}
+    reasons = {(r.FileName, r.LineNo): r.reason for r in exports.quarantine_lines(df).collect()}
+    assert reasons == {("f.csv", 3): "field_count", ("f.csv", 4): "bad_value", ("f.csv", 7): "bad_value",
+                       ("g.csv", 1): "bad_value"}  # slashes in the timestamp do not fit the schema
     summary = {r.FileName: (r.n_lines, r.n_skipped, r.n_valid, r.n_rejected, r.has_header)
                for r in exports.file_summary(df).collect()}
     assert summary["f.csv"] == (7, 3, 1, 3, True)
