@@ -64,7 +64,7 @@ def records_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(prof.profile_report(df).schema).json(f"{out}/report")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 RECORDS_SHAPE_SQL = "SELECT count(*) AS n_rows, CAST(19 AS INTEGER) AS n_columns FROM student_records"
 

@@ -120,7 +120,7 @@ def threshold_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_counts(parsed, records)
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 _FAILED_RULE_SQL = """
 CASE WHEN r.GPA IS NOT NULL AND (r.GPA < 0 OR r.GPA > 4 OR isnan(r.GPA)) THEN 'gpa_range'

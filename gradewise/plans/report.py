@@ -153,7 +153,7 @@ def gpa_by_goout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, res, "gpa_by_goout")
 
 
-# ---- reference SQL (DuckDB) over the same tables, used by the tests ----------------------
+# ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GPA_GROUP_STATS_SQL = """
 WITH moments AS (

@@ -183,7 +183,7 @@ def normalized_race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "race_key", "n_rows", "avg_GPA", "median_GPA")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
 SELECT SchoolID, Term, GoOut AS mode_GoOut, c AS mode_count FROM (

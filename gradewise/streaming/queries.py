@@ -77,7 +77,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/typed").drop("batch")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 DAILY_INTAKE_SQL = """
 SELECT CAST(LoadedAt AT TIME ZONE 'UTC' AS DATE) AS load_date, split_part(SourceFile, '/', 1) AS system,

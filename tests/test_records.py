@@ -35,7 +35,11 @@ UPD_SCHEMA = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRat
 
 
 def test_updates_order_delete_and_redelivery(spark):
-    t = lambda h: dt.datetime(2025, 1, 1, h)
+    def t(hour):
+        return dt.datetime(2025, 1, 1, hour)
+
+    # Made-up corrections: out-of-order change times, a delete followed by an update,
+    # an update for an unknown record and a redelivered copy.
     base = spark.createDataFrame([(1, 2.0, 0.5, 1), (2, 3.0, 0.6, 2), (3, 1.0, 0.7, 3)],
                                  "RecordID long, GPA double, AttendanceRate double, GoOut int")
     ups = [(10, 1, "UPDATE", 3.0, None, None, t(1)), (11, 1, "UPDATE", None, 0.9, None, t(2)),
