@@ -95,9 +95,9 @@ def apply_summary(base: DataFrame, summary: DataFrame, fields: Sequence[str] = U
     return out.select(*base.columns)
 
 
-def unknown_update_count(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row: distinct UpdateIDs naming no record of ``base``."""
-    ids = base.select(F.col("RecordID").alias("__rid"))
+def unknown_update_count(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row: distinct UpdateIDs naming no record of ``records`` (only the id column is shuffled)."""
+    ids = records.select(F.col("RecordID").alias("__rid"))
     missing = updates.select("UpdateID", "RecordID").join(ids, F.col("RecordID") == F.col("__rid"), "left_anti")
     return missing.agg(F.count_distinct("UpdateID").alias("n_ignored_updates"))
 
