@@ -120,6 +120,27 @@ def threshold_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_counts(parsed, records)
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corrected record: corrections received, deletes, redelivered copies, the largest
+    delay between a change and its arrival, and whether the record exists.
+
+    Copies are collapsed per (RecordID, UpdateID) with a partial aggregate before counting,
+    so a record with many corrections never needs its updates in one place.
+    """
+    updates = read_table(spark, data_dir, UPDATES)
+    per_update = updates.groupBy("RecordID", "UpdateID").agg(
+        F.count(F.lit(1)).alias("__copies"), F.first("Op").alias("Op"),
+        F.max(F.unix_micros("ArrivedAt") - F.unix_micros("ChangedAt")).alias("__lag"))
+    audit = per_update.groupBy("RecordID").agg(
+        F.count(F.lit(1)).alias("n_updates"), F.count_if(F.col("Op") == "DELETE").alias("n_deletes"),
+        F.sum(F.col("__copies") - 1).alias("n_redelivered"),
+        (F.max("__lag") / 3_600_000_000).alias("max_arrival_lag_hours"))
+    ids = read_table(spark, data_dir, RECORDS).select(F.col("RecordID").alias("__rid")).distinct()
+    joined = audit.join(ids, audit["RecordID"] == ids["__rid"], "left")
+    return joined.select("RecordID", "n_updates", "n_deletes", "n_redelivered", "max_arrival_lag_hours",
+                         F.col("__rid").isNotNull().alias("record_known"))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 _FAILED_RULE_SQL = """
@@ -170,3 +191,13 @@ FROM base b LEFT JOIN last_op lo USING (RecordID) LEFT JOIN g USING (RecordID)
      LEFT JOIN a USING (RecordID) LEFT JOIN o USING (RecordID)
 WHERE lo.Op IS NULL OR lo.Op <> 'DELETE'
 """
+
+CORRECTION_AUDIT_SQL = """
+WITH u AS (SELECT RecordID, UpdateID, count(*) AS copies, any_value(Op) AS Op,
+                  max(epoch_us(ArrivedAt) - epoch_us(ChangedAt)) AS lag
+           FROM student_updates GROUP BY RecordID, UpdateID)
+SELECT RecordID, count(*) AS n_updates, count(*) FILTER (WHERE Op = 'DELETE') AS n_deletes,
+       sum(copies - 1) AS n_redelivered, max(lag) / 3600000000.0 AS max_arrival_lag_hours,
+       RecordID IN (SELECT RecordID FROM student_records) AS record_known
+FROM u GROUP BY RecordID
+"""

@@ -6,7 +6,7 @@ values as stored (a null key is its own group) and every delivered row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import array_median, percentage
@@ -183,6 +183,35 @@ def normalized_race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "race_key", "n_rows", "avg_GPA", "median_GPA")
 
 
+# Term seasons in calendar order within a year.
+TERM_SEASONS = ("SPRING", "SUMMER", "FALL")
+
+
+def term_order(term) -> F.Column:
+    """Sortable position of a ``YYYY-SEASON`` term: year * 3 + season index."""
+    year = F.split(term, "-").getItem(0).try_cast("int")
+    season = F.array_position(F.array(*[F.lit(x) for x in TERM_SEASONS]), F.split(term, "-").getItem(1)) - 1
+    return year * 3 + season
+
+
+def school_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and term: rows, mean GPA, perfect-GPA share, and their change from the school's previous term.
+
+    The per-(school, term) aggregate is small, so the window that orders each school's
+    terms works on a handful of rows per school.
+    """
+    df = _records(spark, data_dir)
+    per_term = agg.target_rate(df, ["SchoolID", "Term"], "GPA", 4.0, "perfect_gpa").join(
+        df.groupBy("SchoolID", "Term").agg(F.avg("GPA").alias("avg_GPA")).withColumnsRenamed(
+            {"SchoolID": "__s", "Term": "__t"}),
+        (F.col("SchoolID").eqNullSafe(F.col("__s"))) & (F.col("Term") == F.col("__t"))).drop("__s", "__t")
+    w = Window.partitionBy("SchoolID").orderBy(term_order(F.col("Term")))
+    return per_term.select(
+        "SchoolID", "Term", F.col("total_count").alias("n_rows"), "avg_GPA", "perfect_gpa_percentage",
+        (F.col("avg_GPA") - F.lag("avg_GPA").over(w)).alias("avg_GPA_change"),
+        (F.col("perfect_gpa_percentage") - F.lag("perfect_gpa_percentage").over(w)).alias("perfect_gpa_percentage_change"))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -321,3 +350,17 @@ SELECT lower(regexp_replace(Race, '^\\s+|\\s+$', '', 'g')) AS race_key, count(*)
        avg(GPA) AS avg_GPA, median(GPA) AS median_GPA
 FROM student_records GROUP BY 1
 """
+
+SCHOOL_TERM_TREND_SQL = """
+WITH t AS (
+  SELECT SchoolID, Term, count(*) AS n_rows, avg(GPA) AS avg_GPA,
+         (count(*) FILTER (WHERE GPA = 4.0) / count(*)) * 100 AS perfect_gpa_percentage,
+         CAST(split_part(Term, '-', 1) AS INTEGER) * 3
+           + CASE split_part(Term, '-', 2) WHEN 'SPRING' THEN 0 WHEN 'SUMMER' THEN 1 ELSE 2 END AS k
+  FROM student_records GROUP BY SchoolID, Term)
+SELECT SchoolID, Term, n_rows, avg_GPA, perfect_gpa_percentage,
+       avg_GPA - lag(avg_GPA) OVER (PARTITION BY SchoolID ORDER BY k) AS avg_GPA_change,
+       perfect_gpa_percentage - lag(perfect_gpa_percentage) OVER (PARTITION BY SchoolID ORDER BY k)
+         AS perfect_gpa_percentage_change
+FROM t
+"""

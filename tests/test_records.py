@@ -16,6 +16,7 @@ ORACLES = [
     (pr.deduplicated_records, pr.DEDUPLICATED_RECORDS_SQL),
     (pr.incremental_load, pr.INCREMENTAL_LOAD_SQL),
     (pr.current_records, pr.CURRENT_RECORDS_SQL),
+    (pr.correction_audit, pr.CORRECTION_AUDIT_SQL),
 ]
 
 

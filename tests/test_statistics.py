@@ -27,6 +27,7 @@ ORACLES = [
     (st.latest_record_per_student, st.LATEST_RECORD_PER_STUDENT_SQL, False),
     (st.late_row_report, st.LATE_ROW_REPORT_SQL, False),
     (st.normalized_race_stats, st.NORMALIZED_RACE_STATS_SQL, False),
+    (st.school_term_trend, st.SCHOOL_TERM_TREND_SQL, False),
 ]
 
 
