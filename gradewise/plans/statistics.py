@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.functions.columns import array_median, percentage
+from gradewise.functions.columns import percentage
 from gradewise.functions.thresholds import parse_thresholds, thresholds_predicate
 from gradewise.operators import aggregates as agg
 from gradewise.operators.filters import filter_above_mean, filter_below_mean, threshold_filter
@@ -46,9 +46,12 @@ def student_gpa_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_gpa_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median GPA per student, from the student's collected values."""
-    values = agg.group_collect(_records(spark, data_dir), ["StudentID"], "GPA", "gpa_values")
-    return values.select("StudentID", array_median("gpa_values").alias("median_GPA"))
+    """Exact median GPA per student, equal to the median of the student's collected values.
+
+    Computed with the size-planned group median rather than by collecting each student's
+    values into an array, so a student with an outsized number of rows cannot overload a task.
+    """
+    return agg.group_median(_records(spark, data_dir), ["StudentID"], "GPA")
 
 
 def perfect_gpa_count_by_term(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,11 @@ def test_std_squared_is_var(spark):
     df = read_table(spark, _dir("sf0.01"), RECORDS)
     for r in agg.group_stats(df, ["SchoolID"], "StudyTimeWeekly").where(F.col("var_StudyTimeWeekly").isNotNull()).collect():
         assert r.std_StudyTimeWeekly ** 2 == pytest.approx(r.var_StudyTimeWeekly, rel=1e-9, abs=1e-12)
+
+
+def test_array_median_of_collected_values_equals_group_median(spark):
+    from gradewise.functions.columns import array_median
+    df = read_table(spark, _dir("odd"), RECORDS)
+    collected = agg.group_collect(df, ["StudentID"], "GPA", "vals").select("StudentID", array_median("vals").alias("m"))
+    grouped = agg.group_median(df, ["StudentID"], "GPA", "m")
+    assert_same_rows(collected.collect(), grouped.collect(), rel=1e-12)

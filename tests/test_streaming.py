@@ -112,3 +112,27 @@ def test_csv_ingest_stream(spark, tmp_path):
     jobs.run(jobs.csv_ingest_stream(s, str(tmp_path / "o"), str(tmp_path / "oc")))
     typed = spark.read.parquet(str(tmp_path / "o/typed")).drop("batch")
     assert_same_rows(typed.collect(), ingest.typed_export_rows(spark, data).collect())
+
+
+def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
+    import datetime as dt
+    # Made-up arrivals for one school: 30 hourly rows, then an on-time row, then a row
+    # recorded a day before the first ones (older than the 1-day watermark) in a later file.
+    # Late rows are judged against the watermark of the previous micro-batch.
+    schema = "SchoolID int, RecordedAt timestamp"
+    day = dt.datetime(2025, 3, 10)
+    files = [[(1, day + dt.timedelta(hours=h)) for h in range(0, 30)],
+             [(1, day + dt.timedelta(hours=29, minutes=30))],
+             [(1, day - dt.timedelta(days=1)), (2, day + dt.timedelta(days=3))]]
+    src = tmp_path / "landing"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / f"f{i}"))
+    s = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+         .option("recursiveFileLookup", True).parquet(str(src)))
+    q = jobs.run(jobs.hourly_school_counts_stream(s, str(tmp_path / "w"), str(tmp_path / "wc")))
+    dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
+    got = {(r.SchoolID, r.window_start): r.n_rows for r in spark.read.parquet(str(tmp_path / "w")).collect()}
+    assert dropped == 1
+    assert (1, day - dt.timedelta(days=1)) not in got           # too late: dropped
+    assert got[(1, day + dt.timedelta(hours=29))] == 2           # on time: counted with its hour
+    assert sum(v for (school, _), v in got.items() if school == 1) == 31
