@@ -1,8 +1,8 @@
 """Table profiling: shape, schema, type counts, distinct values, missing cells, ranges, duplicates.
 
 Every profile is computed by Spark over the whole table.  Distinct counts unpivot the table
-to ``(column_name, value)`` pairs and deduplicate them with map-side partial aggregation, so
-no column's value set is ever held by one task; ranges and missing counts are one
+to ``(column, typed value)`` cells and deduplicate them with map-side partial aggregation,
+so no column's value set is ever held by one task; ranges and missing counts are one
 aggregate.  Missing means null, or NaN in a floating column, and counts as one distinct
 value.
 """
@@ -45,27 +45,49 @@ def profile_type_counts(df: DataFrame) -> DataFrame:
 
 
 def _as_text(name: str, data_type: str) -> Column:
-    """A value as text for exact distinct counting; missing values become null."""
-    c = _c(name)
-    if data_type in ("double", "float"):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # -0.0 and 0.0 are one value
-    return F.when(~is_missing(_c(name), data_type), c.cast("string"))
+    """A text value, null when missing."""
+    return F.when(~is_missing(_c(name), data_type), _c(name).cast("string"))
 
 
 def _long_values(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """``(column_name, value)`` for every cell of the given columns, values as text."""
+    """``(column_name, value)`` for every cell of the given text columns."""
     wide = df.select(*[_as_text(n, t).alias(f"__c{i}") for i, (n, t) in enumerate(columns)])
     pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"__c{i}").alias("value"))
                       for i, (n, _) in enumerate(columns)])
     return wide.select(F.inline(pairs))
 
 
+def _typed_cells(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per cell: column index, the value in a typed slot, and whether it is missing.
+
+    Integers and timestamps share a long slot, floating values a double slot (-0.0 folded
+    into 0.0), everything else a text slot; values are compared exactly within a column.
+    """
+    structs = []
+    for i, (n, t) in enumerate(columns):
+        c, miss = _c(n), is_missing(_c(n), t)
+        as_long = as_double = as_text = F.lit(None)
+        if t in ("tinyint", "smallint", "int", "bigint"):
+            as_long = c.cast("long")
+        elif t == "timestamp":
+            as_long = F.unix_micros(c)
+        elif t in ("double", "float"):
+            as_double = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+        else:
+            as_text = c.cast("string")
+        structs.append(F.struct(F.lit(i).alias("i"), F.when(~miss, as_long).cast("long").alias("l"),
+                                F.when(~miss, as_double).cast("double").alias("d"),
+                                F.when(~miss, as_text).cast("string").alias("s"), miss.alias("m")))
+    return df.select(F.inline(F.array(*structs)))
+
+
 def profile_distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, all missing values counted as one value."""
     columns = column_types(df.schema)
-    distinct = _long_values(df, columns).distinct()
-    return distinct.groupBy("column_name").agg(
-        (F.count("value") + F.max(F.when(F.col("value").isNull(), 1).otherwise(0))).cast("long").alias("n_distinct"))
+    distinct = _typed_cells(df, columns).distinct()
+    counts = distinct.groupBy("i").agg((F.count_if(~F.col("m")) + F.max(F.col("m").cast("int"))).cast("long").alias("n_distinct"))
+    names = F.create_map(*[x for i, (n, _) in enumerate(columns) for x in (F.lit(i), F.lit(n))])
+    return counts.select(F.element_at(names, F.col("i")).alias("column_name"), "n_distinct")
 
 
 def profile_string_values(df: DataFrame) -> DataFrame:
