@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.operators.aggregates import _join_on_keys, _keys_as, _restore_keys
+from gradewise.session import checkpoint_root
 
 
 def sigma_clip(df: DataFrame, keys: Sequence[str], measure: str, k: float = 3.0) -> DataFrame:
     """Per group: ``clipped_mean, clipped_std, n_kept, n_rounds`` (0 rounds for a group without values)."""
+    checkpoint_root(df.sparkSession)  # state checkpoints go to the shared checkpoint folder
     base, kc = _keys_as(df, keys, measure)
     groups = base.select(*kc).distinct()
     values = base.where(F.col("__v").isNotNull()).withColumn("__v", F.col("__v").cast("double"))
