@@ -144,7 +144,7 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) ->
     out = agg._join_on_keys(out, agg._median_from_histogram(vals, kc, f"median_{measure}"), kc, "left")
     out = agg._join_on_keys(out, agg._mode_from_histogram(vals, kc, f"mode_{measure}"), kc, "left")
     # A group of identical values has exactly that mean and zero spread.
-    same = F.col(f"max_{measure}") == F.col(f"min_{measure}")
+    same = (F.col(f"max_{measure}") == F.col(f"min_{measure}")) & ~F.isnan(F.col(f"min_{measure}"))
     mean_col = F.when(same, F.col(f"min_{measure}")).otherwise(F.col("__mean"))
     var_col = F.when(same, F.lit(0.0)).otherwise(F.col(f"var_{measure}"))
     out = out.select(*kc, mean_col.alias(f"avg_{measure}"), F.sqrt(var_col).alias(f"std_{measure}"),
