@@ -304,3 +304,25 @@ def global_mean(df: DataFrame, column: str) -> DataFrame:
 def filtered_mean(df: DataFrame, measure: str, predicate: Column, out: str) -> DataFrame:
     """One row: mean of the measure over rows satisfying ``predicate``; null when none match."""
     return df.agg(F.avg(F.when(predicate, F.col(f"`{measure}`"))).alias(out))
+
+
+def summary_row(df: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row of named scalar results, e.g. ``summary_row(df, avg_Age=F.avg("Age"))``.
+
+    A global aggregate always returns exactly one row, so an empty input gives nulls
+    (and zero counts) instead of no row.
+    """
+    return df.agg(*[expr.alias(name) for name, expr in aggregates.items()])
+
+
+def attach_scalar(df: DataFrame, name: str, one_value: DataFrame) -> DataFrame:
+    """Add a column holding the single value of a one-row, one-column DataFrame on every row.
+
+    The value is an uncorrelated scalar subquery, evaluated once and inlined into the plan.
+    """
+    return df.withColumn(name, one_value.scalar())
+
+
+def preview(df: DataFrame, n: int = 10, order: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, ordered when ``order`` is given (a distributed top-k); arbitrary otherwise."""
+    return (df.orderBy(*order) if order else df).limit(n)

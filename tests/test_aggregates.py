@@ -64,3 +64,14 @@ def test_array_median_of_collected_values_equals_group_median(spark):
     collected = agg.group_collect(df, ["StudentID"], "GPA", "vals").select("StudentID", array_median("vals").alias("m"))
     grouped = agg.group_median(df, ["StudentID"], "GPA", "m")
     assert_same_rows(collected.collect(), grouped.collect(), rel=1e-12)
+
+
+def test_summary_row_attach_scalar_and_preview(spark):
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, None)], "id int, x double")
+    row = agg.summary_row(df, n=F.count(F.lit(1)), avg_x=F.avg("x")).first()
+    assert (row.n, row.avg_x) == (3, 15.0)
+    empty = agg.summary_row(df.where("id > 9"), n=F.count(F.lit(1)), avg_x=F.avg("x")).collect()
+    assert [tuple(r) for r in empty] == [(0, None)]
+    with_mean = agg.attach_scalar(df, "mean_x", agg.global_mean(df, "x"))
+    assert {r.id: r.mean_x for r in with_mean.collect()} == {1: 15.0, 2: 15.0, 3: 15.0}
+    assert [r.id for r in agg.preview(df, 2, [F.col("id").desc()]).collect()] == [3, 2]
