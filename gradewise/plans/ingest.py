@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators.profile import profile_report, profile_schema
+from gradewise.plans.profiling import write_profile
 from gradewise.session import work_dir
 from gradewise.sources import exports
 from gradewise.sources.csv import csv_append, csv_scan
@@ -68,7 +69,15 @@ def export_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the exported data lines parsed with their inferred types."""
+    """Profile of the exported data lines parsed with their inferred types.
+
+    Like the records profile, the per-column report is written together with the shape,
+    type counts, text values and surplus duplicate rows as companion tables; the report
+    is returned.
+    """
     lines = _lines(spark, data_dir)
     types = {r.column_name: r.data_type for r in exports.infer_types(lines).collect()}
-    return profile_report(exports.parse_with_types(lines, types))
+    parsed = exports.parse_with_types(lines, types)
+    out = work_dir(spark, "profile_exports")
+    write_profile(parsed, out)
+    return spark.read.schema(profile_report(parsed).schema).json(f"{out}/report")
