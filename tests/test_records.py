@@ -128,3 +128,15 @@ def test_request_counts_brute_force(spark, dataset):
         expected.append((name, len(parsed), ok, n))
     got = pr.threshold_request_counts(spark, data).collect()
     assert_same_rows(got, expected)
+
+
+def test_changed_at_tie_goes_to_larger_update_id(spark):
+    import datetime as dt
+    base = spark.createDataFrame([(1, 2.0, 0.5, 1)], "RecordID long, GPA double, AttendanceRate double, GoOut int")
+    at = dt.datetime(2025, 5, 1, 12)
+    # Made-up corrections: two updates of one record with the same change time.
+    ups = [(21, 1, "UPDATE", 3.9, None, None, at), (20, 1, "UPDATE", 1.1, None, None, at),
+           (30, 1, "DELETE", None, None, None, at - dt.timedelta(hours=1))]
+    updates = spark.createDataFrame(ups, UPD_SCHEMA)
+    got = rec.apply_summary(base, rec.summarize_updates(updates)).collect()
+    assert [(r.RecordID, r.GPA) for r in got] == [(1, 3.9)]
