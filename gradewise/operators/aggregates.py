@@ -35,7 +35,7 @@ MEDIAN_BUCKETS = 1 << 16
 IN_MEMORY_GROUP_LIMIT = 1_000_000
 
 
-def _keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
+def keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
              measure_alias: str = "__v") -> tuple[DataFrame, list[str]]:
     """Project keys to internal names (a constant key when there are none) plus the measure."""
     kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]
@@ -45,13 +45,13 @@ def _keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
     return df.select(*cols), kc
 
 
-def _restore_keys(df: DataFrame, keys: Sequence[str], kc: Sequence[str]) -> DataFrame:
+def restore_keys(df: DataFrame, keys: Sequence[str], kc: Sequence[str]) -> DataFrame:
     if not keys:
         return df.drop(*kc)
     return df.withColumnsRenamed(dict(zip(kc, keys)))
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, kc: Sequence[str], how: str = "inner",
+def join_on_keys(left: DataFrame, right: DataFrame, kc: Sequence[str], how: str = "inner",
                   extra: Sequence[str] = ()) -> DataFrame:
     """Null-safe equi-join on the internal key columns (and extra columns), keeping left's keys."""
     names = list(kc) + list(extra)
@@ -62,13 +62,13 @@ def _join_on_keys(left: DataFrame, right: DataFrame, kc: Sequence[str], how: str
 
 def value_histogram(df: DataFrame, keys: Sequence[str], measure: str) -> tuple[DataFrame, list[str]]:
     """``(keys, __v) -> __c`` over non-null values of the measure, with internal key names."""
-    base, kc = _keys_as(df, keys, measure)
+    base, kc = keys_as(df, keys, measure)
     hist = (base.where(F.col("__v").isNotNull())
             .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")))
     return hist, kc
 
 
-def _median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
+def median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
                            buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """Exact median per group from a value histogram ``(kc, __v, __c)``; groups with values only."""
     v = F.col("__v").cast("double")
@@ -80,7 +80,7 @@ def _median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
               .when(width > 0, F.least(F.floor(F.try_divide(v - F.col("__lo"), width) * buckets),
                                        F.lit(buckets - 1)))
               .otherwise(F.lit(0)).cast("int"))
-    tagged = _join_on_keys(hist, ranges, kc).withColumn("__b", bucket)
+    tagged = join_on_keys(hist, ranges, kc).withColumn("__b", bucket)
 
     k1 = F.floor((F.col("__n") - 1) / 2).cast("long")
     k2 = F.floor(F.col("__n") / 2).cast("long")
@@ -95,7 +95,7 @@ def _median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
     targets = (per_bucket.where(within(k1) | within(k2))
                .select(*kc, "__b", F.when(within(k1), k1 - start).alias("__o1"),
                        F.when(within(k2), k2 - start).alias("__o2")))
-    cand = _join_on_keys(tagged.select(*kc, "__b", "__v", "__c"), targets, kc, extra=["__b"])
+    cand = join_on_keys(tagged.select(*kc, "__b", "__v", "__c"), targets, kc, extra=["__b"])
     wv = (Window.partitionBy(*kc, "__b").orderBy("__v")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cand = cand.withColumn("__e", F.sum("__c").over(wv))
@@ -138,9 +138,9 @@ def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_ou
                 .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")))
         big = large.select(*kc).distinct()
         if median_out:
-            big = _join_on_keys(big, _median_from_histogram(hist, kc, median_out, buckets), kc, "left")
+            big = join_on_keys(big, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
         if mode_out:
-            big = _join_on_keys(big, _mode_from_histogram(hist, kc, mode_out), kc, "left")
+            big = join_on_keys(big, mode_from_histogram(hist, kc, mode_out), kc, "left")
         out = out.unionByName(big)
     return out
 
@@ -151,20 +151,20 @@ def group_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | No
 
     Every group of ``df`` appears; the median is null for a group without values.
     """
-    base, kc = _keys_as(df, keys, measure)
+    base, kc = keys_as(df, keys, measure)
     sizes = base.groupBy(*kc).agg(F.count("__v").alias("__n"))
     med = _median_mode(base, kc, sizes, out or f"median_{measure}", None, limit, buckets)
-    return _restore_keys(med, keys, kc)
+    return restore_keys(med, keys, kc)
 
 
 def histogram_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
                      buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """Exact median through the distributed histogram path only (groups with values only)."""
     hist, kc = value_histogram(df, keys, measure)
-    return _restore_keys(_median_from_histogram(hist, kc, out or f"median_{measure}", buckets), keys, kc)
+    return restore_keys(median_from_histogram(hist, kc, out or f"median_{measure}", buckets), keys, kc)
 
 
-def _mode_from_histogram(hist: DataFrame, kc: Sequence[str], out: str) -> DataFrame:
+def mode_from_histogram(hist: DataFrame, kc: Sequence[str], out: str) -> DataFrame:
     best = F.min(F.struct((-F.col("__c")).alias("c"), F.col("__v").alias("v")))
     return hist.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out))
 
@@ -174,12 +174,12 @@ def group_mode(df: DataFrame, keys: Sequence[str], measure: str, out: str | None
 
     Every group of ``df`` appears, including groups whose measure is always null.
     """
-    base, kc = _keys_as(df, keys, measure)
+    base, kc = keys_as(df, keys, measure)
     counts = base.groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
     best = F.min(F.when(F.col("__v").isNotNull(),
                         F.struct((-F.col("__c")).alias("c"), F.col("__v").alias("v"))))
     res = counts.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out or f"mode_{measure}"))
-    return _restore_keys(res, keys, kc)
+    return restore_keys(res, keys, kc)
 
 
 def group_all_modes(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
@@ -187,9 +187,9 @@ def group_all_modes(df: DataFrame, keys: Sequence[str], measure: str, out: str |
     """Every non-null value tied for the highest count in its group, with that count."""
     hist, kc = value_histogram(df, keys, measure)
     top = hist.groupBy(*kc).agg(F.max("__c").alias("__c"))
-    res = _join_on_keys(hist, top, kc, extra=["__c"])
+    res = join_on_keys(hist, top, kc, extra=["__c"])
     res = res.select(*kc, F.col("__v").alias(out or f"mode_{measure}"), F.col("__c").cast("long").alias(count_name))
-    return _restore_keys(res, keys, kc)
+    return restore_keys(res, keys, kc)
 
 
 def value_frequencies(df: DataFrame, keys: Sequence[str], measure: str, count_name: str = "n_rows") -> DataFrame:
@@ -231,7 +231,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, with_median: b
     The moments aggregate also yields each group's value count, which decides per group
     whether median and mode run in memory or through the histogram (see module notes).
     """
-    base, kc = _keys_as(df, keys, measure)
+    base, kc = keys_as(df, keys, measure)
     v = F.col("__v")
     aggs = [F.avg(v).alias(f"avg_{measure}"), F.stddev_pop(v).alias(f"std_{measure}"),
             F.var_pop(v).alias(f"var_{measure}"), F.max(v).alias(f"max_{measure}"),
@@ -240,12 +240,12 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, with_median: b
         aggs.insert(0, F.count(F.lit(1)).alias(count_name))
     moments = base.groupBy(*kc).agg(*aggs)
     if not (with_median or with_mode):
-        return _restore_keys(moments.drop("__n"), keys, kc)
+        return restore_keys(moments.drop("__n"), keys, kc)
     moments = moments.persist(StorageLevel.MEMORY_AND_DISK)
     extra = _median_mode(base, kc, moments.select(*kc, "__n"), f"median_{measure}" if with_median else None,
                          f"mode_{measure}" if with_mode else None, limit, buckets)
-    out = _join_on_keys(moments.drop("__n"), extra, kc, "left")
-    return _restore_keys(out, keys, kc)
+    out = join_on_keys(moments.drop("__n"), extra, kc, "left")
+    return restore_keys(out, keys, kc)
 
 
 def target_rate(df: DataFrame, keys: Sequence[str], measure: str, target: float, name: str = "perfect",
@@ -291,9 +291,9 @@ def mean_split(df: DataFrame, keys: Sequence[str], split_col: str, measure: str)
         mean = partial.agg(mean_expr).scalar()
         return partial.agg(F.max(mean).alias(f"avg_{split_col}"), *sides(mean))
     means = partial.groupBy(*kc).agg(mean_expr.alias("__mean"))
-    joined = _join_on_keys(partial, means, kc)
+    joined = join_on_keys(partial, means, kc)
     res = joined.groupBy(*kc).agg(F.first("__mean").alias(f"avg_{split_col}"), *sides(F.col("__mean")))
-    return _restore_keys(res, keys, kc)
+    return restore_keys(res, keys, kc)
 
 
 def global_mean(df: DataFrame, column: str) -> DataFrame:

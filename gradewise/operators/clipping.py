@@ -17,14 +17,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.operators.aggregates import _join_on_keys, _keys_as, _restore_keys
+from gradewise.operators.aggregates import join_on_keys, keys_as, restore_keys
 from gradewise.session import checkpoint_root
 
 
 def sigma_clip(df: DataFrame, keys: Sequence[str], measure: str, k: float = 3.0) -> DataFrame:
     """Per group: ``clipped_mean, clipped_std, n_kept, n_rounds`` (0 rounds for a group without values)."""
     checkpoint_root(df.sparkSession)  # state checkpoints go to the shared checkpoint folder
-    base, kc = _keys_as(df, keys, measure)
+    base, kc = keys_as(df, keys, measure)
     groups = base.select(*kc).distinct()
     values = base.where(F.col("__v").isNotNull()).withColumn("__v", F.col("__v").cast("double"))
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
@@ -36,7 +36,7 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], measure: str, k: float = 3.0)
     rnd = 0
     while True:
         rnd += 1
-        joined = _join_on_keys(values, state, kc)
+        joined = join_on_keys(values, state, kc)
         kept = F.forall("__past", lambda p: F.abs(v - p["m"]) <= F.lit(k) * p["s"])
         inside = F.abs(v - F.col("__m")) <= F.lit(k) * F.col("__s")
         nxt = joined.groupBy(*kc, "__past", "__n", "__m", "__s").agg(
@@ -57,8 +57,8 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], measure: str, k: float = 3.0)
     result = finished[0]
     for d in finished[1:]:
         result = result.unionByName(d)
-    out = _join_on_keys(groups, result, kc, "left")
+    out = join_on_keys(groups, result, kc, "left")
     out = out.select(*kc, "clipped_mean", "clipped_std", F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"),
                      F.coalesce("n_rounds", F.lit(0)).cast("int").alias("n_rounds"))
     values.unpersist()
-    return _restore_keys(out, keys, kc)
+    return restore_keys(out, keys, kc)

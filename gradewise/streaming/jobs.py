@@ -137,12 +137,12 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) ->
     groups = base.groupBy(*kc).agg(F.sum(F.when(v.isNotNull(), c)).alias("__n"))
     mean = vals.groupBy(*kc).agg((F.sum(v * c) / F.sum(c)).alias("__mean"), F.max(v).alias(f"max_{measure}"),
                                  F.min(v).alias(f"min_{measure}"))
-    spread = agg._join_on_keys(vals, mean, kc).groupBy(*kc).agg(
+    spread = agg.join_on_keys(vals, mean, kc).groupBy(*kc).agg(
         (F.sum(c * (v - F.col("__mean")) * (v - F.col("__mean"))) / F.sum(c)).alias(f"var_{measure}"))
-    out = agg._join_on_keys(groups, mean, kc, "left")
-    out = agg._join_on_keys(out, spread, kc, "left")
-    out = agg._join_on_keys(out, agg._median_from_histogram(vals, kc, f"median_{measure}"), kc, "left")
-    out = agg._join_on_keys(out, agg._mode_from_histogram(vals, kc, f"mode_{measure}"), kc, "left")
+    out = agg.join_on_keys(groups, mean, kc, "left")
+    out = agg.join_on_keys(out, spread, kc, "left")
+    out = agg.join_on_keys(out, agg.median_from_histogram(vals, kc, f"median_{measure}"), kc, "left")
+    out = agg.join_on_keys(out, agg.mode_from_histogram(vals, kc, f"mode_{measure}"), kc, "left")
     # A group of identical values has exactly that mean and zero spread.
     same = (F.col(f"max_{measure}") == F.col(f"min_{measure}")) & ~F.isnan(F.col(f"min_{measure}"))
     mean_col = F.when(same, F.col(f"min_{measure}")).otherwise(F.col("__mean"))
@@ -150,7 +150,7 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) ->
     out = out.select(*kc, mean_col.alias(f"avg_{measure}"), F.sqrt(var_col).alias(f"std_{measure}"),
                      var_col.alias(f"var_{measure}"), f"max_{measure}", f"min_{measure}", f"median_{measure}",
                      f"mode_{measure}")
-    return agg._restore_keys(out, keys, kc)
+    return agg.restore_keys(out, keys, kc)
 
 
 def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: str,
