@@ -31,8 +31,10 @@ from gradewise.sources.tables import broadcast_if_small
 
 MEDIAN_BUCKETS = 1 << 16
 # Largest group (in non-null values) whose exact median and mode are computed by the
-# built-in in-memory aggregates; larger groups use the distributed histogram path.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
+# built-in in-memory aggregates; larger groups use the distributed histogram path.  A task
+# may hold up to 128 group buffers before the object hash aggregate falls back to sorting,
+# so this keeps a task's buffers to roughly a gigabyte in the worst case.
+IN_MEMORY_GROUP_LIMIT = 100_000
 
 
 def keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
