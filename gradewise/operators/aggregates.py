@@ -136,8 +136,11 @@ def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_ou
         aggs.append(F.mode(F.col("__v"), deterministic=True).alias(mode_out))
     out = small.groupBy(*kc).agg(*aggs)
     if large is not None:
+        # The histogram feeds the range, bucket, candidate and mode steps: keep it so the
+        # scan and its shuffle run once.
         hist = (large.where(F.col("__v").isNotNull())
-                .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")))
+                .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         big = large.select(*kc).distinct()
         if median_out:
             big = join_on_keys(big, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
