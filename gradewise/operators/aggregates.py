@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import null_safe_condition, percentage
+from gradewise.session import checkpoint_root
 from gradewise.sources.tables import broadcast_if_small
 
 MEDIAN_BUCKETS = 1 << 16
@@ -136,11 +137,13 @@ def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_ou
         aggs.append(F.mode(F.col("__v"), deterministic=True).alias(mode_out))
     out = small.groupBy(*kc).agg(*aggs)
     if large is not None:
-        # The histogram feeds the range, bucket, candidate and mode steps: keep it so the
-        # scan and its shuffle run once.
+        # The histogram feeds the range, bucket, candidate and mode steps: it is written once
+        # to the shared checkpoint folder, so its scan and shuffle run once and a lost
+        # executor does not send the later steps back to the input.
+        checkpoint_root(base.sparkSession)
         hist = (large.where(F.col("__v").isNotNull())
                 .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .checkpoint())
         big = large.select(*kc).distinct()
         if median_out:
             big = join_on_keys(big, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
