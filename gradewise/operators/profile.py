@@ -9,7 +9,7 @@ value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,13 +132,19 @@ def profile_null_count(df: DataFrame) -> DataFrame:
 def profile_duplicates(df: DataFrame) -> DataFrame:
     """Surplus copies of whole rows: a row seen ``n`` times is returned ``n - 1`` times.
 
-    One grouping over all columns (nulls equal, map-side partial counts) instead of a set
-    difference against the distinct rows.
+    Copies are counted per (row, input partition), so a row repeated across the whole table
+    is re-emitted by the tasks that held its copies rather than by one task; the one kept
+    copy is taken from the row's lowest input partition (a window over at most one entry
+    per partition).  Nulls compare equal, as in grouping.
     """
     cols = [_c(n) for n in df.columns]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    return (counted.withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n").cast("int"))))
-            .select(*[_c(n) for n in df.columns]))
+    counted = (df.withColumn("__pid", F.spark_partition_id())
+               .groupBy(*cols, "__pid").agg(F.count(F.lit(1)).alias("__n")))
+    first = F.min("__pid").over(Window.partitionBy(*cols))
+    surplus = F.col("__n") - F.when(F.col("__pid") == F.col("__first"), 1).otherwise(0)
+    counted = counted.withColumn("__first", first).withColumn("__surplus", surplus).where(F.col("__surplus") > 0)
+    return (counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__surplus").cast("int"))))
+            .select(*cols))
 
 
 def profile_report(df: DataFrame) -> DataFrame:

@@ -43,3 +43,11 @@ def test_edge_profile(spark):
     assert ranges == {"i": (1.0, 3.0), "d": (0.0, 0.0)}
     values = sorted((r.column_name, r.value) for r in prof.profile_string_values(df).collect() if r.value)
     assert values == [("s", "B"), ("s", "a"), ("s", "b ")]
+
+
+def test_duplicates_of_a_row_spread_over_partitions(spark):
+    # Made-up rows: one row repeated 40 times across several partitions, plus single rows.
+    rows = [(1, "hot")] * 40 + [(i, "x") for i in range(2, 12)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "i int, s string").repartition(5)
+    dup = prof.profile_duplicates(df).collect()
+    assert sorted((r.i or 0, r.s or "") for r in dup) == [(0, "")] * 2 + [(1, "hot")] * 39
