@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -111,21 +112,28 @@ def group_histogram_stream(records: DataFrame, out: str, checkpoint: str, keys:
                            measure: str = "GPA", trigger: dict | None = None) -> StreamingQuery:
     """Keep the value histogram ``(keys, measure) -> count`` current; statistics derive from it.
 
-    Each micro-batch is reduced to its own histogram and added to the previous version
-    (null-safe on keys and value), so the exact median and mode stay computable at any time.
+    Each micro-batch writes only its own histogram to ``batch=<id>`` (replaced if the batch
+    is replayed), so a batch costs work proportional to its rows; ``read_histogram`` adds
+    the batch histograms up, null-safe on keys and value.
     """
     names = [*keys, measure]
-    versions: dict[str, BatchVersions] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-        v = versions.setdefault("v", BatchVersions(batch.sparkSession, out, part.schema))
-        merged = v.previous(batch_id).unionByName(part).groupBy(*names).agg(F.sum("n").alias("n"))
-        v.commit(merged, batch_id)
+        part.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return _start(records.select(*names).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def read_histogram(spark: SparkSession, out: str, schema: str, keys: Sequence[str], measure: str) -> DataFrame:
+    """The histogram written by ``group_histogram_stream``: counts summed over all batches."""
+    try:
+        parts = spark.read.schema(f"{schema}, batch long").parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return parts.groupBy(*keys, measure).agg(F.sum("n").alias("n"))
+
+
 def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Group statistics (mean, population std and variance, max, min, exact median, mode) from counts."""
     kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]

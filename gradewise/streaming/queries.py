@@ -60,7 +60,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "stream_group_stats")
     jobs.run(jobs.group_histogram_stream(table_stream(spark, data_dir, RECORDS), out, ck))
-    hist = jobs.read_versions(spark, out, "Romantic int, Race string, GPA double, n bigint")
+    hist = jobs.read_histogram(spark, out, "Romantic int, Race string, GPA double, n bigint", ["Romantic", "Race"], "GPA")
     return jobs.stats_from_histogram(hist, ["Romantic", "Race"], "GPA")
 
 

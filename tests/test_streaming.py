@@ -77,7 +77,7 @@ def test_group_stats_with_restart(spark, arrivals, tmp_path):
         os.symlink(f"{root}/records/{name}", f"{src}/{name}")
     jobs.run(jobs.group_histogram_stream(stream(), out, ck))
     jobs.run(jobs.group_histogram_stream(stream(), out, ck))  # nothing new: nothing repeated
-    hist = jobs.read_versions(spark, out, "Romantic int, Race string, GPA double, n bigint")
+    hist = jobs.read_histogram(spark, out, "Romantic int, Race string, GPA double, n bigint", ["Romantic", "Race"], "GPA")
     assert hist.agg(F.sum("n")).first()[0] == records.count()
     got = jobs.stats_from_histogram(hist, ["Romantic", "Race"], "GPA").collect()
     assert_same_rows(got, report.stats_table(records).collect(), rel=1e-9)
