@@ -99,3 +99,24 @@ def test_local_report_job(spark, edge, tmp_path):
     assert summary == {"threshold": 3, "group": 5, "median": 5, "GPA_by_GoOut": 6}
     med = spark.read.json(str(tmp_path / "l" / "median"))
     assert med.where(F.col("Race") == "A").where("Romantic = 1").first().median_GPA == pytest.approx(3.1, rel=1e-7)
+
+
+def test_percentages_reproduce_published_rates(spark):
+    # Published per-GoOut counts and percentages of an 8,000,774-row run; division comes
+    # before the multiplication by 100, which reproduces every percentage exactly.
+    rows = [(1, 2470871, 37415, 1.5142433579090127), (2, 3060678, 46611, 1.5228978677273468),
+            (3, 1934811, 29219, 1.5101733450967563), (4, 484835, 7424, 1.53124258768447),
+            (5, 49579, 757, 1.526856128602836)]
+    df = spark.createDataFrame(rows, "GoOut int, total long, hits long, published double")
+    from gradewise.functions.columns import percentage
+    got = df.select("published", percentage("hits", "total").alias("p")).collect()
+    assert all(r.p == r.published for r in got)
+
+
+def test_edge_table_profile(spark, edge):
+    from gradewise.operators import profile as prof
+    assert tuple(prof.profile_shape(edge).first()) == (12, 6)
+    assert prof.profile_null_count(edge).first().n_missing_cells == 8
+    assert prof.profile_duplicates(edge).count() == 1
+    distinct = {r.column_name: r.n_distinct for r in prof.profile_distinct_counts(edge).collect()}
+    assert [distinct[c] for c in edge.columns] == [2, 3, 6, 11, 5, 6]
