@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +125,24 @@ def _split_groups(base: DataFrame, sizes: DataFrame, kc: Sequence[str], limit: i
     return base.join(renamed, cond, "left_anti"), base.join(renamed, cond, "left_semi")
 
 
+def _histogram_median_mode(rows: DataFrame, kc: Sequence[str], median_out: str | None,
+                           mode_out: str | None, buckets: int) -> DataFrame:
+    """Exact median and/or mode per group of ``rows`` through the value histogram."""
+    # The histogram feeds the range, bucket, candidate and mode steps: it is written once
+    # to the shared checkpoint folder, so its scan and shuffle run once and a lost executor
+    # does not send the later steps back to the input.
+    checkpoint_root(rows.sparkSession)
+    hist = (rows.where(F.col("__v").isNotNull())
+            .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
+            .checkpoint())
+    out = rows.select(*kc).distinct()
+    if median_out:
+        out = join_on_keys(out, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
+    if mode_out:
+        out = join_on_keys(out, mode_from_histogram(hist, kc, mode_out), kc, "left")
+    return out
+
+
 def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_out: str | None,
                  mode_out: str | None, limit: int, buckets: int) -> DataFrame:
     """Exact median and/or mode per group of ``base`` (``kc`` keys, ``__v`` values)."""
@@ -137,19 +154,7 @@ def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_ou
         aggs.append(F.mode(F.col("__v"), deterministic=True).alias(mode_out))
     out = small.groupBy(*kc).agg(*aggs)
     if large is not None:
-        # The histogram feeds the range, bucket, candidate and mode steps: it is written once
-        # to the shared checkpoint folder, so its scan and shuffle run once and a lost
-        # executor does not send the later steps back to the input.
-        checkpoint_root(base.sparkSession)
-        hist = (large.where(F.col("__v").isNotNull())
-                .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
-                .checkpoint())
-        big = large.select(*kc).distinct()
-        if median_out:
-            big = join_on_keys(big, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
-        if mode_out:
-            big = join_on_keys(big, mode_from_histogram(hist, kc, mode_out), kc, "left")
-        out = out.unionByName(big)
+        out = out.unionByName(_histogram_median_mode(large, kc, median_out, mode_out, buckets))
     return out
 
 
@@ -236,23 +241,33 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, with_median: b
     """Keys, then ``avg_, std_, var_, max_, min_, median_, mode_<measure>`` per group.
 
     One row per group of ``df`` (groups whose measure is always null get null statistics).
-    The moments aggregate also yields each group's value count, which decides per group
-    whether median and mode run in memory or through the histogram (see module notes).
+    A first aggregate counts each group's values.  Groups within ``limit`` get every
+    statistic from one aggregate (one shuffle, no join); larger groups, if any, get their
+    moments from a partial aggregate and median and mode from the value histogram.
     """
     base, kc = keys_as(df, keys, measure)
     v = F.col("__v")
-    aggs = [F.avg(v).alias(f"avg_{measure}"), F.stddev_pop(v).alias(f"std_{measure}"),
-            F.var_pop(v).alias(f"var_{measure}"), F.max(v).alias(f"max_{measure}"),
-            F.min(v).alias(f"min_{measure}"), F.count(v).alias("__n")]
+    moments = [F.avg(v).alias(f"avg_{measure}"), F.stddev_pop(v).alias(f"std_{measure}"),
+               F.var_pop(v).alias(f"var_{measure}"), F.max(v).alias(f"max_{measure}"),
+               F.min(v).alias(f"min_{measure}")]
     if count_name:
-        aggs.insert(0, F.count(F.lit(1)).alias(count_name))
-    moments = base.groupBy(*kc).agg(*aggs)
+        moments.insert(0, F.count(F.lit(1)).alias(count_name))
     if not (with_median or with_mode):
-        return restore_keys(moments.drop("__n"), keys, kc)
-    moments = moments.persist(StorageLevel.MEMORY_AND_DISK)
-    extra = _median_mode(base, kc, moments.select(*kc, "__n"), f"median_{measure}" if with_median else None,
-                         f"mode_{measure}" if with_mode else None, limit, buckets)
-    out = join_on_keys(moments.drop("__n"), extra, kc, "left")
+        return restore_keys(base.groupBy(*kc).agg(*moments), keys, kc)
+    median_out = f"median_{measure}" if with_median else None
+    mode_out = f"mode_{measure}" if with_mode else None
+    sizes = base.groupBy(*kc).agg(F.count("__v").alias("__n"))
+    small, large = _split_groups(base, sizes, kc, limit)
+    in_memory = []
+    if median_out:
+        in_memory.append(F.median(v.cast("double")).alias(median_out))
+    if mode_out:
+        in_memory.append(F.mode(v, deterministic=True).alias(mode_out))
+    out = small.groupBy(*kc).agg(*moments, *in_memory)
+    if large is not None:
+        big = join_on_keys(large.groupBy(*kc).agg(*moments),
+                           _histogram_median_mode(large, kc, median_out, mode_out, buckets), kc, "left")
+        out = out.unionByName(big)
     return restore_keys(out, keys, kc)
 
 

@@ -75,3 +75,18 @@ def test_summary_row_attach_scalar_and_preview(spark):
     with_mean = agg.attach_scalar(df, "mean_x", agg.global_mean(df, "x"))
     assert {r.id: r.mean_x for r in with_mean.collect()} == {1: 15.0, 2: 15.0, 3: 15.0}
     assert [r.id for r in agg.preview(df, 2, [F.col("id").desc()]).collect()] == [3, 2]
+
+
+def test_plans_have_no_python_evaluation(spark):
+    from gradewise.plans import report
+    df = read_table(spark, _dir("sf0.01"), RECORDS)
+    for plan_df in (report.stats_table(df), report.rate_table(df), agg.group_median(df, ["SchoolID"], "GPA"),
+                    agg.group_stats(df, ["SchoolID"], "GPA", limit=10)):
+        plan = plan_df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_small_group_stats_is_one_aggregate_without_join(spark):
+    df = read_table(spark, _dir("sf0.01"), RECORDS)
+    plan = agg.group_stats(df, ["Romantic", "Race"], "GPA")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
