@@ -6,9 +6,9 @@ tables use null-safe equality.
 
 Scale notes.  Built-in ``median``/``mode`` keep a whole group's value counts in one task's
 memory, which fails when one key holds a large share of the rows.  Exact medians and modes
-are therefore planned per group size.  Group sizes come from an aggregate that is needed
-anyway (the moments); groups with at most ``IN_MEMORY_GROUP_LIMIT`` values use one built-in
-``median``/``mode`` aggregate, and only larger (hot) groups take the *value histogram* path.
+are therefore planned per group size.  Group sizes come from a first counting aggregate;
+groups with at most ``IN_MEMORY_GROUP_LIMIT`` values use one built-in ``median``/``mode``
+aggregate, and only larger (hot) groups take the *value histogram* path.
 The histogram ``(keys, value) -> count`` is shuffled on ``(keys, value)`` with map-side
 partial counting, so a hot group is spread over many tasks:
 
