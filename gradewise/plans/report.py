@@ -73,6 +73,7 @@ def report_job(spark: SparkSession, records: DataFrame | str, out_dir: str,
     bound raises ``ThresholdError`` and nothing is written.  Outputs replace earlier
     content, so a rerun after a stop leaves the same three folders.
     """
+    parse_thresholds(bounds)  # the text of every bound is checked before the source is opened
     df = spark.read.parquet(records) if isinstance(records, str) else records
     thresholds = parse_thresholds(bounds, df.schema)
     _check_keys(df, [*keys, measure, rate_key])

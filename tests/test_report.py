@@ -120,3 +120,11 @@ def test_edge_table_profile(spark, edge):
     assert prof.profile_duplicates(edge).count() == 1
     distinct = {r.column_name: r.n_distinct for r in prof.profile_distinct_counts(edge).collect()}
     assert [distinct[c] for c in edge.columns] == [2, 3, 6, 11, 5, 6]
+
+
+def test_report_job_checks_bound_text_before_opening_the_source(spark, tmp_path):
+    with pytest.raises(ThresholdError):
+        report.report_job(spark, str(tmp_path / "no-such-table"), str(tmp_path / "out"), bounds=["GoOut,three,false"])
+    with pytest.raises(ValueError):
+        report.report_job(spark, spark.createDataFrame(EDGE_ROWS, EDGE_SCHEMA), str(tmp_path / "out"), keys=["Nope"])
+    assert not (tmp_path / "out").exists()
