@@ -50,9 +50,9 @@ def records_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_profile(df: DataFrame, out_dir: str) -> DataFrame:
     """Write the per-column report and its companion tables as JSON Lines; return the report."""
     report = prof.profile_report(df)
-    write_json(report, f"{out_dir}/report")
+    write_json(report, f"{out_dir}/report", count=False)
     for name, table in prof.profile_companions(df).items():
-        write_json(table, f"{out_dir}/{name}")
+        write_json(table, f"{out_dir}/{name}", count=False)
     return report
 
 

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write JSON Lines (null fields omitted) and return the number of rows in the folder."""
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", count: bool = True) -> int | None:
+    """Write JSON Lines (null fields omitted); return the number of rows in the folder when ``count``."""
     df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
-    return read_json(df.sparkSession, path, df.schema).count()
+    return read_json(df.sparkSession, path, df.schema).count() if count else None
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
