@@ -102,7 +102,7 @@ def local_report_job(spark: SparkSession, records: DataFrame | str, out_dir: str
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
-    write_json(df, path)
+    write_json(df, path, count=False)
     return read_json(spark, path, df.schema)
 
 
