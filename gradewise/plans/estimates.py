@@ -24,11 +24,13 @@ def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_school_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 25th, 50th, 75th and 90th GPA percentiles per school."""
     names = [f"p{round(p * 100):02d}_GPA" for p in QUANTILES]
     return group_quantiles(_records(spark, data_dir), ["SchoolID"], "GPA", QUANTILES, names)
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct non-null values of each records column."""
     return approx_distinct_counts(_records(spark, data_dir))
 
 

@@ -50,16 +50,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid exported CSV data lines; rejected lines go to a quarantine table."""
     out = work_dir(spark, "csv_ingest")
     ingest_exports(_lines(spark, data_dir), out)
     return spark.read.parquet(f"{out}/typed")
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported CSV data lines rejected by schema validation, with the reason."""
     return exports.quarantine_lines(_lines(spark, data_dir))
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported file: lines, skipped, valid and rejected lines, and whether it starts with the header."""
     return exports.file_summary(_lines(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from gradewise.sources.tables import read_table
 
 
 def gpa_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients of GPA on attendance, study time, absences, going out, romance and activities."""
     return models.linear_fit(read_table(spark, data_dir, RECORDS))
 
 

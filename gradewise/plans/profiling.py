@@ -16,34 +16,42 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the records table."""
     return prof.profile_shape(_records(spark, data_dir))
 
 
 def records_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name and Spark type of each records column."""
     return prof.profile_schema(_records(spark, data_dir))
 
 
 def records_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of records columns of each Spark type."""
     return prof.profile_type_counts(_records(spark, data_dir))
 
 
 def records_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values per records column, missing counted as one value."""
     return prof.profile_distinct_counts(_records(spark, data_dir))
 
 
 def records_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct value of every text column of the records, as a long table."""
     return prof.profile_string_values(_records(spark, data_dir))
 
 
 def records_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest non-missing value of each numeric records column."""
     return prof.profile_ranges(_records(spark, data_dir))
 
 
 def records_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total missing (null or NaN) cells in the records table."""
     return prof.profile_null_count(_records(spark, data_dir))
 
 
 def records_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus copies of whole records rows."""
     return prof.profile_duplicates(_records(spark, data_dir))
 
 

@@ -75,23 +75,27 @@ def incremental_load_job(spark: SparkSession, records: DataFrame, target_dir: st
 # ---- queries: (spark, data_dir) -> DataFrame -------------------------------------------
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records passing every domain rule; failing rows are written to a quarantine beside them."""
     out = work_dir(spark, "records_validation")
     validate_job(read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, SCHOOLS), out)
     return spark.read.parquet(f"{out}/validated")
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RecordID and first broken domain rule of each failing records row."""
     _, bad = rec.split_valid(read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, SCHOOLS))
     return bad
 
 
 def deduplicated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per RecordID (repeated deliveries removed), written as a table."""
     out = work_dir(spark, "dedup_records")
     dedup_job(read_table(spark, data_dir, RECORDS), out)
     return spark.read.parquet(f"{out}/records")
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records after merging the corrections feed, written as a table."""
     out = work_dir(spark, "apply_updates_upsert")
     upsert_job(read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, UPDATES), out)
     return spark.read.parquet(f"{out}/current")
@@ -104,17 +108,20 @@ def current_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records first loaded after the default cutoff, loaded into a batch folder."""
     return incremental_load_job(spark, read_table(spark, data_dir, RECORDS), work_dir(spark, "incremental_load"),
                                 DEFAULT_CUTOFF)
 
 
 def threshold_spec_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submitted threshold spec parsed and validated against the records columns."""
     specs = read_table(spark, data_dir, SPECS)
     parsed = parse_specs(specs, read_table(spark, data_dir, RECORDS))
     return parsed.select("SpecID", "RequestName", "valid", "error", "column_name", "bound", "is_maximum")
 
 
 def threshold_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submitted request: its specs, whether all are valid, and the records its bounds select."""
     records = read_table(spark, data_dir, RECORDS)
     parsed = parse_specs(read_table(spark, data_dir, SPECS), records)
     return request_counts(parsed, records)

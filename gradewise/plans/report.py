@@ -109,10 +109,12 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 # ---- queries: (spark, data_dir) -> DataFrame -------------------------------------------
 
 def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed report job over the records table; returns rows written per output."""
     return report_job(spark, read_table(spark, data_dir, RECORDS), work_dir(spark, "report_job"))
 
 
 def run_local_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local report variant over the records table; returns rows written per output."""
     return local_report_job(spark, read_table(spark, data_dir, RECORDS), work_dir(spark, "local_report_job"))
 
 
@@ -145,10 +147,12 @@ def mean_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Age over all records as one row, written as JSON Lines."""
     return _write_and_read(spark, agg.global_mean(read_table(spark, data_dir, RECORDS), "Age"), "average_age")
 
 
 def gpa_by_goout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean GPA per GoOut value (null GoOut is its own group), written as JSON Lines."""
     df = read_table(spark, data_dir, RECORDS)
     res = df.groupBy("GoOut").agg(F.avg("GPA").alias("avg_GPA"))
     return _write_and_read(spark, res, "gpa_by_goout")

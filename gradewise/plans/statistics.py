@@ -55,15 +55,18 @@ def student_gpa_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perfect_gpa_count_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with GPA exactly 4.0 per term; terms without any get 0."""
     df = _records(spark, data_dir)
     return df.groupBy("Term").agg(F.count_if(F.col("GPA") == 4.0).alias("perfect_gpa_count"))
 
 
 def study_time_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose weekly study time is strictly above the mean study time."""
     return filter_above_mean(_records(spark, data_dir), "StudyTimeWeekly")
 
 
 def study_time_below_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose weekly study time is strictly below the mean study time."""
     return filter_below_mean(_records(spark, data_dir), "StudyTimeWeekly")
 
 
@@ -143,10 +146,12 @@ def extract_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_split_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school: mean Age, and mean GPA of records above and below that mean."""
     return agg.mean_split(_records(spark, data_dir), ["SchoolID"], "Age", "GPA")
 
 
 def gpa_by_term_goout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and mean GPA per term and GoOut value, to follow the GoOut effect over time."""
     df = _records(spark, data_dir)
     return df.groupBy("Term", "GoOut").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("GPA").alias("avg_GPA"))
 
@@ -179,6 +184,7 @@ def race_key(c) -> F.Column:
 
 
 def normalized_race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and exact median GPA per Race folded to lower case without surrounding spaces."""
     df = _records(spark, data_dir).select(race_key(F.col("Race")).alias("race_key"), "GPA")
     base = df.groupBy("race_key").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("GPA").alias("avg_GPA"))
     med = agg.group_median(df, ["race_key"], "GPA").withColumnRenamed("race_key", "__r")

@@ -26,6 +26,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_threshold_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving records passing the default bounds, appended to a JSON Lines folder."""
     out, ck = _folders(spark, "stream_threshold_extract")
     records = table_stream(spark, data_dir, RECORDS)
     jobs.run(jobs.threshold_extract_stream(records, out, ck))
@@ -33,6 +34,7 @@ def stream_threshold_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first copy of each arriving RecordID, appended to a table."""
     out, ck = _folders(spark, "stream_dedup_records")
     records = table_stream(spark, data_dir, RECORDS)
     jobs.run(jobs.dedup_stream(records, out, ck))
@@ -40,24 +42,28 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_windows_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly record counts per school by RecordedAt, closed by a one-day watermark."""
     out, ck = _folders(spark, "stream_event_windows")
     jobs.run(jobs.hourly_school_counts_stream(table_stream(spark, data_dir, RECORDS), out, ck))
     return spark.read.parquet(out)
 
 
 def stream_perfect_gpa_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, perfect GPAs and their percentage per GoOut, kept current as records arrive."""
     out, ck = _folders(spark, "stream_perfect_gpa_rate")
     jobs.run(jobs.perfect_rate_stream(table_stream(spark, data_dir, RECORDS), out, ck))
     return jobs.perfect_rate_result(spark, out)
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving rows per UTC load day and delivering system."""
     out, ck = _folders(spark, "stream_daily_intake")
     jobs.run(jobs.daily_intake_stream(table_stream(spark, data_dir, RECORDS), out, ck))
     return jobs.read_versions(spark, out, "load_date date, system string, n_rows bigint")
 
 
 def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPA statistics per Romantic and Race from the histogram kept current as records arrive."""
     out, ck = _folders(spark, "stream_group_stats")
     jobs.run(jobs.group_histogram_stream(table_stream(spark, data_dir, RECORDS), out, ck))
     hist = jobs.read_histogram(spark, out, "Romantic int, Race string, GPA double, n bigint", ["Romantic", "Race"], "GPA")
@@ -65,6 +71,7 @@ def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records table with the arriving corrections upserted batch by batch."""
     out, ck = _folders(spark, "stream_apply_updates")
     base = read_table(spark, data_dir, RECORDS)
     jobs.run(jobs.updates_stream(base, table_stream(spark, data_dir, UPDATES), out, ck))
@@ -72,6 +79,7 @@ def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of exported CSV lines ingested as they land; rejected lines are quarantined."""
     out, ck = _folders(spark, "stream_csv_ingest")
     jobs.run(jobs.csv_ingest_stream(table_stream(spark, data_dir, EXPORTS), out, ck))
     return spark.read.parquet(f"{out}/typed").drop("batch")
