@@ -81,15 +81,33 @@ def _typed_cells(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(F.inline(F.array(*structs)))
 
 
-def profile_distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct values per column, all missing values counted as one value."""
-    columns = column_types(df.schema)
-    distinct = _typed_cells(df, columns).distinct()
-    counts = distinct.groupBy("i").agg((F.count_if(~F.col("m")) + F.max(F.col("m").cast("int"))).cast("long").alias("n_distinct"))
+def distinct_cells(df: DataFrame) -> DataFrame:
+    """Distinct typed cells ``(i, l, d, s, m)`` of every column (see ``_typed_cells``)."""
+    return _typed_cells(df, column_types(df.schema)).distinct()
+
+
+def distinct_counts_from_cells(cells: DataFrame, schema: StructType) -> DataFrame:
+    columns = column_types(schema)
+    counts = cells.groupBy("i").agg((F.count_if(~F.col("m")) + F.max(F.col("m").cast("int"))).cast("long").alias("n_distinct"))
     names = F.create_map(*[x for i, (n, _) in enumerate(columns) for x in (F.lit(i), F.lit(n))])
     return counts.select(F.element_at(names, F.col("i")).alias("column_name"), "n_distinct")
 
 
+def string_values_from_cells(cells: DataFrame, schema: StructType) -> DataFrame:
+    """The text columns' distinct values, null included, from the distinct cells."""
+    text = {i: n for i, (n, t) in enumerate(column_types(schema)) if t in TEXT_TYPES}
+    if not text:
+        return cells.sparkSession.createDataFrame([], "column_name string, value string")
+    names = F.create_map(*[x for i, n in text.items() for x in (F.lit(i), F.lit(n))])
+    return (cells.where(F.col("i").isin(*text))
+            .select(F.element_at(names, F.col("i")).alias("column_name"), F.col("s").alias("value")))
+
+
+def profile_distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct values per column, all missing values counted as one value."""
+    return distinct_counts_from_cells(distinct_cells(df), df.schema)
+
+
 def profile_string_values(df: DataFrame) -> DataFrame:
     """Every distinct ``(column_name, value)`` of the text columns, null included as a value."""
     columns = [(n, t) for n, t in column_types(df.schema) if t in TEXT_TYPES]
@@ -147,19 +165,21 @@ def profile_duplicates(df: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def profile_report(df: DataFrame) -> DataFrame:
+def profile_report(df: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """One row per column: type, distinct values (missing as one), missing cells, numeric range."""
     ranges = _ranges_and_missing(df)
-    distinct = profile_distinct_counts(df).withColumnRenamed("column_name", "__n")
+    counts = distinct_counts_from_cells(cells if cells is not None else distinct_cells(df), df.schema)
+    distinct = counts.withColumnRenamed("column_name", "__n")
     return (ranges.join(distinct, ranges["column_name"] == distinct["__n"], "left")
             .select("column_name", "data_type", "n_distinct", "n_missing", "min_value", "max_value"))
 
 
-def profile_companions(df: DataFrame) -> dict[str, DataFrame]:
+def profile_companions(df: DataFrame, cells: DataFrame | None = None) -> dict[str, DataFrame]:
     """The tables delivered with ``profile_report``."""
     return {
         "shape": profile_shape(df),
         "type_counts": profile_type_counts(df),
-        "string_values": profile_string_values(df),
+        "string_values": (string_values_from_cells(cells, df.schema) if cells is not None
+                          else profile_string_values(df)),
         "duplicates": profile_duplicates(df),
     }

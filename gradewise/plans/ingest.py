@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewise.operators.profile import profile_report, profile_schema
+from gradewise.operators.profile import profile_schema
 from gradewise.plans.profiling import write_profile
 from gradewise.session import work_dir
 from gradewise.sources import exports
@@ -81,6 +81,4 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     types = {r.column_name: r.data_type for r in exports.infer_types(lines).collect()}
     parsed = exports.parse_with_types(lines, types)
-    out = work_dir(spark, "profile_exports")
-    write_profile(parsed, out)
-    return spark.read.schema(profile_report(parsed).schema).json(f"{out}/report")
+    return write_profile(parsed, work_dir(spark, "profile_exports"))
