@@ -40,9 +40,10 @@ def upsert_job(records: DataFrame, updates: DataFrame, out_dir: str) -> dict[str
     """Write the current records table and a metrics row counting ignored updates."""
     base = rec.dedup_records(records)
     n = write_parquet(rec.apply_summary(base, rec.summarize_updates(updates)), f"{out_dir}/current")
-    ignored = rec.unknown_update_count(records, updates)
-    write_json(ignored, f"{out_dir}/metrics")
-    return {"current": n, "ignored_updates": int(ignored.first()[0])}
+    ignored = int(rec.unknown_update_count(records, updates).first()[0])
+    metrics = records.sparkSession.createDataFrame([(ignored,)], "n_ignored_updates bigint")
+    write_json(metrics, f"{out_dir}/metrics", count=False)
+    return {"current": n, "ignored_updates": ignored}
 
 
 def _stored_cutoff(spark: SparkSession, target_dir: str):
