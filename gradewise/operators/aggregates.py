@@ -116,7 +116,10 @@ def _split_groups(base: DataFrame, sizes: DataFrame, kc: Sequence[str], limit: i
     ``sizes`` holds ``(kc, __n)``.  The large-group key list is at most (rows / limit) long;
     it is broadcast after a size check.
     """
-    large = sizes.where(F.col("__n") > limit).select(*kc)
+    # The hot-key list is tiny; it is written once so the emptiness check, the size check
+    # and both joins below do not each recount the input.
+    checkpoint_root(base.sparkSession)
+    large = sizes.where(F.col("__n") > limit).select(*kc).checkpoint()
     if large.isEmpty():
         return base, None
     large = broadcast_if_small(large)
