@@ -352,3 +352,38 @@ def attach_scalar(df: DataFrame, name: str, one_value: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 10, order: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows, ordered when ``order`` is given (a distributed top-k); arbitrary otherwise."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def percent_rank(df: DataFrame, keys: Sequence[str], measure: str, out: str,
+                 buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Each row with its exact percent rank of ``measure`` in its group: (smaller values) / (n - 1).
+
+    Rows whose measure is null get null; ``n`` counts the group's non-null values and a group
+    of one value ranks 0.  The rank comes from the value histogram: a cumulative count over
+    range buckets (at most ``buckets`` rows per group) plus a cumulative count over the
+    distinct values inside each bucket, so neither a hot group nor a hot value is ever ranked
+    in one task; the per-value result is joined back to the rows.
+    """
+    hist, kc = value_histogram(df, keys, measure)
+    v = F.col("__v").cast("double")
+    finite = F.when(~F.isnan(v), v)
+    ranges = hist.groupBy(*kc).agg(F.sum("__c").alias("__n"), F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
+    width = F.col("__hi") - F.col("__lo")
+    bucket = (F.when(F.isnan(v), F.lit(buckets))
+              .when(width > 0, F.least(F.floor(F.try_divide(v - F.col("__lo"), width) * buckets), F.lit(buckets - 1)))
+              .otherwise(F.lit(0)).cast("int"))
+    tagged = join_on_keys(hist, ranges, kc).withColumn("__b", bucket)
+    per_bucket = tagged.groupBy(*kc, "__b").agg(F.sum("__c").alias("__bc"))
+    wb = Window.partitionBy(*kc).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.withColumn("__before_b", F.sum("__bc").over(wb) - F.col("__bc")).drop("__bc")
+    wv = Window.partitionBy(*kc, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    smaller = (join_on_keys(tagged.withColumn("__before_v", F.sum("__c").over(wv) - F.col("__c")), per_bucket, kc,
+                            extra=["__b"])
+               .select(*kc, F.col("__v").alias("__v2"),
+                       F.when(F.col("__n") > 1, (F.col("__before_b") + F.col("__before_v")) / (F.col("__n") - 1))
+                       .otherwise(F.lit(0.0)).alias(out)))
+    rows = df.select("*", *([F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]),
+                     F.col(f"`{measure}`").alias("__v"))
+    r = smaller.withColumnsRenamed({k: f"{k}__r" for k in kc})
+    cond = null_safe_condition(rows, r, [(k, f"{k}__r") for k in kc]) & (rows["__v"] == r["__v2"])
+    return rows.join(r, cond, "left").select(*[rows[f"`{c}`"] for c in df.columns], r[out])

@@ -221,6 +221,17 @@ def school_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("perfect_gpa_percentage") - F.lag("perfect_gpa_percentage").over(w)).alias("perfect_gpa_percentage_change"))
 
 
+def gpa_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's exact percent rank of GPA within its school (0 lowest, 1 highest).
+
+    Every delivered row is ranked among its school's non-null GPA values; a null GPA gets
+    a null rank.  The ranking is histogram-based, so the school holding a large share of
+    the records is spread over many tasks.
+    """
+    df = _records(spark, data_dir).select("RecordID", "SchoolID", "GPA")
+    return agg.percent_rank(df, ["SchoolID"], "GPA", "gpa_percent_rank")
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -373,3 +384,10 @@ SELECT SchoolID, Term, n_rows, avg_GPA, perfect_gpa_percentage,
          AS perfect_gpa_percentage_change
 FROM t
 """
+
+GPA_PERCENTILE_RANK_SQL = """
+SELECT RecordID, SchoolID, GPA,
+       CASE WHEN GPA IS NOT NULL THEN
+         percent_rank() OVER (PARTITION BY SchoolID, GPA IS NULL ORDER BY GPA) END AS gpa_percent_rank
+FROM student_records
+"""

@@ -90,3 +90,11 @@ def test_small_group_stats_is_one_aggregate_without_join(spark):
     df = read_table(spark, _dir("sf0.01"), RECORDS)
     plan = agg.group_stats(df, ["Romantic", "Race"], "GPA")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_percent_rank_does_not_depend_on_bucket_count(spark):
+    df = read_table(spark, _dir("odd"), RECORDS).select("RecordID", "SchoolID", "GPA")
+    a = agg.percent_rank(df, ["SchoolID"], "GPA", "r").collect()
+    b = agg.percent_rank(df, ["SchoolID"], "GPA", "r", buckets=3).collect()
+    assert_same_rows(a, b, rel=1e-12)
+    assert len(a) == df.count()

@@ -28,6 +28,7 @@ ORACLES = [
     (st.late_row_report, st.LATE_ROW_REPORT_SQL, False),
     (st.normalized_race_stats, st.NORMALIZED_RACE_STATS_SQL, False),
     (st.school_term_trend, st.SCHOOL_TERM_TREND_SQL, False),
+    (st.gpa_percentile_rank, st.GPA_PERCENTILE_RANK_SQL, False),
 ]
 
 
