@@ -31,9 +31,9 @@ def array_median(values: str | Column) -> Column:
     """
     s = F.sort_array(F.array_compact(col_of(values)))
     n = F.size(s)
-    lo = F.get(s, F.floor((n - 1) / 2).cast("int"))
-    hi = F.get(s, F.floor(n / 2).cast("int"))
-    return F.when(n > 0, (lo.cast(DoubleType()) + hi.cast(DoubleType())) / 2)
+    lo = F.get(s, F.floor((n - 1) / 2).cast("int")).cast(DoubleType())
+    hi = F.get(s, F.floor(n / 2).cast("int")).cast(DoubleType())
+    return F.when(n > 0, F.when(lo == hi, lo).otherwise(lo + (hi - lo) * 0.5))
 
 
 def is_missing(c: str | Column, data_type: str) -> Column:

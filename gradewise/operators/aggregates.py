@@ -106,8 +106,11 @@ def median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
     def picks(o: str) -> Column:
         return F.when((cs <= F.col(o)) & (F.col(o) < F.col("__e")), F.col("__v").cast("double"))
 
+    lo, hi = F.col("__m1"), F.col("__m2")
+    # Midpoint written as the built-in median interpolates, so both paths round alike.
+    middle = F.when(lo == hi, lo).otherwise(lo + (hi - lo) * 0.5)
     return (cand.groupBy(*kc).agg(F.max(picks("__o1")).alias("__m1"), F.max(picks("__o2")).alias("__m2"))
-            .select(*kc, ((F.col("__m1") + F.col("__m2")) / 2).alias(out)))
+            .select(*kc, middle.alias(out)))
 
 
 def _split_groups(base: DataFrame, sizes: DataFrame, kc: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
