@@ -24,3 +24,16 @@ def test_bad_threshold_stops_before_reading(tmp_path):
     with pytest.raises(ThresholdError):
         cli.main(["report", "--dataset", str(tmp_path / "missing.csv"), "--out", str(tmp_path / "o"),
                   "--threshold", "GoOut,3"])
+
+
+def test_local_report_and_profile_jobs(spark, tmp_path):
+    # Made-up student rows written as a CSV export.
+    src = tmp_path / "train.csv"
+    src.write_text("Romantic,Race,GoOut,AttendanceRate,Age,GPA\n"
+                   "0,A,3,0.80,15,2.0\n0,A,3,0.81,16,4.0\n1,B,5,0.60,18,\n0,,1,0.85,17,1.0\n0,A,3,0.80,15,2.0\n")
+    cli.main(["local-report", "--dataset", str(src), "--out", str(tmp_path / "local")])
+    assert sorted(os.listdir(tmp_path / "local")) == ["GPA_by_GoOut", "group", "median", "threshold"]
+    cli.main(["profile", "--dataset", str(src), "--out", str(tmp_path / "profile")])
+    assert {"report", "shape", "type_counts", "string_values", "duplicates"} <= set(os.listdir(tmp_path / "profile"))
+    dup = spark.read.json(str(tmp_path / "profile" / "duplicates"))
+    assert dup.count() == 1
