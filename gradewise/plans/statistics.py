@@ -232,6 +232,26 @@ def gpa_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.percent_rank(df, ["SchoolID"], "GPA", "gpa_percent_rank")
 
 
+def attendance_share(c) -> F.Column:
+    """Attendance as a share 0..1: percent-style values (above 1, up to 100) are divided by 100;
+    NaN, negative and larger values are not a share (null)."""
+    x = F.when(~F.isnan(c), c)
+    return F.when((x >= 0) & (x <= 1), x).when((x > 1) & (x <= 100), x / 100)
+
+
+def attendance_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean GPA and perfect-GPA share per 0.1-wide attendance band (a full 1.0 is its own band).
+
+    Rows without a usable attendance value form the null band.
+    """
+    df = _records(spark, data_dir)
+    band = (F.floor(F.round(attendance_share(F.col("AttendanceRate")) * 10, 9)) / 10).alias("band_start")
+    rates = agg.target_rate(df.select(band, "GPA"), ["band_start"], "GPA", 4.0, "perfect_gpa")
+    means = df.groupBy(band).agg(F.avg("GPA").alias("avg_GPA")).withColumnRenamed("band_start", "__b")
+    return (rates.join(means, rates["band_start"].eqNullSafe(means["__b"]))
+            .select("band_start", "total_count", "perfect_gpa_count", "perfect_gpa_percentage", "avg_GPA"))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -391,3 +411,15 @@ SELECT RecordID, SchoolID, GPA,
          percent_rank() OVER (PARTITION BY SchoolID, GPA IS NULL ORDER BY GPA) END AS gpa_percent_rank
 FROM student_records
 """
+
+ATTENDANCE_BAND_RATES_SQL = """
+WITH b AS (
+  SELECT GPA, floor(round(CASE WHEN isnan(AttendanceRate) THEN NULL
+                               WHEN AttendanceRate BETWEEN 0 AND 1 THEN AttendanceRate
+                               WHEN AttendanceRate > 1 AND AttendanceRate <= 100 THEN AttendanceRate / 100 END * 10, 9)) / 10
+         AS band_start
+  FROM student_records)
+SELECT band_start, count(*) AS total_count, count(*) FILTER (WHERE GPA = 4.0) AS perfect_gpa_count,
+       (count(*) FILTER (WHERE GPA = 4.0) / count(*)) * 100 AS perfect_gpa_percentage, avg(GPA) AS avg_GPA
+FROM b GROUP BY band_start
+"""

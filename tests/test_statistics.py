@@ -29,6 +29,7 @@ ORACLES = [
     (st.normalized_race_stats, st.NORMALIZED_RACE_STATS_SQL, False),
     (st.school_term_trend, st.SCHOOL_TERM_TREND_SQL, False),
     (st.gpa_percentile_rank, st.GPA_PERCENTILE_RANK_SQL, False),
+    (st.attendance_band_rates, st.ATTENDANCE_BAND_RATES_SQL, False),
 ]
 
 
