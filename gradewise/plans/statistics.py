@@ -252,6 +252,20 @@ def attendance_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("band_start", "total_count", "perfect_gpa_count", "perfect_gpa_percentage", "avg_GPA"))
 
 
+def gpa_change_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's records in term order with the GPA change from the previous record.
+
+    Repeated deliveries are removed first (one row per RecordID); records are ordered by
+    term, then RecordedAt, then RecordID.  The first record of a student has no previous GPA.
+    A student's records are few, so the window per student stays small.
+    """
+    df = _records(spark, data_dir).select("RecordID", "StudentID", "Term", "RecordedAt", "GPA").dropDuplicates(["RecordID"])
+    w = Window.partitionBy("StudentID").orderBy(term_order(F.col("Term")), "RecordedAt", "RecordID")
+    prev = F.lag("GPA").over(w)
+    return df.select("StudentID", "RecordID", "Term", "GPA", prev.alias("previous_GPA"),
+                     (F.col("GPA") - prev).alias("gpa_change"))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -423,3 +437,13 @@ SELECT band_start, count(*) AS total_count, count(*) FILTER (WHERE GPA = 4.0) AS
        (count(*) FILTER (WHERE GPA = 4.0) / count(*)) * 100 AS perfect_gpa_percentage, avg(GPA) AS avg_GPA
 FROM b GROUP BY band_start
 """
+
+GPA_CHANGE_PER_STUDENT_SQL = """
+WITH r AS (SELECT DISTINCT RecordID, StudentID, Term, RecordedAt, GPA FROM student_records),
+k AS (SELECT *, CAST(split_part(Term, '-', 1) AS INTEGER) * 3
+              + CASE split_part(Term, '-', 2) WHEN 'SPRING' THEN 0 WHEN 'SUMMER' THEN 1 ELSE 2 END AS t FROM r)
+SELECT StudentID, RecordID, Term, GPA,
+       lag(GPA) OVER (PARTITION BY StudentID ORDER BY t, RecordedAt, RecordID) AS previous_GPA,
+       GPA - lag(GPA) OVER (PARTITION BY StudentID ORDER BY t, RecordedAt, RecordID) AS gpa_change
+FROM k
+"""

@@ -30,6 +30,7 @@ ORACLES = [
     (st.school_term_trend, st.SCHOOL_TERM_TREND_SQL, False),
     (st.gpa_percentile_rank, st.GPA_PERCENTILE_RANK_SQL, False),
     (st.attendance_band_rates, st.ATTENDANCE_BAND_RATES_SQL, False),
+    (st.gpa_change_per_student, st.GPA_CHANGE_PER_STUDENT_SQL, False),
 ]
 
 
