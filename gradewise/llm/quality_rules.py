@@ -18,10 +18,10 @@ from gradewise.llm.storage import stored
 
 _SHARES = [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.18, 0.25, 0.35, 0.5]
 MEASURES = {
-    "symbols": (F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), _SHARES),
-    "repeats": (F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)), _SHARES),
-    "lines": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), _SHARES),
-    "length": (F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), [7, 8, 9, 10, 12, 14, 17, 20, 25, 30]),
+    "symbols": ("n_symbols / greatest(word_chars, 1)", _SHARES),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", _SHARES),
+    "lines": ("n_dup_lines / greatest(n_lines, 1)", _SHARES),
+    "length": ("word_chars / greatest(n_words, 1)", [7, 8, 9, 10, 12, 14, 17, 20, 25, 30]),
 }
 
 
@@ -88,7 +88,7 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
 def certified_cutoffs(good: DataFrame, stratum_col: str, max_false: float, alpha: float) -> DataFrame:
     """Per stratum, the lowest proven cutoff of each measure (null if none) from good documents' counts."""
     allowed = max_false / len(MEASURES)
-    grid = {f"{name}_{j}": (value, cut) for name, (value, cuts) in MEASURES.items() for j, cut in enumerate(cuts)}
+    grid = {f"{name}_{j}": (F.expr(value), cut) for name, (value, cuts) in MEASURES.items() for j, cut in enumerate(cuts)}
     above = good.groupBy(stratum_col).agg(F.count("*").alias("n"), *(F.count_if(value > cut).alias(c) for c, (value, cut) in grid.items()))
     tests = above.agg(F.count("*").alias("strata"))
     counted = above.join(F.broadcast(tests))  # one row
@@ -113,7 +113,7 @@ def judge(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
                                 stratum_col, max_false, alpha)
     beyond = F.lit(False)
     for name, (value, _) in MEASURES.items():
-        beyond |= F.coalesce(value > F.col(f"__{name}"), F.lit(False))
+        beyond |= F.coalesce(F.expr(value) > F.col(f"__{name}"), F.lit(False))
     return (counts.join(stored(cutoffs, "rule-cutoffs"), F.col(stratum_col).eqNullSafe(F.col("__stratum")), "left")
             .withColumn("kept", ~F.col("base_failed") & ~beyond)
             .drop("__stratum", *(f"__{name}" for name in MEASURES)))

@@ -107,8 +107,9 @@ def signatures(values: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
     owner = np.repeat(np.arange(sets), np.diff(offsets))
     places = np.tile(np.arange(length, dtype=np.uint8), len(values))
     live = np.arange(len(values))
+    steps = np.arange(1, length + 1, dtype=np.uint64) * _STEP
     for j in range(length):
-        draw = mix(values[live] + np.uint64(j + 1) * _STEP)
+        draw = mix(values[live] + steps[j])
         row = live * length
         k = row + j + ((draw >> np.uint64(32)) % np.uint64(length - j)).astype(np.int64)
         register = places[k]
