@@ -43,7 +43,10 @@ def keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
     kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]
     cols = [F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]
     if measure is not None:
-        cols.append(F.col(f"`{measure}`").alias(measure_alias))
+        value = F.col(f"`{measure}`")
+        if df.schema[measure].dataType.typeName() in ("double", "float"):  # -0.0 and 0.0 are one value
+            value = F.when(value == 0, F.lit(0.0).cast(df.schema[measure].dataType)).otherwise(value)
+        cols.append(value.alias(measure_alias))
     return df.select(*cols), kc
 
 
@@ -188,23 +191,28 @@ def mode_from_histogram(hist: DataFrame, kc: Sequence[str], out: str) -> DataFra
     return hist.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out))
 
 
-def group_mode(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None) -> DataFrame:
-    """Most frequent non-null value per group, the smallest on ties; null when none.
+def group_mode(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
+               count_nulls: bool = False) -> DataFrame:
+    """Most frequent value per group, the smallest on ties; null when none.
+
+    Nulls are left out, or with ``count_nulls`` count as a value that comes first on ties.
 
     Every group of ``df`` appears, including groups whose measure is always null.
     """
     base, kc = keys_as(df, keys, measure)
     counts = base.groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    best = F.min(F.when(F.col("__v").isNotNull(),
+    best = F.min(F.when(F.lit(count_nulls) | F.col("__v").isNotNull(),
                         F.struct((-F.col("__c")).alias("c"), F.col("__v").alias("v"))))
     res = counts.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out or f"mode_{measure}"))
     return restore_keys(res, keys, kc)
 
 
 def group_all_modes(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
-                    count_name: str = "mode_count") -> DataFrame:
-    """Every non-null value tied for the highest count in its group, with that count."""
-    hist, kc = value_histogram(df, keys, measure)
+                    count_name: str = "mode_count", count_nulls: bool = False) -> DataFrame:
+    """Every value tied for the highest count in its group, with that count; null counts as a value
+    only with ``count_nulls``."""
+    base, kc = keys_as(df, keys, measure)
+    hist = base.where(F.lit(count_nulls) | F.col("__v").isNotNull()).groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
     top = hist.groupBy(*kc).agg(F.max("__c").alias("__c"))
     res = join_on_keys(hist, top, kc, extra=["__c"])
     res = res.select(*kc, F.col("__v").alias(out or f"mode_{measure}"), F.col("__c").cast("long").alias(count_name))

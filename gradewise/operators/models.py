@@ -24,6 +24,10 @@ CLASSIFIER_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "Absences", "GoOut",
 SEGMENT_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "GoOut", "GPA")
 
 
+# Far beyond what the tolerance needs: it ends the run, not this number.
+MAX_ITERATIONS = 10_000
+
+
 def in_range(c: str, lo: float, hi: float) -> Column:
     x = F.col(c)
     return x.isNotNull() & ~F.isnan(x.cast("double")) & (x >= lo) & (x <= hi)
@@ -84,8 +88,11 @@ def perfect_classifier(df: DataFrame, features: Sequence[str] = CLASSIFIER_FEATU
         Imputer(inputCols=list(features), outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="__x"),
         StandardScaler(inputCol="__x", outputCol="__z"),
-        LogisticRegression(featuresCol="__z", labelCol="is_perfect", maxIter=50, regParam=0.001)])
+        LogisticRegression(featuresCol="__z", labelCol="is_perfect", maxIter=MAX_ITERATIONS, regParam=0.001, weightCol="__weight")])
     labelled = data.where(F.col("is_perfect").isNotNull())
+    # Perfect records are rare: both classes get the same total weight, so the model does find them.
+    rate = min(max(labelled.agg(F.avg("is_perfect")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
+    labelled = labelled.withColumn("__weight", F.when(F.col("is_perfect") == 1, 0.5 / rate).otherwise(0.5 / (1 - rate)))
     holdout = student_holdout(F.col("StudentID"), folds)
     model = pipe.fit(labelled.where(~holdout))
     auc = BinaryClassificationEvaluator(labelCol="is_perfect", rawPredictionCol="rawPrediction").evaluate(
@@ -112,7 +119,7 @@ def student_segments(df: DataFrame, k: int = 4, seed: int = 7, features: Sequenc
         Imputer(inputCols=list(features), outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="__x"),
         StandardScaler(inputCol="__x", outputCol="__z", withMean=True, withStd=True),
-        KMeans(featuresCol="__z", predictionCol="segment", k=k, seed=seed, maxIter=100, tol=1e-6)])
+        KMeans(featuresCol="__z", predictionCol="segment", k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-6)])
     model = pipe.fit(per_student)
     assigned = model.transform(per_student).select("StudentID", F.col("segment").cast("int").alias("segment"), *features,
                                                    vector_to_array("__z").alias("scaled"))

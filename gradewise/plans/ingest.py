@@ -16,7 +16,7 @@ from gradewise.operators.profile import profile_schema
 from gradewise.plans.profiling import write_profile
 from gradewise.session import work_dir
 from gradewise.sources import exports
-from gradewise.sources.csv import csv_append, csv_scan
+from gradewise.sources.csv import csv_append, csv_data_lines, csv_scan
 from gradewise.sources.sinks import write_parquet
 from gradewise.sources.tables import read_table
 
@@ -36,9 +36,17 @@ class CsvCopy:
     schema: DataFrame      # (position, column_name, data_type)
 
 
-def csv_copy(spark: SparkSession, source: str, target: str) -> CsvCopy:
-    """Read a CSV folder with header and inferred types and append all rows to ``target`` without header."""
-    rows = csv_scan(spark, source)
+def csv_copy(spark: SparkSession, source: str, target: str, header: str | None = None) -> CsvCopy:
+    """Read a CSV folder with header and inferred types and append all rows to ``target`` without header.
+
+    ``header`` is the header line; by default the first line of the first file.  Files without it lose
+    no row: the data lines are set apart first, then typed.
+    """
+    header = header or ",".join(csv_scan(spark, source).columns)
+    lines = work_dir(spark, "csv_copy_lines")
+    csv_data_lines(spark, source, header).write.text(lines)
+    rows = spark.read.option("inferSchema", True).csv(lines)
+    rows = rows.withColumnsRenamed(dict(zip(rows.columns, header.split(","), strict=False)))
     csv_append(rows, target)
     return CsvCopy(rows, rows.limit(10), profile_schema(rows))
 

@@ -48,18 +48,18 @@ def upsert_job(records: DataFrame, updates: DataFrame, out_dir: str) -> dict[str
 
 def _stored_cutoff(spark: SparkSession, target_dir: str):
     try:
-        row = spark.read.schema("cutoff timestamp").json(f"{target_dir}/_state").first()
+        return spark.read.schema("cutoff timestamp").json(f"{target_dir}/_state").agg(F.max("cutoff")).first()[0]
     except AnalysisException:
         return None
-    return row.cutoff if row else None
 
 
 def incremental_load_job(spark: SparkSession, records: DataFrame, target_dir: str, cutoff=None) -> DataFrame:
     """Load rows first loaded after the cutoff into a batch folder named by the cutoff.
 
     The cutoff defaults to the one stored by the previous run.  The batch folder is replaced
-    on a rerun with the same cutoff, so nothing is written twice; the new cutoff (largest
-    LoadedAt loaded) is stored only after the batch write succeeded.
+    on a rerun with the same cutoff, so nothing is written twice.  After the batch write
+    succeeded, the new cutoff (largest LoadedAt loaded) is appended to a log whose largest entry
+    counts, so a stop at any point leaves the earlier cutoffs in place.
     """
     if cutoff is None:
         cutoff = _stored_cutoff(spark, target_dir) or DEFAULT_CUTOFF
@@ -69,7 +69,7 @@ def incremental_load_job(spark: SparkSession, records: DataFrame, target_dir: st
     write_parquet(new, batch)
     loaded = spark.read.parquet(batch)
     latest = loaded.agg(F.coalesce(F.max("LoadedAt"), F.lit(cutoff)).alias("cutoff"))
-    write_json(latest, f"{target_dir}/_state")
+    write_json(latest, f"{target_dir}/_state", mode="append", count=False)
     return loaded
 
 

@@ -266,6 +266,39 @@ def gpa_change_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
                      (F.col("GPA") - prev).alias("gpa_change"))
 
 
+SURVEY_QUESTIONS = ("Romantic", "GoOut", "Extracurricular", "ParentalEducation")
+
+
+def survey_top_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school, term and survey question: the most common answer, no answer being one of them.
+
+    The smallest answer wins a tie (numbers by value) and null loses it; ``n_tied`` answers share the count.
+    """
+    records = read_table(spark, data_dir, RECORDS)
+    number = {q: F.col(q).cast("int") if records.schema[q].dataType.typeName() != "string" else F.lit(None).cast("int") for q in SURVEY_QUESTIONS}
+    answers = F.array(*(F.struct(F.lit(q).alias("question"), number[q].alias("number"), F.col(q).cast("string").alias("answer")) for q in SURVEY_QUESTIONS))
+    counted = (records.select("SchoolID", "Term", F.inline(answers)).groupBy("SchoolID", "Term", "question", "number", "answer")
+               .agg(F.count("*").alias("n")))
+    first = F.min(F.struct((-F.col("n")).alias("order"), F.col("answer").isNull().alias("missing"), "number", "answer"))
+    top = counted.groupBy("SchoolID", "Term", "question").agg(first.alias("top"), F.collect_list("n").alias("counts"), F.sum("n").alias("n_rows"))
+    best = -F.col("top.order")
+    return top.select("SchoolID", "Term", "question", "top.answer", best.alias("answer_count"),
+                      F.size(F.filter("counts", lambda n: n == best)).cast("long").alias("n_tied"), "n_rows")
+
+
+def school_capacity_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records and students per directory school and term, against the school's seats.
+
+    Load and over-capacity are null for schools without a positive capacity.
+    """
+    held = read_table(spark, data_dir, RECORDS).groupBy("SchoolID", "Term").agg(
+        F.count_distinct("RecordID").alias("n_records"), F.count_distinct("StudentID").alias("n_students"))
+    seats = F.when(F.col("Capacity") > 0, F.col("Capacity"))
+    return (held.join(read_table(spark, data_dir, "schools").select("SchoolID", "SchoolName", "Capacity"), "SchoolID")
+            .select("SchoolID", "Term", "SchoolName", "Capacity", "n_records", "n_students",
+                    (F.col("n_students") / seats * 100).alias("load_percentage"), (F.col("n_students") > seats).alias("over_capacity")))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -447,3 +480,27 @@ SELECT StudentID, RecordID, Term, GPA,
        GPA - lag(GPA) OVER (PARTITION BY StudentID ORDER BY t, RecordedAt, RecordID) AS gpa_change
 FROM k
 """
+
+SURVEY_TOP_ANSWERS_SQL = """
+WITH answers AS (
+    SELECT SchoolID, Term, 'Romantic' AS question, Romantic AS number, CAST(Romantic AS VARCHAR) AS answer FROM student_records
+    UNION ALL SELECT SchoolID, Term, 'GoOut', GoOut, CAST(GoOut AS VARCHAR) FROM student_records
+    UNION ALL SELECT SchoolID, Term, 'Extracurricular', Extracurricular, CAST(Extracurricular AS VARCHAR) FROM student_records
+    UNION ALL SELECT SchoolID, Term, 'ParentalEducation', NULL, ParentalEducation FROM student_records),
+counted AS (SELECT SchoolID, Term, question, number, answer, count(*) AS n FROM answers GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (w ORDER BY n DESC, answer IS NULL, number, answer) AS place, rank() OVER (w ORDER BY n DESC) AS level,
+           sum(n) OVER (w) AS n_rows
+    FROM counted WINDOW w AS (PARTITION BY SchoolID, Term, question))
+SELECT SchoolID, Term, question, max(answer) FILTER (place = 1) AS answer, max(n) AS answer_count, count(*) FILTER (level = 1) AS n_tied,
+       CAST(max(n_rows) AS BIGINT) AS n_rows
+FROM ranked GROUP BY SchoolID, Term, question
+"""
+
+SCHOOL_CAPACITY_LOAD_SQL = """
+SELECT s.SchoolID, r.Term, any_value(s.SchoolName) AS SchoolName, any_value(s.Capacity) AS Capacity, count(DISTINCT r.RecordID) AS n_records,
+       count(DISTINCT r.StudentID) AS n_students,
+       CASE WHEN any_value(s.Capacity) > 0 THEN count(DISTINCT r.StudentID) / any_value(s.Capacity) * 100 END AS load_percentage,
+       CASE WHEN any_value(s.Capacity) > 0 THEN count(DISTINCT r.StudentID) > any_value(s.Capacity) END AS over_capacity
+FROM student_records r JOIN schools s USING (SchoolID) GROUP BY s.SchoolID, r.Term
+"""

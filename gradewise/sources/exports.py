@@ -26,8 +26,8 @@ HEADER = ",".join(name for name, _ in EXPORT_COLUMNS)
 REQUIRED = ("StudentID", "SchoolID")
 # Tokens (compared lower-cased) that stand for a missing value.
 NULL_TOKENS = ("", "na", "n/a", "null")
-# A comma followed by an even number of double quotes up to the end of the line.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas that separate fields; U+FFFF is no character and occurs in no text.
+SEPARATOR = "\uffff"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -49,8 +49,13 @@ def _field_value(f: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Array of field values (null for null tokens) from a data line."""
-    parts = F.when(text.contains('"'), F.split(text, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
+    """Array of field values (null for null tokens) from a data line.
+
+    Quotes are read from left to right: every second part between them lies outside.  After an
+    unpaired quote the rest of the line is one field.
+    """
+    marked = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", SEPARATOR)).otherwise(part))
+    parts = F.when(text.contains('"'), F.split(F.array_join(marked, '"'), SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
     return F.transform(parts, _field_value)
 
 

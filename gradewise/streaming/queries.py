@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradewise.operators.records import dedup_records
 from gradewise.plans.report import RECORDS
 from gradewise.session import work_dir
 from gradewise.sources.sinks import read_json
@@ -71,9 +72,14 @@ def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current records table with the arriving corrections upserted batch by batch."""
+    """The current records table with the arriving corrections upserted batch by batch.
+
+    Until a first correction arrives, these are the records without repeated deliveries.
+    """
     out, ck = _folders(spark, "stream_apply_updates")
     base = read_table(spark, data_dir, RECORDS)
+    if read_table(spark, data_dir, UPDATES).isEmpty():
+        return dedup_records(base)
     jobs.run(jobs.updates_stream(base, table_stream(spark, data_dir, UPDATES), out, ck))
     return jobs.read_versions(spark, f"{out}/current", base.schema)
 

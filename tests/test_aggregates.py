@@ -98,3 +98,13 @@ def test_percent_rank_does_not_depend_on_bucket_count(spark):
     b = agg.percent_rank(df, ["SchoolID"], "GPA", "r", buckets=3).collect()
     assert_same_rows(a, b, rel=1e-12)
     assert len(a) == df.count()
+
+
+def test_zeros_of_either_sign_and_missing_answers(spark):
+    df = spark.createDataFrame([(v, None) for v in (0.0, -0.0, -0.0, 0.0, 1.0, 1.0, 1.0)] + [(None, 1)], "v double, a int")
+    for limit in (1, 100):
+        row = agg.group_stats(df, [], "v", limit=limit).first()
+        assert (row.mode_v, row.median_v) == (0.0, 0.0)
+    assert agg.group_mode(df, [], "a").first()[0] == 1
+    assert agg.group_mode(df, [], "a", count_nulls=True).first()[0] is None
+    assert [tuple(r) for r in agg.group_all_modes(df, [], "a", count_nulls=True).collect()] == [(None, 7)]

@@ -120,3 +120,14 @@ def test_schema_inference(spark):
     assert types["StudentID"] in ("bigint", "string") and types["Race"] == "string"
     profile = {r.column_name for r in ingest.export_profile(spark, data).collect()}
     assert "GPA" in profile
+
+
+def test_fields_are_split_outside_quotes_from_left_to_right(spark):
+    from gradewise.sources.exports import split_fields
+
+    # Lines made up for the test; the last two have an unpaired quote.
+    lines = {'a,"b,c",d': ["a", "b,c", "d"], '"",x': [None, "x"], 'a,"b,c': ["a", '"b,c'], '"a",b"c,d': ["a", 'b"c,d'],
+             ",".join(['"x,y"'] * 100_000): ["x,y"] * 100_000}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    for line, fields in rows.select("line", split_fields(rows.line)).collect():
+        assert fields == lines[line]

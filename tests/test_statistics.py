@@ -31,6 +31,8 @@ ORACLES = [
     (st.gpa_percentile_rank, st.GPA_PERCENTILE_RANK_SQL, False),
     (st.attendance_band_rates, st.ATTENDANCE_BAND_RATES_SQL, False),
     (st.gpa_change_per_student, st.GPA_CHANGE_PER_STUDENT_SQL, False),
+    (st.survey_top_answers, st.SURVEY_TOP_ANSWERS_SQL, False),
+    (st.school_capacity_load, st.SCHOOL_CAPACITY_LOAD_SQL, False),
 ]
 
 

@@ -136,3 +136,20 @@ def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
     assert (1, day - dt.timedelta(days=1)) not in got           # too late: dropped
     assert got[(1, day + dt.timedelta(hours=29))] == 2           # on time: counted with its hour
     assert sum(v for (school, _), v in got.items() if school == 1) == 31
+
+
+def test_streamed_tables_may_be_folders(spark, data_dirs, tmp_path):
+    from gradewise.plans import records as pr
+    from gradewise.plans import report
+    from gradewise.streaming import queries
+
+    for name in ("student_records", "student_updates"):
+        table = spark.read.parquet(f"{data_dirs['sf0.001']}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert sorted(queries.stream_perfect_gpa_rate(spark, folder).collect(), key=str) == sorted(report.perfect_gpa_rate(spark, folder).collect(), key=str)
+    assert queries.stream_apply_updates(spark, folder).count() == pr.current_records(spark, folder).count()
+    spark.read.parquet(f"{folder}/student_updates.parquet").where("false").write.mode("overwrite").parquet(str(tmp_path / "none" / "student_updates.parquet"))
+    spark.read.parquet(f"{folder}/student_records.parquet").write.parquet(str(tmp_path / "none" / "student_records.parquet"))
+    before = queries.stream_apply_updates(spark, str(tmp_path / "none"))
+    assert before.count() == pr.deduplicated_records(spark, folder).count()
