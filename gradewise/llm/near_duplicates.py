@@ -7,7 +7,9 @@
    its difference from the hub's set.  Members close to the hub are linked through it.  For any other
    member x and any member y, a link needs more than about half of y's differences in common, so it is
    enough to look up the rarer half of them: no link is lost and no group is compared pair by pair.
-4. Candidates are confirmed on their full shingle sets, and links are merged into components.
+4. Two sets differ in at least as many items as their parity sketches differ in bits, which rules out
+   most candidates for certain.  The others are confirmed on their full shingle sets, and links are
+   merged into components.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
@@ -28,8 +30,10 @@ BANDS = 28
 ROWS = 5
 #: Buckets up to this size compare all their pairs; larger ones work through a hub.
 SMALL_BUCKET = 6
-#: Signatures that agree this much less than the threshold are not compared in full (over 5 deviations).
-MARGIN = 0.17
+#: Bits of a set's parity sketch: bit i tells whether an odd number of its items fall on i.
+PARITY_BITS = 512
+#: Up to this many ids are sent to all tasks to choose texts; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def _longs(values: np.ndarray) -> np.ndarray:
@@ -37,7 +41,7 @@ def _longs(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per row: set size, a 128-bit fingerprint of the set, band keys, and one byte per register."""
+    """Per row: set size, a 128-bit fingerprint of the set, band keys, and a parity sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,14 +51,16 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (values, mix(values ^ np.uint64(0x5555555555555555)))]
                 low, high = (_longs(s[at[1:]] - s[at[:-1]]) for s in sums)
                 keys = pa.array(_longs(band_keys(registers, ROWS)).ravel())
-                marks = (registers & np.uint64(255)).astype(np.uint8)
+                bits = np.repeat(np.arange(len(texts)), np.diff(at)) * PARITY_BITS + (values % np.uint64(PARITY_BITS)).astype(np.int64)
+                odd = (np.bincount(bits, minlength=len(texts) * PARITY_BITS) & 1).astype(np.uint8)
+                parity = pa.array(np.packbits(odd).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(np.diff(at)), pa.array(low), pa.array(high),
-                     pa.FixedSizeListArray.from_arrays(keys, BANDS).cast(pa.list_(pa.int64())), pa.array([m.tobytes() for m in marks], pa.binary())],
-                    ["id", "n_shingles", "low", "high", "bands", "marks"])
+                     pa.FixedSizeListArray.from_arrays(keys, BANDS).cast(pa.list_(pa.int64())), pa.FixedSizeListArray.from_arrays(parity, PARITY_BITS // 64).cast(pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "low", "high", "bands", "parity"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
-    return stored(rows.mapInArrow(sketch, "id long, n_shingles long, low long, high long, bands array<long>, marks binary"), "sketches")
+    return stored(rows.mapInArrow(sketch, "id long, n_shingles long, low long, high long, bands array<long>, parity array<long>"), "sketches")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -66,21 +72,17 @@ def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words:
                 values, at = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(_longs(values)))], ["node", "items"])
 
+    wanted = stored(wanted, "nodes-to-compare")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     rows = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col)).join(wanted, "node", "left_semi")
     return stored(rows.mapInArrow(shingle, "node long, items array<long>"), "shingle-sets")
 
 
-def _alike(pairs: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose signatures do not rule the similarity out."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in (2, 3))
-                yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= similarity - MARGIN))
-
-    joined = pairs.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-    return joined.select("a", "b", "marks_a", "marks_b").mapInArrow(compare, "a long, b long").distinct()
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether the parity sketches and sizes of two sets (structs a and b) allow the similarity."""
+    differing = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return differing * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -122,19 +124,21 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(joined.mapInArrow(compare, "hub long, node long, linked boolean, looked_up long, rest array<long>"), "hub-differences")
 
 
-def _around_hubs(differences: DataFrame) -> DataFrame:
+def _around_hubs(differences: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs inside crowded buckets that their hubs do not link."""
-    items = differences.select("hub", "node", "linked", "looked_up", F.explode("rest").alias("item"))
+    items = differences.select("hub", "node", "linked", F.explode("rest").alias("item"))
     counts = items.groupBy("hub", "item").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("loose"))
-    shared = items.join(counts.where("n > 1 and loose > 0"), ["hub", "item"])
+    shared = stored(items.join(counts.where("n > 1 and loose > 0"), ["hub", "item"]), "shared-differences")
     # Items that no other unlinked node has are looked up first: they meet nobody, but count.
     alone = F.size("rest") - F.size("known")
-    ranked = (shared.groupBy("hub", "node").agg(F.collect_list(F.struct("loose", "item")).alias("known"))
-              .join(differences.select("hub", "node", "looked_up", "rest"), ["hub", "node"])
-              .select("hub", F.col("node").alias("a"), F.explode(F.slice(F.array_sort("known"), F.lit(1), F.greatest(F.col("looked_up") - alone, F.lit(0)).cast("int"))).alias("x"))
-              .select("hub", "a", F.col("x.item").alias("item")))
-    loose = shared.where(~F.col("linked")).select("hub", "item", F.col("node").alias("b"))
-    return ranked.join(loose, ["hub", "item"]).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    length = F.greatest(F.col("looked_up") - alone, F.lit(0)).cast("int")
+    looked_up = (shared.groupBy("hub", "node").agg(F.collect_list(F.struct("loose", "item")).alias("known"))
+                 .join(differences.select("hub", "node", "looked_up", "rest"), ["hub", "node"]).join(sketches, "node")
+                 .select("hub", F.col("sketch").alias("x"), F.explode(F.slice(F.array_sort("known"), F.lit(1), length)).alias("found"))
+                 .select("hub", "x", F.col("found.item").alias("item")))
+    loose = shared.where(~F.col("linked")).join(sketches, "node").select(F.col("hub").alias("hub_y"), F.col("item").alias("item_y"), F.col("sketch").alias("y"))
+    met = looked_up.join(loose, (F.col("hub") == F.col("hub_y")) & (F.col("item") == F.col("item_y")) & (F.col("x.node") != F.col("y.node")) & _possible("x", "y", percent))
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -151,26 +155,30 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     rows = _sketches(docs, id_col, text_col, words)
     nodes = (rows.where((F.col("n_shingles") > 0) & F.col("id").isNotNull()).groupBy("low", "high")
-             .agg(F.min(F.struct("id", "bands", "marks")).alias("x")).select("low", "high", F.col("x.id").alias("node"), "x.bands", "x.marks"))
+             .agg(F.min(F.struct("id", "bands", "parity", "n_shingles")).alias("x"))
+             .select("low", "high", F.col("x.id").alias("node"), "x.bands", F.struct(F.col("x.id").alias("node"), F.col("x.n_shingles").alias("n"), "x.parity").alias("sketch")))
     nodes = stored(nodes, "distinct-sets")
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     crowds = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(keyed.join(crowds, "key"), "buckets")
 
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("key", "node")
-    pairs = small.toDF("key", "a").join(small.toDF("key", "b"), "key").where("a < b").select("a", "b").distinct()
+    sketches = nodes.select("node", "sketch")
+    small = members.where(F.col("size") <= SMALL_BUCKET).join(sketches, "node")
+    pairs = (small.select(F.col("key").alias("key_x"), F.col("sketch").alias("x")).join(
+        small.select(F.col("key").alias("key_y"), F.col("sketch").alias("y")),
+        (F.col("key_x") == F.col("key_y")) & (F.col("x.node") < F.col("y.node")) & _possible("x", "y", percent))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
     crowded = members.where(F.col("size") > SMALL_BUCKET)
     company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
     hubs = crowded.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("hub"))
     stars = stored(crowded.join(hubs, "key").where("node <> hub").select("hub", "node").distinct(), "hubs")
 
-    marks = nodes.select("node", "marks")
-    alike = stored(_alike(pairs, marks, percent / 100), "candidates")
+    alike = stored(pairs, "candidates")
     wanted = alike.select("a").union(alike.select("b")).union(stars.select("hub")).union(stars.select("node")).toDF("node").distinct()
     sets = _sets(docs, wanted, id_col, text_col, words)
     differences = _differences(stars, sets, percent)
-    around = _alike(_around_hubs(differences), marks, percent / 100)
+    around = _around_hubs(differences, sketches, percent)
     links = (_confirmed(alike.union(around).distinct(), sets, percent)
              .union(differences.where("linked").select("hub", "node")))
     # Rows that repeat an id tie the sets of its texts together.
