@@ -10,6 +10,7 @@ library's full path.
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ _PLAIN = re.compile(r"(?:(?!<\|)[!-&(-~À-ÖØ-öø-ÿ])+")
 _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts with one tokenizer file; one instance per task."""
 
@@ -35,17 +40,19 @@ class WordEncoder:
         ids = self._pieces.get(piece)
         if ids is None:
             mapped = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
-            ids = np.array([t.id for t in self._model.tokenize(mapped)], "<u4").tobytes()
+            ids = _packed([t.id for t in self._model.tokenize(mapped)])
             self._pieces[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
         ids = self._words.get(word)
         if ids is None:
-            if _PLAIN.fullmatch(word):
+            if word.isascii() and word.isalpha():
+                ids = self._piece(word.lower())
+            elif _PLAIN.fullmatch(word):
                 ids = b"".join(map(self._piece, _PIECE.findall(word.lower())))
             else:
-                ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
             self._words[word] = ids
         return ids
 
