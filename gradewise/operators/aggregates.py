@@ -4,18 +4,14 @@ Every operator takes a DataFrame, a run-time list of key columns and a measure,
 one row per group.  A null key value is its own group everywhere; joins between per-group
 tables use null-safe equality.
 
-Scale notes.  Built-in ``median``/``mode`` keep a whole group's value counts in one task's
-memory, which fails when one key holds a large share of the rows.  Exact medians and modes
-are therefore planned per group size.  Group sizes come from a first counting aggregate;
-groups with at most ``IN_MEMORY_GROUP_LIMIT`` values use one built-in ``median``/``mode``
-aggregate, and only larger (hot) groups take the *value histogram* path.
-The histogram ``(keys, value) -> count`` is shuffled on ``(keys, value)`` with map-side
-partial counting, so a hot group is spread over many tasks:
-
-* mode: a second partial aggregate picks the highest count, smallest value on ties;
-* median: a range-bucket count per group (``MEDIAN_BUCKETS`` buckets between the group's
-  min and max) finds the bucket holding each middle rank, and only the histogram rows of
-  those one or two buckets are ranked.
+Scale notes.  Built-in ``median`` and ``mode`` keep a whole group's values in one task's memory,
+which fails when one key holds a large share of the rows.  Here every group, small or large, is
+handled through one *value histogram* ``(keys, value) -> count``, built with map-side partial counts:
+
+* it is range-partitioned on (keys, value) and stored, so a hot group spans many ranges of similar size;
+* a small table of counts per (keys, range) says how many values lie before each range;
+* a running count inside each range then gives every value its exact place in its group, from which
+  medians and percent ranks follow.  Mean, variance, extremes and mode come from the same rows.
 """
 
 from __future__ import annotations
@@ -27,27 +23,20 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.columns import null_safe_condition, percentage
 from gradewise.session import checkpoint_root
-from gradewise.sources.tables import broadcast_if_small
-
-MEDIAN_BUCKETS = 1 << 16
-# Largest group (in non-null values) whose exact median and mode are computed by the
-# built-in in-memory aggregates; larger groups use the distributed histogram path.  A task
-# may hold up to 128 group buffers before the object hash aggregate falls back to sorting,
-# so this keeps a task's buffers to roughly a gigabyte in the worst case.
-IN_MEMORY_GROUP_LIMIT = 100_000
 
 
 def keys_as(df: DataFrame, keys: Sequence[str], measure: str | None = None,
-             measure_alias: str = "__v") -> tuple[DataFrame, list[str]]:
-    """Project keys to internal names (a constant key when there are none) plus the measure."""
+            extra: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Project keys to internal names (a constant key when there are none), the measure to ``__v``,
+    and any extra columns."""
     kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]
     cols = [F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]
     if measure is not None:
         value = F.col(f"`{measure}`")
         if df.schema[measure].dataType.typeName() in ("double", "float"):  # -0.0 and 0.0 are one value
             value = F.when(value == 0, F.lit(0.0).cast(df.schema[measure].dataType)).otherwise(value)
-        cols.append(value.alias(measure_alias))
-    return df.select(*cols), kc
+        cols.append(value.alias("__v"))
+    return df.select(*cols, *extra), kc
 
 
 def restore_keys(df: DataFrame, keys: Sequence[str], kc: Sequence[str]) -> DataFrame:
@@ -66,129 +55,66 @@ def join_on_keys(left: DataFrame, right: DataFrame, kc: Sequence[str], how: str
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], measure: str) -> tuple[DataFrame, list[str]]:
-    """``(keys, __v) -> __c`` over non-null values of the measure, with internal key names."""
+    """``(keys, __v) -> __c`` with internal key names; null is counted like a value."""
     base, kc = keys_as(df, keys, measure)
-    hist = (base.where(F.col("__v").isNotNull())
-            .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")))
-    return hist, kc
-
-
-def median_from_histogram(hist: DataFrame, kc: Sequence[str], out: str,
-                           buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """Exact median per group from a value histogram ``(kc, __v, __c)``; groups with values only."""
-    v = F.col("__v").cast("double")
-    finite = F.when(~F.isnan(v), v)
-    ranges = hist.groupBy(*kc).agg(F.sum("__c").alias("__n"), F.min(finite).alias("__lo"),
-                                   F.max(finite).alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    bucket = (F.when(F.isnan(v), F.lit(buckets))
-              .when(width > 0, F.least(F.floor(F.try_divide(v - F.col("__lo"), width) * buckets),
-                                       F.lit(buckets - 1)))
-              .otherwise(F.lit(0)).cast("int"))
-    tagged = join_on_keys(hist, ranges, kc).withColumn("__b", bucket)
-
-    k1 = F.floor((F.col("__n") - 1) / 2).cast("long")
-    k2 = F.floor(F.col("__n") / 2).cast("long")
-    per_bucket = tagged.groupBy(*kc, "__n", "__b").agg(F.sum("__c").alias("__bc"))
-    w = Window.partitionBy(*kc).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("__end", F.sum("__bc").over(w))
-    start = F.col("__end") - F.col("__bc")
-
-    def within(k: Column) -> Column:
-        return (start <= k) & (k < F.col("__end"))
-
-    targets = (per_bucket.where(within(k1) | within(k2))
-               .select(*kc, "__b", F.when(within(k1), k1 - start).alias("__o1"),
-                       F.when(within(k2), k2 - start).alias("__o2")))
-    cand = join_on_keys(tagged.select(*kc, "__b", "__v", "__c"), targets, kc, extra=["__b"])
-    wv = (Window.partitionBy(*kc, "__b").orderBy("__v")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cand = cand.withColumn("__e", F.sum("__c").over(wv))
-    cs = F.col("__e") - F.col("__c")
-
-    def picks(o: str) -> Column:
-        return F.when((cs <= F.col(o)) & (F.col(o) < F.col("__e")), F.col("__v").cast("double"))
-
-    lo, hi = F.col("__m1"), F.col("__m2")
-    # Midpoint written as the built-in median interpolates, so both paths round alike.
-    middle = F.when(lo == hi, lo).otherwise(lo + (hi - lo) * 0.5)
-    return (cand.groupBy(*kc).agg(F.max(picks("__o1")).alias("__m1"), F.max(picks("__o2")).alias("__m2"))
-            .select(*kc, middle.alias(out)))
-
-
-def _split_groups(base: DataFrame, sizes: DataFrame, kc: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of groups with at most ``limit`` values, and rows of larger groups (None if there are none).
-
-    ``sizes`` holds ``(kc, __n)``.  The large-group key list is at most (rows / limit) long;
-    it is broadcast after a size check.
+    return base.groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c")), kc
+
+
+def placed_values(hist: DataFrame, kc: Sequence[str]) -> DataFrame:
+    """A value histogram with each value's place in its group.
+
+    Adds ``__m`` (the count, 0 for null), ``__before`` (smaller values of the group), ``__n`` (all its
+    values) and ``__mean``.  The range-partitioned histogram is written once to the shared checkpoint
+    folder, which also fixes the ranges.
     """
-    # The hot-key list is tiny; it is written once so the emptiness check, the size check
-    # and both joins below do not each recount the input.
-    checkpoint_root(base.sparkSession)
-    large = sizes.where(F.col("__n") > limit).select(*kc).checkpoint()
-    if large.isEmpty():
-        return base, None
-    large = broadcast_if_small(large)
-    renamed = large.withColumnsRenamed({k: f"{k}__r" for k in kc})
-    cond = null_safe_condition(base, renamed, [(k, f"{k}__r") for k in kc])
-    return base.join(renamed, cond, "left_anti"), base.join(renamed, cond, "left_semi")
-
-
-def _histogram_median_mode(rows: DataFrame, kc: Sequence[str], median_out: str | None,
-                           mode_out: str | None, buckets: int) -> DataFrame:
-    """Exact median and/or mode per group of ``rows`` through the value histogram."""
-    # The histogram feeds the range, bucket, candidate and mode steps: it is written once
-    # to the shared checkpoint folder, so its scan and shuffle run once and a lost executor
-    # does not send the later steps back to the input.
-    checkpoint_root(rows.sparkSession)
-    hist = (rows.where(F.col("__v").isNotNull())
-            .groupBy(*kc, "__v").agg(F.count(F.lit(1)).alias("__c"))
-            .checkpoint())
-    out = rows.select(*kc).distinct()
-    if median_out:
-        out = join_on_keys(out, median_from_histogram(hist, kc, median_out, buckets), kc, "left")
-    if mode_out:
-        out = join_on_keys(out, mode_from_histogram(hist, kc, mode_out), kc, "left")
-    return out
-
-
-def _median_mode(base: DataFrame, kc: Sequence[str], sizes: DataFrame, median_out: str | None,
-                 mode_out: str | None, limit: int, buckets: int) -> DataFrame:
-    """Exact median and/or mode per group of ``base`` (``kc`` keys, ``__v`` values)."""
-    small, large = _split_groups(base, sizes, kc, limit)
-    aggs = []
-    if median_out:
-        aggs.append(F.median(F.col("__v").cast("double")).alias(median_out))
-    if mode_out:
-        aggs.append(F.mode(F.col("__v"), deterministic=True).alias(mode_out))
-    out = small.groupBy(*kc).agg(*aggs)
-    if large is not None:
-        out = out.unionByName(_histogram_median_mode(large, kc, median_out, mode_out, buckets))
-    return out
-
-
-def group_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
-                 buckets: int = MEDIAN_BUCKETS, limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+    checkpoint_root(hist.sparkSession)
+    weight = F.when(F.col("__v").isNotNull(), F.col("__c")).otherwise(F.lit(0))
+    hist = (hist.withColumn("__m", weight).repartitionByRange(*kc, "__v")
+            .withColumn("__range", F.spark_partition_id()).checkpoint())
+    ranges = hist.groupBy(*kc, "__range").agg(F.sum("__m").alias("__held"), F.sum(F.col("__v").cast("double") * F.col("__m")).alias("__sum"))
+    group = Window.partitionBy(*kc)
+    earlier = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*kc, "__range", F.coalesce(F.sum("__held").over(earlier), F.lit(0)).alias("__start"),
+                           F.sum("__held").over(group).alias("__n"),
+                           F.try_divide(F.sum("__sum").over(group), F.sum("__held").over(group)).alias("__mean"))
+    smaller = Window.partitionBy(*kc, "__range").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    return (join_on_keys(hist, ranges, kc, extra=["__range"])
+            .withColumn("__before", F.col("__start") + F.coalesce(F.sum("__m").over(smaller), F.lit(0)))
+            .drop("__range", "__start"))
+
+
+def histogram_stats(hist: DataFrame, kc: Sequence[str], measure: str, count_name: str = "n_rows") -> DataFrame:
+    """Every statistic of ``group_stats`` per group of a value histogram ``(kc, __v, __c)``."""
+    v, n, before = F.col("__v"), F.col("__n"), F.col("__before")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((before <= place) & (place < before + F.col("__m")), v.cast("double")))
+
+    moved = v.cast("double") - F.col("__mean")
+    best = F.min(F.when(v.isNotNull(), F.struct((-F.col("__m")).alias("c"), v.alias("v"))))
+    groups = placed_values(hist, kc).groupBy(*kc).agg(
+        F.sum("__c").alias(count_name), F.first("__mean").alias("__mean"),
+        F.try_divide(F.sum(moved * moved * F.col("__m")), F.first("__n")).alias("__var"),
+        F.max(v).alias(f"max_{measure}"), F.min(v).alias(f"min_{measure}"), best.alias("__best"),
+        value_at(F.floor((n - 1) / 2)).alias("__low"), value_at(F.floor(n / 2)).alias("__high"))
+    low, high, least = F.col("__low"), F.col("__high"), F.col(f"min_{measure}").cast("double")
+    # A group of one repeated value has exactly that mean and no spread.
+    same = (F.col(f"max_{measure}") == F.col(f"min_{measure}")) & ~F.isnan(least)
+    var = F.when(same, F.lit(0.0)).otherwise(F.col("__var"))
+    return groups.select(
+        *kc, count_name, F.when(same, least).otherwise(F.col("__mean")).alias(f"avg_{measure}"), F.sqrt(var).alias(f"std_{measure}"),
+        var.alias(f"var_{measure}"), f"max_{measure}", f"min_{measure}",
+        F.when(low == high, low).otherwise(low + (high - low) * 0.5).alias(f"median_{measure}"), F.col("__best.v").alias(f"mode_{measure}"))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None) -> DataFrame:
     """Exact median of the non-null measure per group (mean of the middle two when even).
 
     Every group of ``df`` appears; the median is null for a group without values.
     """
-    base, kc = keys_as(df, keys, measure)
-    sizes = base.groupBy(*kc).agg(F.count("__v").alias("__n"))
-    med = _median_mode(base, kc, sizes, out or f"median_{measure}", None, limit, buckets)
-    return restore_keys(med, keys, kc)
-
-
-def histogram_median(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
-                     buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """Exact median through the distributed histogram path only (groups with values only)."""
     hist, kc = value_histogram(df, keys, measure)
-    return restore_keys(median_from_histogram(hist, kc, out or f"median_{measure}", buckets), keys, kc)
-
-
-def mode_from_histogram(hist: DataFrame, kc: Sequence[str], out: str) -> DataFrame:
-    best = F.min(F.struct((-F.col("__c")).alias("c"), F.col("__v").alias("v")))
-    return hist.groupBy(*kc).agg(best.alias("__best")).select(*kc, F.col("__best.v").alias(out))
+    stats = histogram_stats(hist, kc, measure)
+    return restore_keys(stats.select(*kc, F.col(f"median_{measure}").alias(out or f"median_{measure}")), keys, kc)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], measure: str, out: str | None = None,
@@ -250,47 +176,32 @@ def group_moments(df: DataFrame, keys: Sequence[str], measure: str, count_name:
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], measure: str, with_median: bool = True,
-                with_mode: bool = True, count_name: str | None = None,
-                buckets: int = MEDIAN_BUCKETS, limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+                with_mode: bool = True, count_name: str | None = None) -> DataFrame:
     """Keys, then ``avg_, std_, var_, max_, min_, median_, mode_<measure>`` per group.
 
-    One row per group of ``df`` (groups whose measure is always null get null statistics).
-    A first aggregate counts each group's values.  Groups within ``limit`` get every
-    statistic from one aggregate (one shuffle, no join); larger groups, if any, get their
-    moments from a partial aggregate and median and mode from the value histogram.
+    One row per group of ``df`` (groups whose measure is always null get null statistics), with the
+    group's rows first if ``count_name`` is given.  Without median and mode one partial aggregate is
+    enough; with them everything comes from one value histogram.
     """
-    base, kc = keys_as(df, keys, measure)
-    v = F.col("__v")
-    moments = [F.avg(v).alias(f"avg_{measure}"), F.stddev_pop(v).alias(f"std_{measure}"),
-               F.var_pop(v).alias(f"var_{measure}"), F.max(v).alias(f"max_{measure}"),
-               F.min(v).alias(f"min_{measure}")]
-    if count_name:
-        moments.insert(0, F.count(F.lit(1)).alias(count_name))
     if not (with_median or with_mode):
-        return restore_keys(base.groupBy(*kc).agg(*moments), keys, kc)
-    median_out = f"median_{measure}" if with_median else None
-    mode_out = f"mode_{measure}" if with_mode else None
-    sizes = base.groupBy(*kc).agg(F.count("__v").alias("__n"))
-    small, large = _split_groups(base, sizes, kc, limit)
-    in_memory = []
-    if median_out:
-        in_memory.append(F.median(v.cast("double")).alias(median_out))
-    if mode_out:
-        in_memory.append(F.mode(v, deterministic=True).alias(mode_out))
-    out = small.groupBy(*kc).agg(*moments, *in_memory)
-    if large is not None:
-        big = join_on_keys(large.groupBy(*kc).agg(*moments),
-                           _histogram_median_mode(large, kc, median_out, mode_out, buckets), kc, "left")
-        out = out.unionByName(big)
-    return restore_keys(out, keys, kc)
+        return group_moments(df, keys, measure, count_name)
+    hist, kc = value_histogram(df, keys, measure)
+    stats = histogram_stats(hist, kc, measure, count_name or "__rows")
+    unwanted = [] if count_name else ["__rows"]
+    unwanted += [] if with_median else [f"median_{measure}"]
+    unwanted += [] if with_mode else [f"mode_{measure}"]
+    return restore_keys(stats.drop(*unwanted), keys, kc)
 
 
 def target_rate(df: DataFrame, keys: Sequence[str], measure: str, target: float, name: str = "perfect",
-                total_name: str = "total_count") -> DataFrame:
-    """Rows per group, rows whose measure equals ``target`` exactly, and that share in percent."""
+                total_name: str = "total_count", **more: Column) -> DataFrame:
+    """Rows per group, rows whose measure equals ``target`` exactly, and that share in percent.
+
+    ``more`` names further aggregates to take in the same pass.
+    """
     hits = F.count_if(F.col(f"`{measure}`") == F.lit(target))
     return (df.groupBy(*[F.col(f"`{k}`") for k in keys])
-            .agg(F.count(F.lit(1)).alias(total_name), hits.alias(f"{name}_count"))
+            .agg(F.count(F.lit(1)).alias(total_name), hits.alias(f"{name}_count"), *(value.alias(n) for n, value in more.items()))
             .withColumn(f"{name}_percentage", percentage(f"{name}_count", total_name)))
 
 
@@ -365,36 +276,18 @@ def preview(df: DataFrame, n: int = 10, order: Sequence[str | Column] | None = N
     return (df.orderBy(*order) if order else df).limit(n)
 
 
-def percent_rank(df: DataFrame, keys: Sequence[str], measure: str, out: str,
-                 buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+def percent_rank(df: DataFrame, keys: Sequence[str], measure: str, out: str) -> DataFrame:
     """Each row with its exact percent rank of ``measure`` in its group: (smaller values) / (n - 1).
 
     Rows whose measure is null get null; ``n`` counts the group's non-null values and a group
-    of one value ranks 0.  The rank comes from the value histogram: a cumulative count over
-    range buckets (at most ``buckets`` rows per group) plus a cumulative count over the
-    distinct values inside each bucket, so neither a hot group nor a hot value is ever ranked
-    in one task; the per-value result is joined back to the rows.
+    of one value ranks 0.  Ranks are worked out per distinct value and joined back to the rows, so
+    neither a hot group nor a hot value is ever ranked in one task.
     """
     hist, kc = value_histogram(df, keys, measure)
-    v = F.col("__v").cast("double")
-    finite = F.when(~F.isnan(v), v)
-    ranges = hist.groupBy(*kc).agg(F.sum("__c").alias("__n"), F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    bucket = (F.when(F.isnan(v), F.lit(buckets))
-              .when(width > 0, F.least(F.floor(F.try_divide(v - F.col("__lo"), width) * buckets), F.lit(buckets - 1)))
-              .otherwise(F.lit(0)).cast("int"))
-    tagged = join_on_keys(hist, ranges, kc).withColumn("__b", bucket)
-    per_bucket = tagged.groupBy(*kc, "__b").agg(F.sum("__c").alias("__bc"))
-    wb = Window.partitionBy(*kc).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("__before_b", F.sum("__bc").over(wb) - F.col("__bc")).drop("__bc")
-    wv = Window.partitionBy(*kc, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    smaller = (join_on_keys(tagged.withColumn("__before_v", F.sum("__c").over(wv) - F.col("__c")), per_bucket, kc,
-                            extra=["__b"])
-               .select(*kc, F.col("__v").alias("__v2"),
-                       F.when(F.col("__n") > 1, (F.col("__before_b") + F.col("__before_v")) / (F.col("__n") - 1))
-                       .otherwise(F.lit(0.0)).alias(out)))
+    rank = F.when(F.col("__n") > 1, F.col("__before") / (F.col("__n") - 1)).otherwise(F.lit(0.0))
+    ranks = placed_values(hist.where(F.col("__v").isNotNull()), kc).select(*kc, F.col("__v").alias("__v2"), rank.alias(out))
     rows = df.select("*", *([F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]),
                      F.col(f"`{measure}`").alias("__v"))
-    r = smaller.withColumnsRenamed({k: f"{k}__r" for k in kc})
+    r = ranks.withColumnsRenamed({k: f"{k}__r" for k in kc})
     cond = null_safe_condition(rows, r, [(k, f"{k}__r") for k in kc]) & (rows["__v"] == r["__v2"])
     return rows.join(r, cond, "left").select(*[rows[f"`{c}`"] for c in df.columns], r[out])

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.sources.tables import broadcast_if_small
 
 # Domain rules in the order they are checked; the first failing rule names a bad row.
 RULES = ("gpa_range", "attendance_range", "goout_range", "age_range", "flag_value", "unknown_school")
@@ -42,7 +41,7 @@ def failed_rule(known_school: Column) -> Column:
 
 def tag_failed_rule(records: DataFrame, schools: DataFrame) -> DataFrame:
     """Records with a ``failed_rule`` column (null when every rule holds)."""
-    ids = broadcast_if_small(schools.select(F.col("SchoolID").alias("__sid")).distinct())
+    ids = schools.select(F.col("SchoolID").alias("__sid")).distinct()
     joined = records.join(ids, records["SchoolID"] == ids["__sid"], "left")
     return joined.withColumn("failed_rule", failed_rule(F.col("__sid").isNotNull())).drop("__sid")
 

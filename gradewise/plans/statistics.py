@@ -14,7 +14,7 @@ from gradewise.functions.thresholds import parse_thresholds, thresholds_predicat
 from gradewise.operators import aggregates as agg
 from gradewise.operators.filters import filter_above_mean, filter_below_mean, threshold_filter
 from gradewise.plans.report import DEFAULT_BOUNDS, RECORDS, stats_table
-from gradewise.sources.tables import broadcast_if_small, read_table
+from gradewise.sources.tables import read_table
 
 SCHOOLS = "schools"
 MICROS_PER_HOUR = 3_600_000_000
@@ -90,7 +90,7 @@ def school_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_school_attributes(records: DataFrame, schools: DataFrame, *attrs: str) -> DataFrame:
     """Attach school directory columns by SchoolID; unknown or null ids get nulls."""
-    dim = broadcast_if_small(schools.select(F.col("SchoolID").alias("__sid"), *attrs))
+    dim = schools.select(F.col("SchoolID").alias("__sid"), *attrs)
     return records.join(dim, records["SchoolID"] == dim["__sid"], "left").drop("__sid")
 
 
@@ -98,26 +98,21 @@ def region_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPA rows, mean and exact median per school Region and SchoolType."""
     df = with_school_attributes(_records(spark, data_dir).select("SchoolID", "GPA"),
                                 read_table(spark, data_dir, SCHOOLS), "Region", "SchoolType")
-    keys = ["Region", "SchoolType"]
-    base = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.avg("GPA").alias("avg_GPA"))
-    med = agg.group_median(df, keys, "GPA")
-    cond = [base[k].eqNullSafe(med[k]) for k in keys]
-    return base.join(med, cond, "left").select(*[base[k] for k in keys], "n_rows", "avg_GPA", "median_GPA")
+    stats = agg.group_stats(df, ["Region", "SchoolType"], "GPA", count_name="n_rows")
+    return stats.select("Region", "SchoolType", "n_rows", "avg_GPA", "median_GPA")
 
 
 def term_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per term: rows, and mean, population std and exact median of three measures."""
-    df = _records(spark, data_dir).select("Term", "GPA", "StudyTimeWeekly", "Absences")
+    """Per term: rows, and mean, population std and exact median of three measures.
+
+    The measures are stacked, so one value histogram serves all of them.
+    """
     measures = ["GPA", "StudyTimeWeekly", "Absences"]
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for m in measures:
-        aggs += [F.avg(m).alias(f"avg_{m}"), F.stddev_pop(m).alias(f"std_{m}")]
-    out = df.groupBy("Term").agg(*aggs)
-    for m in measures:
-        med = agg.group_median(df, ["Term"], m).withColumnRenamed("Term", "__t")
-        out = out.join(med, out["Term"].eqNullSafe(med["__t"]), "left").drop("__t")
-    cols = ["Term", "n_rows"] + [f"{s}_{m}" for m in measures for s in ("avg", "std", "median")]
-    return out.select(*cols)
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+    stats = agg.group_stats(_records(spark, data_dir).select("Term", F.inline(values)), ["Term", "measure"], "value", count_name="n_rows")
+    return stats.groupBy("Term").agg(
+        F.max("n_rows").alias("n_rows"),
+        *(F.max(F.when(F.col("measure") == m, F.col(f"{s}_value"))).alias(f"{s}_{m}") for m in measures for s in ("avg", "std", "median")))
 
 
 def perfect_gpa_rate_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +181,7 @@ def race_key(c) -> F.Column:
 def normalized_race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean and exact median GPA per Race folded to lower case without surrounding spaces."""
     df = _records(spark, data_dir).select(race_key(F.col("Race")).alias("race_key"), "GPA")
-    base = df.groupBy("race_key").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("GPA").alias("avg_GPA"))
-    med = agg.group_median(df, ["race_key"], "GPA").withColumnRenamed("race_key", "__r")
-    return base.join(med, base["race_key"].eqNullSafe(med["__r"]), "left").select(
-        "race_key", "n_rows", "avg_GPA", "median_GPA")
+    return agg.group_stats(df, ["race_key"], "GPA", count_name="n_rows").select("race_key", "n_rows", "avg_GPA", "median_GPA")
 
 
 # Term seasons in calendar order within a year.
@@ -210,10 +202,7 @@ def school_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     terms works on a handful of rows per school.
     """
     df = _records(spark, data_dir)
-    per_term = agg.target_rate(df, ["SchoolID", "Term"], "GPA", 4.0, "perfect_gpa").join(
-        df.groupBy("SchoolID", "Term").agg(F.avg("GPA").alias("avg_GPA")).withColumnsRenamed(
-            {"SchoolID": "__s", "Term": "__t"}),
-        (F.col("SchoolID").eqNullSafe(F.col("__s"))) & (F.col("Term") == F.col("__t"))).drop("__s", "__t")
+    per_term = agg.target_rate(df, ["SchoolID", "Term"], "GPA", 4.0, "perfect_gpa", avg_GPA=F.avg("GPA"))
     w = Window.partitionBy("SchoolID").orderBy(term_order(F.col("Term")))
     return per_term.select(
         "SchoolID", "Term", F.col("total_count").alias("n_rows"), "avg_GPA", "perfect_gpa_percentage",
@@ -246,9 +235,7 @@ def attendance_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = _records(spark, data_dir)
     band = (F.floor(F.round(attendance_share(F.col("AttendanceRate")) * 10, 9)) / 10).alias("band_start")
-    rates = agg.target_rate(df.select(band, "GPA"), ["band_start"], "GPA", 4.0, "perfect_gpa")
-    means = df.groupBy(band).agg(F.avg("GPA").alias("avg_GPA")).withColumnRenamed("band_start", "__b")
-    return (rates.join(means, rates["band_start"].eqNullSafe(means["__b"]))
+    return (agg.target_rate(df.select(band, "GPA"), ["band_start"], "GPA", 4.0, "perfect_gpa", avg_GPA=F.avg("GPA"))
             .select("band_start", "total_count", "perfect_gpa_count", "perfect_gpa_percentage", "avg_GPA"))
 
 

@@ -1,13 +1,8 @@
-"""Reading the input tables by name from a data folder, and size-checked broadcasting."""
+"""Reading the input tables by name from a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension table is broadcast only when its row count is at most this; otherwise the
-# join is left to a shuffle join (adaptive execution may still convert it at run time).
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,9 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; columns and filters are pruned and pushed by Catalyst."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

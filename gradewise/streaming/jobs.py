@@ -136,29 +136,9 @@ def read_histogram(spark: SparkSession, out: str, schema: str, keys: Sequence[st
 
 def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Group statistics (mean, population std and variance, max, min, exact median, mode) from counts."""
-    kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]
-    base = hist.select(
-        *([F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]),
-        F.col(f"`{measure}`").cast("double").alias("__v"), F.col("n").alias("__c"))
-    vals = base.where(F.col("__v").isNotNull())
-    v, c = F.col("__v"), F.col("__c")
-    groups = base.groupBy(*kc).agg(F.sum(F.when(v.isNotNull(), c)).alias("__n"))
-    mean = vals.groupBy(*kc).agg((F.sum(v * c) / F.sum(c)).alias("__mean"), F.max(v).alias(f"max_{measure}"),
-                                 F.min(v).alias(f"min_{measure}"))
-    spread = agg.join_on_keys(vals, mean, kc).groupBy(*kc).agg(
-        (F.sum(c * (v - F.col("__mean")) * (v - F.col("__mean"))) / F.sum(c)).alias(f"var_{measure}"))
-    out = agg.join_on_keys(groups, mean, kc, "left")
-    out = agg.join_on_keys(out, spread, kc, "left")
-    out = agg.join_on_keys(out, agg.median_from_histogram(vals, kc, f"median_{measure}"), kc, "left")
-    out = agg.join_on_keys(out, agg.mode_from_histogram(vals, kc, f"mode_{measure}"), kc, "left")
-    # A group of identical values has exactly that mean and zero spread.
-    same = (F.col(f"max_{measure}") == F.col(f"min_{measure}")) & ~F.isnan(F.col(f"min_{measure}"))
-    mean_col = F.when(same, F.col(f"min_{measure}")).otherwise(F.col("__mean"))
-    var_col = F.when(same, F.lit(0.0)).otherwise(F.col(f"var_{measure}"))
-    out = out.select(*kc, mean_col.alias(f"avg_{measure}"), F.sqrt(var_col).alias(f"std_{measure}"),
-                     var_col.alias(f"var_{measure}"), f"max_{measure}", f"min_{measure}", f"median_{measure}",
-                     f"mode_{measure}")
-    return agg.restore_keys(out, keys, kc)
+    counted, kc = agg.keys_as(hist, keys, measure, extra=["n"])
+    counted = counted.groupBy(*kc, "__v").agg(F.sum("n").alias("__c"))
+    return agg.restore_keys(agg.histogram_stats(counted, kc, measure, "__rows").drop("__rows"), keys, kc)
 
 
 def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: str,

@@ -1,4 +1,4 @@
-"""The in-memory and histogram paths of exact median and mode give the same results."""
+"""Grouped statistics against the built-in aggregates, and their edge cases."""
 
 import os
 
@@ -19,13 +19,12 @@ def _dir(dataset):
 
 @pytest.mark.parametrize("keys", [["Romantic", "Race"], ["SchoolID"], []])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_histogram_path_equals_in_memory_path(spark, dataset, keys):
+def test_statistics_equal_the_built_in_aggregates(spark, dataset, keys):
     df = read_table(spark, _dir(dataset), RECORDS)
-    default = agg.group_stats(df, keys, "GPA").collect()
-    forced = agg.group_stats(df, keys, "GPA", limit=50).collect()  # every group above 50 values is "hot"
-    assert_same_rows(forced, default, rel=1e-12)
-    few_buckets = agg.group_stats(df, keys, "GPA", limit=0, buckets=4).collect()
-    assert_same_rows(few_buckets, default, rel=1e-12)
+    got = agg.group_stats(df, keys, "GPA", count_name="n_rows").collect()
+    expected = df.groupBy(*keys).agg(F.count("*"), F.avg("GPA"), F.stddev_pop("GPA"), F.var_pop("GPA"), F.max("GPA"), F.min("GPA"),
+                                     F.median("GPA"), F.mode("GPA", deterministic=True)).toDF(*keys, *got[0].__fields__[len(keys):])
+    assert_same_rows(got, expected.collect(), rel=1e-9)
 
 
 def test_median_properties(spark):
@@ -33,23 +32,26 @@ def test_median_properties(spark):
     rows = [("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 5.0), ("b", 7.0), ("c", None), ("d", 1.0), ("d", float("nan")),
             ("d", 3.0), ("e", 4.0), ("e", 4.0), ("e", 1.0), ("e", 1.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    for limit in (0, 10):
-        got = {r.g: (r.median_x, r.mode_x, r.min_x, r.max_x) for r in agg.group_stats(df, ["g"], "x", limit=limit).collect()}
-        assert got["a"][:2] == (2.0, 2.0)
-        assert got["b"][:2] == (7.0, 7.0)
-        assert got["c"] == (None, None, None, None)
-        assert got["d"][0] == 3.0  # NaN sorts above every number
-        assert got["e"][:2] == (2.5, 1.0)  # even count averages the middle two; ties pick the smallest
-        for g, (med, _, lo, hi) in got.items():
-            if med is not None and med == med and hi == hi:
-                assert lo <= med <= hi
+    got = {r.g: (r.median_x, r.mode_x, r.min_x, r.max_x) for r in agg.group_stats(df, ["g"], "x").collect()}
+    assert got["a"][:2] == (2.0, 2.0)
+    assert got["b"][:2] == (7.0, 7.0)
+    assert got["c"] == (None, None, None, None)
+    assert got["d"][0] == 3.0  # NaN sorts above every number
+    assert got["e"][:2] == (2.5, 1.0)  # even count averages the middle two; ties pick the smallest
+
+
+def test_one_extreme_value_leaves_median_and_ranks_exact(spark):
+    df = spark.range(20_001).select(F.when(F.col("id") == 0, 1e300).otherwise(F.col("id") / 7).alias("x"))
+    assert agg.group_median(df, [], "x").first()[0] == pytest.approx(10_001 / 7, rel=1e-15)
+    ranks = agg.percent_rank(df, [], "x", "r")
+    assert ranks.where("x > 1e299").first().r == 1.0
+    assert ranks.agg(F.countDistinct("r")).first()[0] == 20_001
 
 
 def test_group_median_keeps_all_groups(spark):
     df = spark.createDataFrame([(1, None), (2, 3.0), (None, 4.0)], "k int, x double")
-    for limit in (0, 10):
-        got = {r.k: r.median_x for r in agg.group_median(df, ["k"], "x", limit=limit).collect()}
-        assert got == {1: None, 2: 3.0, None: 4.0}
+    got = {r.k: r.median_x for r in agg.group_median(df, ["k"], "x").collect()}
+    assert got == {1: None, 2: 3.0, None: 4.0}
 
 
 def test_std_squared_is_var(spark):
@@ -81,30 +83,15 @@ def test_plans_have_no_python_evaluation(spark):
     from gradewise.plans import report
     df = read_table(spark, _dir("sf0.01"), RECORDS)
     for plan_df in (report.stats_table(df), report.rate_table(df), agg.group_median(df, ["SchoolID"], "GPA"),
-                    agg.group_stats(df, ["SchoolID"], "GPA", limit=10)):
+                    agg.group_stats(df, ["SchoolID"], "GPA")):
         plan = plan_df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_small_group_stats_is_one_aggregate_without_join(spark):
-    df = read_table(spark, _dir("sf0.01"), RECORDS)
-    plan = agg.group_stats(df, ["Romantic", "Race"], "GPA")._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan
-
-
-def test_percent_rank_does_not_depend_on_bucket_count(spark):
-    df = read_table(spark, _dir("odd"), RECORDS).select("RecordID", "SchoolID", "GPA")
-    a = agg.percent_rank(df, ["SchoolID"], "GPA", "r").collect()
-    b = agg.percent_rank(df, ["SchoolID"], "GPA", "r", buckets=3).collect()
-    assert_same_rows(a, b, rel=1e-12)
-    assert len(a) == df.count()
-
-
 def test_zeros_of_either_sign_and_missing_answers(spark):
     df = spark.createDataFrame([(v, None) for v in (0.0, -0.0, -0.0, 0.0, 1.0, 1.0, 1.0)] + [(None, 1)], "v double, a int")
-    for limit in (1, 100):
-        row = agg.group_stats(df, [], "v", limit=limit).first()
-        assert (row.mode_v, row.median_v) == (0.0, 0.0)
+    row = agg.group_stats(df, [], "v").first()
+    assert (row.mode_v, row.median_v) == (0.0, 0.0)
     assert agg.group_mode(df, [], "a").first()[0] == 1
     assert agg.group_mode(df, [], "a", count_nulls=True).first()[0] is None
     assert [tuple(r) for r in agg.group_all_modes(df, [], "a", count_nulls=True).collect()] == [(None, 7)]

@@ -54,7 +54,7 @@ def test_results_survive_repartitioning(spark):
     df = spark.createDataFrame([(i % 7, float(i % 13) if i % 11 else None) for i in range(500)], "k int, x double")
     a = agg.group_stats(df, ["k"], "x").collect()
     b = agg.group_stats(df.repartition(17), ["k"], "x").collect()
-    c = agg.group_stats(df.coalesce(1), ["k"], "x", limit=10).collect()
+    c = agg.group_stats(df.coalesce(1), ["k"], "x").collect()
     assert_same_rows(a, b, rel=1e-12)
     assert_same_rows(a, c, rel=1e-12)
     for r in a:
