@@ -1,14 +1,15 @@
 """Table profiling: shape, schema, type counts, distinct values, missing cells, ranges, duplicates.
 
-Every profile is computed by Spark over the whole table.  Distinct counts unpivot the table
-to ``(column, typed value)`` cells and deduplicate them with map-side partial aggregation,
-so no column's value set is ever held by one task; ranges and missing counts are one
-aggregate.  Missing means null, or NaN in a floating column, and counts as one distinct
-value.
+Every profile is computed by Spark over the whole table.  Distinct values are worked out column by
+column from scans of that column alone, with map-side partial aggregation, so no column's value set
+is ever held by one task; ranges and missing counts are one aggregate.  Missing means null, or NaN
+in a floating column, and counts as one distinct value.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,76 +45,26 @@ def profile_type_counts(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("n_columns")))
 
 
-def _as_text(name: str, data_type: str) -> Column:
-    """A text value, null when missing."""
-    return F.when(~is_missing(_c(name), data_type), _c(name).cast("string"))
-
-
-def _long_values(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """``(column_name, value)`` for every cell of the given text columns."""
-    wide = df.select(*[_as_text(n, t).alias(f"__c{i}") for i, (n, t) in enumerate(columns)])
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"__c{i}").alias("value"))
-                      for i, (n, _) in enumerate(columns)])
-    return wide.select(F.inline(pairs))
-
-
-def _typed_cells(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """One row per cell: column index, the value in a typed slot, and whether it is missing.
-
-    Integers and timestamps share a long slot, floating values a double slot (-0.0 folded
-    into 0.0), everything else a text slot; values are compared exactly within a column.
-    """
-    structs = []
-    for i, (n, t) in enumerate(columns):
-        c, miss = _c(n), is_missing(_c(n), t)
-        as_long = as_double = as_text = F.lit(None)
-        if t in ("tinyint", "smallint", "int", "bigint"):
-            as_long = c.cast("long")
-        elif t == "timestamp":
-            as_long = F.unix_micros(c)
-        elif t in ("double", "float"):
-            as_double = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-        else:
-            as_text = c.cast("string")
-        structs.append(F.struct(F.lit(i).alias("i"), F.when(~miss, as_long).cast("long").alias("l"),
-                                F.when(~miss, as_double).cast("double").alias("d"),
-                                F.when(~miss, as_text).cast("string").alias("s"), miss.alias("m")))
-    return df.select(F.inline(F.array(*structs)))
-
-
-def distinct_cells(df: DataFrame) -> DataFrame:
-    """Distinct typed cells ``(i, l, d, s, m)`` of every column (see ``_typed_cells``)."""
-    return _typed_cells(df, column_types(df.schema)).distinct()
-
-
-def distinct_counts_from_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    columns = column_types(schema)
-    counts = cells.groupBy("i").agg((F.count_if(~F.col("m")) + F.max(F.col("m").cast("int"))).cast("long").alias("n_distinct"))
-    names = F.create_map(*[x for i, (n, _) in enumerate(columns) for x in (F.lit(i), F.lit(n))])
-    return counts.select(F.element_at(names, F.col("i")).alias("column_name"), "n_distinct")
-
-
-def string_values_from_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    """The text columns' distinct values, null included, from the distinct cells."""
-    text = {i: n for i, (n, t) in enumerate(column_types(schema)) if t in TEXT_TYPES}
-    if not text:
-        return cells.sparkSession.createDataFrame([], "column_name string, value string")
-    names = F.create_map(*[x for i, n in text.items() for x in (F.lit(i), F.lit(n))])
-    return (cells.where(F.col("i").isin(*text))
-            .select(F.element_at(names, F.col("i")).alias("column_name"), F.col("s").alias("value")))
+def _distinct_values(df: DataFrame, name: str, data_type: str) -> DataFrame:
+    """The column's distinct values as ``value``, with one null for all missing cells."""
+    value = _c(name).cast("string") if "map<" in data_type else _c(name)  # maps cannot be grouped
+    return df.select(F.when(~is_missing(_c(name), data_type), value).alias("value")).distinct()
 
 
 def profile_distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, all missing values counted as one value."""
-    return distinct_counts_from_cells(distinct_cells(df), df.schema)
+    counts = [_distinct_values(df, n, t).agg(F.lit(n).alias("column_name"), F.count("*").alias("n_distinct"))
+              for n, t in column_types(df.schema)]
+    return reduce(DataFrame.union, counts)
 
 
 def profile_string_values(df: DataFrame) -> DataFrame:
     """Every distinct ``(column_name, value)`` of the text columns, null included as a value."""
-    columns = [(n, t) for n, t in column_types(df.schema) if t in TEXT_TYPES]
-    if not columns:
+    values = [_distinct_values(df, n, t).select(F.lit(n).alias("column_name"), "value")
+              for n, t in column_types(df.schema) if t in TEXT_TYPES]
+    if not values:
         return df.sparkSession.createDataFrame([], "column_name string, value string")
-    return _long_values(df, columns).distinct()
+    return reduce(DataFrame.union, values)
 
 
 def _ranges_and_missing(df: DataFrame) -> DataFrame:
@@ -150,14 +101,17 @@ def profile_null_count(df: DataFrame) -> DataFrame:
 def profile_duplicates(df: DataFrame) -> DataFrame:
     """Surplus copies of whole rows: a row seen ``n`` times is returned ``n - 1`` times.
 
-    Copies are counted per (row, input partition), so a row repeated across the whole table
+    Only row hashes are shuffled to find the rows that may repeat; those alone are then compared in
+    full.  Copies are counted per (row, input partition), so a row repeated across the whole table
     is re-emitted by the tasks that held its copies rather than by one task; the one kept
     copy is taken from the row's lowest input partition (a window over at most one entry
     per partition).  Nulls compare equal, as in grouping.
     """
     cols = [_c(n) for n in df.columns]
-    counted = (df.withColumn("__pid", F.spark_partition_id())
-               .groupBy(*cols, "__pid").agg(F.count(F.lit(1)).alias("__n")))
+    row_hash = F.xxhash64(*cols).alias("__hash")
+    repeated = df.select(row_hash).groupBy("__hash").agg(F.count("*").alias("__n")).where("__n > 1").select("__hash")
+    counted = (df.select("*", row_hash, F.spark_partition_id().alias("__pid")).join(repeated, "__hash", "left_semi")
+               .groupBy(*cols, "__pid").agg(F.count("*").alias("__n")))
     first = F.min("__pid").over(Window.partitionBy(*cols))
     surplus = F.col("__n") - F.when(F.col("__pid") == F.col("__first"), 1).otherwise(0)
     counted = counted.withColumn("__first", first).withColumn("__surplus", surplus).where(F.col("__surplus") > 0)
@@ -165,21 +119,19 @@ def profile_duplicates(df: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def profile_report(df: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+def profile_report(df: DataFrame) -> DataFrame:
     """One row per column: type, distinct values (missing as one), missing cells, numeric range."""
     ranges = _ranges_and_missing(df)
-    counts = distinct_counts_from_cells(cells if cells is not None else distinct_cells(df), df.schema)
-    distinct = counts.withColumnRenamed("column_name", "__n")
+    distinct = profile_distinct_counts(df).withColumnRenamed("column_name", "__n")
     return (ranges.join(distinct, ranges["column_name"] == distinct["__n"], "left")
             .select("column_name", "data_type", "n_distinct", "n_missing", "min_value", "max_value"))
 
 
-def profile_companions(df: DataFrame, cells: DataFrame | None = None) -> dict[str, DataFrame]:
+def profile_companions(df: DataFrame) -> dict[str, DataFrame]:
     """The tables delivered with ``profile_report``."""
     return {
         "shape": profile_shape(df),
         "type_counts": profile_type_counts(df),
-        "string_values": (string_values_from_cells(cells, df.schema) if cells is not None
-                          else profile_string_values(df)),
+        "string_values": profile_string_values(df),
         "duplicates": profile_duplicates(df),
     }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators import profile as prof
@@ -57,19 +56,12 @@ def records_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_profile(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write the per-column report and its companion tables as JSON Lines; return the report.
-
-    The distinct cells feed both the distinct counts and the text values, so they are kept
-    (memory and disk) while this job writes and released afterwards.
-    """
-    cells = prof.distinct_cells(df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_json(prof.profile_report(df, cells), f"{out_dir}/report", count=False)
-        for name, table in prof.profile_companions(df, cells).items():
-            write_json(table, f"{out_dir}/{name}", count=False)
-    finally:
-        cells.unpersist()
-    return read_json(df.sparkSession, f"{out_dir}/report", prof.profile_report(df).schema)
+    """Write the per-column report and its companion tables as JSON Lines; return the report."""
+    report = prof.profile_report(df)
+    write_json(report, f"{out_dir}/report", count=False)
+    for name, table in prof.profile_companions(df).items():
+        write_json(table, f"{out_dir}/{name}", count=False)
+    return read_json(df.sparkSession, f"{out_dir}/report", report.schema)
 
 
 def records_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
