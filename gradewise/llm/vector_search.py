@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_ROWS = 8192
+QUERY_ROWS = 16384
 DEPTHS = (8, 32)
 _HITS = "query_id long, vec_id long, score long"
 
@@ -72,19 +73,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, *, id_col: str = "vec_id
     smaller id; rows that repeat an id count as one row, the one with the smallest vector.
     Queries with fewer than ``k`` candidates return them all.
 
-    Every query meets every block, so candidates are read once per block while each query is sent
-    to all blocks; the number of blocks follows the table.
+    Every query meets every block.  Queries are dealt into groups of about ``QUERY_ROWS``, and one task
+    at a time holds one block and one group, so its memory does not grow with the table.
     """
     rows = (vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()
                           & ~F.exists(vector_col, lambda x: x.isNull()) & (F.size(vector_col) > 0))
             .groupBy(F.col(id_col).cast("long").alias("vec_id"))
             .agg(F.min(F.struct(F.col(vector_col).cast("array<double>").alias("x"), is_query.alias("q"))).alias("v"))
             .select("vec_id", F.col("v.x").alias("x"), F.col("v.q").alias("q")))
-    blocks = -(-max(vectors.count(), 1) // BLOCK_ROWS)
-    members = rows.select("vec_id", "x", F.lit(False).alias("query"),
-                          F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-    asked = rows.where("q").select("vec_id", "x", F.lit(True).alias("query"),
-                                   F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    total, queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    blocks, groups = -(-max(total, 1) // BLOCK_ROWS), -(-max(queries, 1) // QUERY_ROWS)
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    members = rows.select("vec_id", "x", F.lit(False).alias("query"), dealt(blocks).alias("block"), every(groups).alias("group"))
+    asked = rows.where("q").select("vec_id", "x", F.lit(True).alias("query"), every(blocks).alias("block"), dealt(groups).alias("group"))
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -97,6 +99,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, *, id_col: str = "vec_id
                                                               wanted["vec_id"].to_numpy(), np.stack(wanted["x"]), k)]
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    hits = members.unionByName(asked).groupBy("block").applyInPandas(search, _HITS)
+    hits = members.unionByName(asked).groupBy("block", "group").applyInPandas(search, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
