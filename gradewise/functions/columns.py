@@ -1,4 +1,4 @@
-"""Column-level helpers: percentages, 32-bit narrowing, array medians and null-safe keys."""
+"""Column-level helpers: percentages, 32-bit narrowing, array medians, attendance shares and null-safe keys."""
 
 from __future__ import annotations
 
@@ -50,3 +50,10 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple
     for a, b in pairs:
         cond = cond & left[a].eqNullSafe(right[b])
     return cond
+
+
+def attendance_share(c: Column) -> Column:
+    """Attendance as a share 0..1: percent-style values (above 1, up to 100) are divided by 100;
+    NaN, negative and larger values are not a share (null)."""
+    x = F.when(~F.isnan(c), c)
+    return F.when((x >= 0) & (x <= 1), x).when((x > 1) & (x <= 100), x / 100)

@@ -220,27 +220,25 @@ def mean_split(df: DataFrame, keys: Sequence[str], split_col: str, measure: str)
     compares every split value with its group mean reads the reduced table, not the input.
     Rows at the mean or with a null split value join neither side; an empty side is null.
     """
+    if not keys:
+        # Global aggregates always return one row, so an empty table gives one row of nulls.
+        mean, split = global_mean(df, split_col).scalar(), F.col(f"`{split_col}`")
+        sides = filtered_mean(df, measure, above=split > mean, below=split < mean)
+        return sides.select(mean.alias(f"avg_{split_col}"), F.col("above").alias(f"avg_{measure}_above"), F.col("below").alias(f"avg_{measure}_below"))
     s, m = F.col(f"`{split_col}`"), F.col(f"`{measure}`")
-    kc = [f"__k{i}" for i in range(len(keys))] or ["__k0"]
-    base = df.select(*([F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)] or [F.lit(0).alias("__k0")]),
-                     s.alias("__s"), m.cast("double").alias("__m"))
+    kc = [f"__k{i}" for i in range(len(keys))]
+    base = df.select(*[F.col(f"`{k}`").alias(a) for k, a in zip(keys, kc)], s.alias("__s"), m.cast("double").alias("__m"))
     partial = base.groupBy(*kc, "__s").agg(F.count(F.lit(1)).alias("__rows"),
                                             F.sum("__m").alias("__msum"), F.count("__m").alias("__mcnt"))
     sv = F.col("__s").cast("double")
     mean_expr = F.try_divide(F.sum(sv * F.col("__rows")), F.sum(F.when(sv.isNotNull(), F.col("__rows"))))
 
-    def sides(mean: Column) -> list[Column]:
-        above, below = sv > mean, sv < mean
-        return [F.try_divide(F.sum(F.when(above, F.col("__msum"))), F.sum(F.when(above, F.col("__mcnt")))).alias(f"avg_{measure}_above"),
-                F.try_divide(F.sum(F.when(below, F.col("__msum"))), F.sum(F.when(below, F.col("__mcnt")))).alias(f"avg_{measure}_below")]
-
-    if not keys:
-        # Global aggregates always return one row, so an empty table gives one row of nulls.
-        mean = partial.agg(mean_expr).scalar()
-        return partial.agg(F.max(mean).alias(f"avg_{split_col}"), *sides(mean))
     means = partial.groupBy(*kc).agg(mean_expr.alias("__mean"))
     joined = join_on_keys(partial, means, kc)
-    res = joined.groupBy(*kc).agg(F.first("__mean").alias(f"avg_{split_col}"), *sides(F.col("__mean")))
+    sides = {"above": sv > F.col("__mean"), "below": sv < F.col("__mean")}
+    res = joined.groupBy(*kc).agg(F.first("__mean").alias(f"avg_{split_col}"), *(
+        F.try_divide(F.sum(F.when(side, F.col("__msum"))), F.sum(F.when(side, F.col("__mcnt")))).alias(f"avg_{measure}_{name}")
+        for name, side in sides.items()))
     return restore_keys(res, keys, kc)
 
 
@@ -249,9 +247,9 @@ def global_mean(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.avg(F.col(f"`{column}`")).alias(f"avg_{column}"))
 
 
-def filtered_mean(df: DataFrame, measure: str, predicate: Column, out: str) -> DataFrame:
-    """One row: mean of the measure over rows satisfying ``predicate``; null when none match."""
-    return df.agg(F.avg(F.when(predicate, F.col(f"`{measure}`"))).alias(out))
+def filtered_mean(df: DataFrame, measure: str, **predicates: Column) -> DataFrame:
+    """One row with, under each name, the measure's mean over rows satisfying that predicate; null when none do."""
+    return df.agg(*(F.avg(F.when(p, F.col(f"`{measure}`"))).alias(name) for name, p in predicates.items()))
 
 
 def summary_row(df: DataFrame, **aggregates: Column) -> DataFrame:

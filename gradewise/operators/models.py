@@ -13,12 +13,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewise.functions.columns import attendance_share
+
 FIT_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "Absences", "GoOut", "Romantic", "Extracurricular")
 CLASSIFIER_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "Absences", "GoOut", "Romantic", "Extracurricular", "Age")
 SEGMENT_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "GoOut", "GPA")
@@ -78,15 +80,18 @@ def holdout_eval(df: DataFrame, features: Sequence[str] = FIT_FEATURES, folds: i
 def perfect_classifier(df: DataFrame, features: Sequence[str] = CLASSIFIER_FEATURES, folds: int = 5) -> tuple[DataFrame, float]:
     """Logistic model of ``GPA == 4.0``: every record scored, and the held-out students' ROC AUC.
 
-    Missing inputs are imputed with training means; the held-out fold is chosen by student.
+    Missing inputs are imputed with training means, attendance given in percent becomes a share, and the
+    parents' education enters by level.  The held-out fold is chosen by student.
     """
     label = F.when(F.col("GPA").isNotNull() & ~F.isnan("GPA"), (F.col("GPA") == 4.0).cast("double"))
-    data = df.select("RecordID", "StudentID", *[F.col(f).cast("double").alias(f) for f in features],
-                     label.alias("is_perfect"))
+    inputs = [(attendance_share(F.col(f)) if f == "AttendanceRate" else F.col(f)).cast("double").alias(f) for f in features]
+    data = df.select("RecordID", "StudentID", *inputs, "ParentalEducation", label.alias("is_perfect"))
     imputed = [f"__i_{f}" for f in features]
     pipe = Pipeline(stages=[
         Imputer(inputCols=list(features), outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="__x"),
+        StringIndexer(inputCol="ParentalEducation", outputCol="__level", handleInvalid="keep"),
+        OneHotEncoder(inputCol="__level", outputCol="__levels", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*imputed, "__levels"], outputCol="__x"),
         StandardScaler(inputCol="__x", outputCol="__z"),
         LogisticRegression(featuresCol="__z", labelCol="is_perfect", maxIter=MAX_ITERATIONS, regParam=0.001, weightCol="__weight")])
     labelled = data.where(F.col("is_perfect").isNotNull())

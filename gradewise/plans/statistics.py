@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.functions.columns import percentage
+from gradewise.functions.columns import attendance_share, percentage
 from gradewise.functions.thresholds import parse_thresholds, thresholds_predicate
 from gradewise.operators import aggregates as agg
-from gradewise.operators.filters import filter_above_mean, filter_below_mean, threshold_filter
+from gradewise.operators.filters import fill_nulls, filter_above_mean, filter_below_mean, threshold_filter
 from gradewise.plans.report import DEFAULT_BOUNDS, RECORDS, stats_table
 from gradewise.sources.tables import read_table
 
@@ -122,10 +122,9 @@ def perfect_gpa_rate_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     schools = read_table(spark, data_dir, SCHOOLS).select("SchoolID", "SchoolName")
     c = counts.withColumnRenamed("SchoolID", "__sid")
     joined = schools.join(c, schools["SchoolID"] == c["__sid"], "left")
-    total = F.coalesce(F.col("total_count"), F.lit(0)).cast("long")
-    hits = F.coalesce(F.col("perfect_gpa_count"), F.lit(0)).cast("long")
-    return joined.select("SchoolID", "SchoolName", total.alias("total_count"), hits.alias("perfect_gpa_count"),
-                         percentage(hits, total).alias("perfect_gpa_percentage"))
+    return fill_nulls(joined, 0, ["total_count", "perfect_gpa_count"]).select(
+        "SchoolID", "SchoolName", "total_count", "perfect_gpa_count",
+        percentage("perfect_gpa_count", "total_count").alias("perfect_gpa_percentage"))
 
 
 def threshold_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +220,6 @@ def gpa_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.percent_rank(df, ["SchoolID"], "GPA", "gpa_percent_rank")
 
 
-def attendance_share(c) -> F.Column:
-    """Attendance as a share 0..1: percent-style values (above 1, up to 100) are divided by 100;
-    NaN, negative and larger values are not a share (null)."""
-    x = F.when(~F.isnan(c), c)
-    return F.when((x >= 0) & (x <= 1), x).when((x > 1) & (x <= 100), x / 100)
-
-
 def attendance_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean GPA and perfect-GPA share per 0.1-wide attendance band (a full 1.0 is its own band).
 

@@ -13,16 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gradewise.functions.columns import percentage
 from gradewise.functions.thresholds import parse_thresholds, thresholds_predicate
 from gradewise.operators import aggregates as agg
 from gradewise.operators import records as rec
+from gradewise.operators.filters import filter_equal
 from gradewise.sources import exports
 from gradewise.sources.sinks import TIMESTAMP_FORMAT
-from gradewise.streaming.versions import BatchVersions
+from gradewise.streaming.versions import BatchVersions, BucketedVersions
 
 AVAILABLE_NOW = {"availableNow": True}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -49,11 +52,16 @@ def threshold_extract_stream(records: DataFrame, out: str, checkpoint: str,
 def dedup_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the first copy of each RecordID; later copies, however late, are dropped.
 
-    The set of seen ids is streaming state without a watermark, so it is never evicted;
-    use a disk-backed state store (RocksDB) for large tables.
+    The set of seen ids is streaming state without a watermark, so it is never evicted.  This
+    query therefore keeps its state in RocksDB, on disk instead of in memory.
     """
-    return _start(records.dropDuplicates(["RecordID"]).writeStream.format("parquet").option("path", out),
-                  checkpoint, trigger)
+    conf, provider = records.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, ROCKSDB)  # a query keeps the settings it started with
+    try:
+        return _start(records.dropDuplicates(["RecordID"]).writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    finally:
+        conf.set(provider, before)
 
 
 def hourly_school_counts_stream(records: DataFrame, out: str, checkpoint: str, lateness: str = "1 day",
@@ -143,35 +151,40 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) ->
 
 def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Upsert corrections into the current records table, one version per micro-batch.
+    """Upsert corrections into the current records table, bucket by bucket.
 
     ``out/summary`` keeps the per-record update summary (merged with ``max``, so late,
     reordered and redelivered updates have no extra effect); ``out/current`` is the current
-    table: the previous version minus the records touched by the batch, plus those records
-    rebuilt from the base row and their merged summary.
+    table.  Both are bucketed by RecordID, and a batch rewrites only the buckets of the records it
+    corrects.  The first batch writes all buckets from the base records.
     """
     records = rec.dedup_records(base)
-    versions: dict[str, BatchVersions] = {}
+    summary_schema = rec.summarize_updates(base.sparkSession.createDataFrame([], updates.schema)).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        summary = BucketedVersions(spark, f"{out}/summary", summary_schema, "RecordID")
+        current = BucketedVersions(spark, f"{out}/current", records.schema, "RecordID")
         part = rec.summarize_updates(batch)
-        summary = versions.setdefault("s", BatchVersions(spark, f"{out}/summary", part.schema))
-        current = versions.setdefault("c", BatchVersions(spark, f"{out}/current", records.schema))
-        merged = rec.merge_summaries(summary.previous(batch_id), part)
-        summary.commit(merged, batch_id)
-        merged = summary.read(batch_id)
-        touched = part.select(F.col("RecordID").alias("__rid"))
-        before = current.latest_before(batch_id)
-        previous = records if before is None else current.read(before)
-        kept = previous.join(touched, F.col("RecordID") == F.col("__rid"), "left_anti")
-        rebuilt = rec.apply_summary(records.join(touched, F.col("RecordID") == F.col("__rid"), "left_semi"),
-                                    merged.join(touched, F.col("RecordID") == F.col("__rid"), "left_semi"))
-        current.commit(kept.unionByName(rebuilt), batch_id)
+        touched = summary.touched(part)
+        if not touched:
+            return
+        known = summary.read(batch_id, touched)
+        summary.commit(part if known is None else rec.merge_summaries(known, part), batch_id, touched)
+        if current.read(batch_id) is None:
+            touched = current.touched(records)
+        merged = summary.read(batch_id + 1, touched)
+        current.commit(rec.apply_summary(records.where(current.bucket.isin(touched)), merged), batch_id, touched)
 
     return _start(updates.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def current_records(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The current table that ``updates_stream`` maintains; empty before its first batch."""
+    table = BucketedVersions(spark, f"{out}/current", schema, "RecordID").read()
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Classify arriving export lines; typed rows and rejected lines go to per-batch folders.
 
@@ -180,10 +193,10 @@ def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = exports.classify_lines(batch).persist()
-        (classified.where(F.col("kind") == "valid")
+        (filter_equal(classified, "kind", "valid")
          .select("FileName", "LineNo", *[n for n, _ in exports.EXPORT_COLUMNS])
          .write.mode("overwrite").parquet(f"{out}/typed/batch={batch_id}"))
-        (classified.where(F.col("kind") == "rejected").select("LineID", "FileName", "LineNo", "Line", "reason")
+        (filter_equal(classified, "kind", "rejected").select("LineID", "FileName", "LineNo", "Line", "reason")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
         classified.unpersist()
 

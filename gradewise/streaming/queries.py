@@ -81,7 +81,7 @@ def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     if read_table(spark, data_dir, UPDATES).isEmpty():
         return dedup_records(base)
     jobs.run(jobs.updates_stream(base, table_stream(spark, data_dir, UPDATES), out, ck))
-    return jobs.read_versions(spark, f"{out}/current", base.schema)
+    return jobs.current_records(spark, out, base.schema)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

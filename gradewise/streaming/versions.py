@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 class BatchVersions:
@@ -48,3 +48,50 @@ class BatchVersions:
     def commit(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").json(f"{self.root}/_commits")
+
+
+class BucketedVersions:
+    """A keyed result table of which each micro-batch rewrites only the buckets it touches.
+
+    Rows lie in ``v=<batch id>/bucket=<hash of the key>``.  The commit log names the buckets that each
+    batch replaced; the current table is every bucket's newest committed version.  The log's result is
+    one entry per bucket, whatever the table's size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold ``keys`` (a table with the key column)."""
+        return sorted(r[0] for r in keys.select(self.bucket).distinct().collect())
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """The newest rows (committed before batch ``before``) of all or some buckets; None before any commit."""
+        try:
+            log = self.spark.read.schema("batch long, bucket int").json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        newest = log.groupBy("bucket").agg(F.max("batch")).collect()
+        if not newest:
+            return None
+        wanted: dict[int, list[int]] = {}
+        for bucket, batch in newest:
+            if buckets is None or bucket in buckets:
+                wanted.setdefault(batch, []).append(bucket)
+        chosen = F.lit(False)
+        for batch, own in wanted.items():
+            chosen |= (F.col("v") == batch) & F.col("bucket").isin(own)
+        layout = StructType([*self.schema.fields, StructField("v", LongType()), StructField("bucket", IntegerType())])
+        return self.spark.read.schema(layout).parquet(self.root).where(chosen).drop("v", "bucket")
+
+    def commit(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Replace ``buckets`` by ``rows``; a repeated batch writes the same version again."""
+        rows = rows.withColumn("bucket", self.bucket).repartition("bucket")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={batch_id}")
+        log = self.spark.createDataFrame([(batch_id, b) for b in buckets], "batch long, bucket int")
+        log.coalesce(1).write.mode("append").json(f"{self.root}/_commits")

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gradewise.operators import models
 from gradewise.plans import estimates as es
@@ -135,10 +136,26 @@ def test_holdout_and_classifier_and_segments(spark):
     ev = md.gpa_model_holdout_eval(spark, data).first()
     assert ev.n_train_rows > 0 and ev.n_test_rows > 0 and ev.rmse > 0
     scored, auc = models.perfect_classifier(read_table(spark, data, RECORDS))
-    assert 0.0 <= auc <= 1.0
+    assert auc > 0.5
     assert scored.count() == read_table(spark, data, RECORDS).count()
     assigned, centres = models.student_segments(read_table(spark, data, RECORDS))
     c = np.array([r.centre for r in centres.orderBy("segment").collect()])
     for r in assigned.limit(200).collect():
         d = ((c - np.array(r.scaled)) ** 2).sum(axis=1)
         assert d[r.segment] <= d.min() + 1e-9  # each student sits with its nearest centre
+
+
+def test_models_find_a_known_pattern(spark):
+    # Made-up records: GPA follows study time, and one in forty, those who study most, have exactly 4.0.
+    hours = (F.col("id") % 40).cast("double")
+    df = spark.range(8000).select(
+        F.col("id").alias("RecordID"), F.xxhash64("id").alias("StudentID"), hours.alias("StudyTimeWeekly"),
+        F.when(F.col("id") % 3 == 0, 90.0).otherwise(0.9).alias("AttendanceRate"), (F.col("id") % 7).alias("Absences"), (F.col("id") % 5).alias("GoOut"),
+        (F.col("id") % 2).alias("Romantic"), F.lit(1).alias("Extracurricular"), (F.col("id") % 4 + 14).alias("Age"),
+        F.when(F.col("id") % 11 > 0, "Graduate").alias("ParentalEducation"),
+        F.when(hours == 39, 4.0).otherwise(1 + hours / 20).alias("GPA"))
+    scored, auc = models.perfect_classifier(df)
+    assert auc > 0.95
+    assert scored.where("is_perfect = 1 and predicted_perfect = 1").count() > 0.9 * 200
+    held_out = models.holdout_eval(df).first()
+    assert held_out.r2 > 0.95 and held_out.rmse < 0.2

@@ -1,10 +1,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradewise.functions.thresholds import ThresholdError
 from gradewise.operators import aggregates as agg
-from gradewise.operators.filters import filter_above_mean, filter_below_mean, threshold_filter
+from gradewise.operators.filters import fill_nulls, filter_above_mean, filter_below_mean, filter_equal, threshold_filter
 from tests.oracle import assert_same_rows
 
 NAN = float("nan")
@@ -61,3 +62,11 @@ def test_results_survive_repartitioning(spark):
         if r.median_x is not None and not math.isnan(r.median_x):
             assert r.min_x <= r.median_x <= r.max_x
             assert r.std_x ** 2 == pytest.approx(r.var_x, rel=1e-9, abs=1e-12)
+
+
+def test_equality_filled_nulls_and_filtered_mean(spark):
+    df = spark.createDataFrame([(1, 4.0), (2, 3.999), (3, None), (4, 4.0)], "id int, x double")
+    assert {r.id for r in filter_equal(df, "x", 4.0).collect()} == {1, 4}
+    assert {r.id: r.x for r in fill_nulls(df, 0, ["x"]).collect()} == {1: 4.0, 2: 3.999, 3: 0.0, 4: 4.0}
+    row = agg.filtered_mean(df, "x", late=F.col("id") > 2, none=F.col("id") > 9).first()
+    assert (row.late, row.none) == (4.0, None)

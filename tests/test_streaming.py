@@ -1,5 +1,6 @@
 """Streaming jobs fed with records split into many arriving files, including a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -87,7 +88,7 @@ def test_updates_stream_matches_batch(spark, arrivals, tmp_path):
     data, root, records, updates = arrivals
     s = _stream(spark, root, "updates", updates.schema)
     jobs.run(jobs.updates_stream(records, s, str(tmp_path / "u"), str(tmp_path / "uc")))
-    got = jobs.read_versions(spark, str(tmp_path / "u/current"), records.schema)
+    got = jobs.current_records(spark, str(tmp_path / "u"), records.schema)
     expected = rec.apply_updates(records, updates)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
@@ -115,7 +116,6 @@ def test_csv_ingest_stream(spark, tmp_path):
 
 
 def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
-    import datetime as dt
     # Made-up arrivals for one school: 30 hourly rows, then an on-time row, then a row
     # recorded a day before the first ones (older than the 1-day watermark) in a later file.
     # Late rows are judged against the watermark of the previous micro-batch.
@@ -153,3 +153,18 @@ def test_streamed_tables_may_be_folders(spark, data_dirs, tmp_path):
     spark.read.parquet(f"{folder}/student_records.parquet").write.parquet(str(tmp_path / "none" / "student_records.parquet"))
     before = queries.stream_apply_updates(spark, str(tmp_path / "none"))
     assert before.count() == pr.deduplicated_records(spark, folder).count()
+
+
+def test_one_correction_rewrites_one_bucket(spark, tmp_path):
+    # Made-up records and corrections; the second file corrects a single record.
+    records = spark.range(1000).select(F.col("id").alias("RecordID"), F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut"))
+    schema = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRate double, GoOut int, ChangedAt timestamp"
+    at = dt.datetime(2025, 3, 10)
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for rows in ([(1, 5, "UPDATE", 3.0, None, None, at), (2, 6, "DELETE", None, None, None, at)], [(3, 7, "UPDATE", 4.0, None, None, at)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(jobs.updates_stream(records, spark.readStream.schema(schema).parquet(landing), out, checkpoint))
+    assert len(list((tmp_path / "out/current/v=0").glob("bucket=*"))) == 64
+    assert len(list((tmp_path / "out/current/v=1").glob("bucket=*"))) == 1
+    got = {r.RecordID: r.GPA for r in jobs.current_records(spark, out, records.schema).collect()}
+    assert got == {i: {5: 3.0, 7: 4.0}.get(i, 2.0) for i in range(1000) if i != 6}
