@@ -26,14 +26,15 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _key(line: Column) -> Column:
-    bare = F.translate(F.btrim(line, F.lit(_BLANKS)), ascii_uppercase, ascii_lowercase)
-    return F.when(bare != "", F.xxhash64(bare))
+def _line_keys(text: Column) -> Column:
+    """The key of every line of a text, null for a blank one.
 
-
-def _held_keys(text: Column) -> Column:
-    """The distinct keys of a text's lines, so a document counts once per line."""
-    return F.array_compact(F.array_distinct(F.transform(_lines(text), _key)))
+    The whole text is lower-cased at once: quickly if it is plain ASCII, else letter by letter, so that
+    letters beyond A-Z stay as they are.
+    """
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    bare = F.transform(_lines(lowered), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 class LineRuns:
@@ -42,9 +43,9 @@ class LineRuns:
     def __init__(self) -> None:
         self._levels: list[list[DataFrame]] = [[]]
 
-    def add(self, batch: DataFrame, text_col: str = "text") -> None:
-        """Count a batch of documents into a new run, merging full levels upwards."""
-        run = batch.select(F.explode(_held_keys(F.col(text_col))).alias("key")).groupBy("key").agg(F.count("*").alias("documents"))
+    def add(self, batch: DataFrame) -> None:
+        """Count a batch of documents, given by their distinct line ``keys``, into a new run; merge full levels upwards."""
+        run = batch.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("documents"))
         level = 0
         while True:
             if level == len(self._levels):
@@ -67,31 +68,35 @@ class LineRuns:
         return merged.where(F.col("documents") >= min_documents).select("key")
 
 
-def drop_lines(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_lines(docs: DataFrame, held: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines in ``keys``, plus ``n_lines`` (before) and ``n_dropped``.
 
-    Only (id, key) pairs meet the keys; each text then meets the few keys found in it once.  A null
-    or empty text is one empty line and comes back empty.  Rows that repeat an id, and rows whose id
-    is null, are treated by their own texts: a key that is dropped in one text is dropped in all.
+    ``held`` has the ``id`` and the distinct line ``keys`` of every document.  Only they meet the keys to
+    drop; each text then meets the few keys found in it once.  A null or empty text is one empty line and
+    comes back empty.  Rows that repeat an id, and rows whose id is null, are treated by their own texts:
+    a key that is dropped in one text is dropped in all.
     """
-    held = docs.select(F.col(id_col).alias("__id"), F.explode(_held_keys(F.col(text_col))).alias("key"))
-    found = held.join(keys, "key").groupBy("__id").agg(F.collect_set("key").alias("__keys"))
-    lines = _lines(F.col(text_col))
-    left = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__keys", _key(line)), F.lit(False)))
+    pairs = held.select(F.col("id").alias("__id"), F.explode("keys").alias("key"))
+    found = pairs.join(keys, "key").groupBy("__id").agg(F.collect_set("key").alias("__keys"))
+    left = F.filter("__lines", lambda _, i: ~F.coalesce(F.array_contains("__keys", F.get("__line_keys", i)), F.lit(False)))
     return (docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
-            .withColumn("__left", F.when(F.col("__keys").isNull(), lines).otherwise(left))
+            .withColumns({"__lines": _lines(F.col(text_col)), "__line_keys": F.when(F.col("__keys").isNotNull(), _line_keys(F.col(text_col)))})
+            .withColumn("__left", F.when(F.col("__keys").isNull(), F.col("__lines")).otherwise(left))
             .select(*(F.array_join("__left", "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                    F.size(lines).cast("long").alias("n_lines"),
-                    (F.size(lines) - F.size("__left")).cast("long").alias("n_dropped")))
+                    F.size("__lines").cast("long").alias("n_lines"),
+                    (F.size("__lines") - F.size("__left")).cast("long").alias("n_dropped")))
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
                         text_col: str = "text", batches: int = BATCHES) -> DataFrame:
     """Remove every line that at least ``min_documents`` of the documents hold, in all of them.
 
-    The documents are added in ``batches``; the result is the same for any number of them.
+    The texts are read once for their line keys, which are stored and added in ``batches``; the result
+    is the same for any number of them.
     """
+    keys = F.array_compact(F.array_distinct(_line_keys(F.col(text_col))))
+    held = stored(docs.select(F.col(id_col).alias("id"), F.pmod(F.xxhash64(text_col), F.lit(batches)).alias("batch"), keys.alias("keys")), "line-keys")
     runs = LineRuns()
     for batch in range(batches):
-        runs.add(docs.where(F.pmod(F.xxhash64(text_col), F.lit(batches)) == batch), text_col)
-    return drop_lines(docs, stored(runs.frequent(min_documents), "frequent-lines"), id_col, text_col)
+        runs.add(held.where(F.col("batch") == batch))
+    return drop_lines(docs, held, stored(runs.frequent(min_documents), "frequent-lines"), id_col, text_col)
