@@ -22,8 +22,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.drop_frequent_lines(docs)
+    """Leave the lines that ten or more documents share only in the first of them; ``n_chars`` follows the text.
+
+    Documents that lose all their text by this go: every line of theirs stands in an earlier document.
+    """
+    cleaned = line_dedup.drop_frequent_lines(docs, keep_first=True)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

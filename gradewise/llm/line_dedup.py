@@ -1,4 +1,4 @@
-"""Lines that many documents share, counted in levelled sorted runs and removed everywhere.
+"""Lines that many documents share, counted in levelled sorted runs and removed.
 
 ``LineRuns`` keeps how many documents hold each line as tables of (line key, documents), each
 sorted by key.  Every added batch becomes a run of level 0; as soon as a level holds ``FAN_IN``
@@ -38,14 +38,16 @@ def _line_keys(text: Column) -> Column:
 
 
 class LineRuns:
-    """How many documents hold each line, over all batches added so far."""
+    """How many documents hold each line, over all batches added so far; with ``firsts``, also the least id among them."""
 
-    def __init__(self) -> None:
+    def __init__(self, firsts: bool = False) -> None:
         self._levels: list[list[DataFrame]] = [[]]
+        self._first = [F.min("first").alias("first")] if firsts else []
 
     def add(self, batch: DataFrame) -> None:
-        """Count a batch of documents, given by their distinct line ``keys``, into a new run; merge full levels upwards."""
-        run = batch.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("documents"))
+        """Count a batch of documents, given by ``id`` and distinct line ``keys``, into a new run; merge full levels upwards."""
+        lines = batch.select(F.col("id").alias("first"), F.explode("keys").alias("key"))
+        run = lines.groupBy("key").agg(F.count("*").alias("documents"), *self._first)
         level = 0
         while True:
             if level == len(self._levels):
@@ -57,15 +59,14 @@ class LineRuns:
             self._levels[level] = []
             level += 1
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("documents").alias("documents"))
+    def _merged(self, runs: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("documents").alias("documents"), *self._first)
 
     def frequent(self, min_documents: int) -> DataFrame:
-        """Keys of the lines that at least ``min_documents`` documents hold."""
+        """Keys (and ``first`` ids, if kept) of the lines that at least ``min_documents`` documents hold."""
         runs = [run for level in self._levels for run in level]
         merged = runs[0] if len(runs) == 1 else self._merged(runs)
-        return merged.where(F.col("documents") >= min_documents).select("key")
+        return merged.where(F.col("documents") >= min_documents).drop("documents")
 
 
 def drop_lines(docs: DataFrame, held: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,11 +74,14 @@ def drop_lines(docs: DataFrame, held: DataFrame, keys: DataFrame, id_col: str =
 
     ``held`` has the ``id`` and the distinct line ``keys`` of every document.  Only they meet the keys to
     drop; each text then meets the few keys found in it once.  A null or empty text is one empty line and
-    comes back empty.  Rows that repeat an id, and rows whose id is null, are treated by their own texts:
+    comes back empty.  If ``keys`` names the ``first`` id of each, that document keeps the line.  Rows that repeat an id, and rows whose id is null, are treated by their own texts:
     a key that is dropped in one text is dropped in all.
     """
     pairs = held.select(F.col("id").alias("__id"), F.explode("keys").alias("key"))
-    found = pairs.join(keys, "key").groupBy("__id").agg(F.collect_set("key").alias("__keys"))
+    met = pairs.join(keys, "key")
+    if "first" in keys.columns:
+        met = met.where(~F.col("__id").eqNullSafe(F.col("first")))
+    found = met.groupBy("__id").agg(F.collect_set("key").alias("__keys"))
     left = F.filter("__lines", lambda _, i: ~F.coalesce(F.array_contains("__keys", F.get("__line_keys", i)), F.lit(False)))
     return (docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
             .withColumns({"__lines": _lines(F.col(text_col)), "__line_keys": F.when(F.col("__keys").isNotNull(), _line_keys(F.col(text_col)))})
@@ -88,15 +92,17 @@ def drop_lines(docs: DataFrame, held: DataFrame, keys: DataFrame, id_col: str =
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
-                        text_col: str = "text", batches: int = BATCHES) -> DataFrame:
+                        text_col: str = "text", batches: int = BATCHES, keep_first: bool = False) -> DataFrame:
     """Remove every line that at least ``min_documents`` of the documents hold, in all of them.
 
+    With ``keep_first`` the document with the least id keeps the line, so that no text is lost altogether.
+
     The texts are read once for their line keys, which are stored and added in ``batches``; the result
     is the same for any number of them.
     """
     keys = F.array_compact(F.array_distinct(_line_keys(F.col(text_col))))
     held = stored(docs.select(F.col(id_col).alias("id"), F.pmod(F.xxhash64(text_col), F.lit(batches)).alias("batch"), keys.alias("keys")), "line-keys")
-    runs = LineRuns()
+    runs = LineRuns(firsts=keep_first)
     for batch in range(batches):
         runs.add(held.where(F.col("batch") == batch))
     return drop_lines(docs, held, stored(runs.frequent(min_documents), "frequent-lines"), id_col, text_col)
