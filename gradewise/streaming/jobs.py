@@ -156,7 +156,7 @@ def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: st
     ``out/summary`` keeps the per-record update summary (merged with ``max``, so late,
     reordered and redelivered updates have no extra effect); ``out/current`` is the current
     table.  Both are bucketed by RecordID, and a batch rewrites only the buckets of the records it
-    corrects.  The first batch writes all buckets from the base records.
+    corrects.  The first batch writes all buckets from the base records, even if it holds no corrections.
     """
     records = rec.dedup_records(base)
     summary_schema = rec.summarize_updates(base.sparkSession.createDataFrame([], updates.schema)).schema
@@ -167,13 +167,17 @@ def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: st
         current = BucketedVersions(spark, f"{out}/current", records.schema, "RecordID")
         part = rec.summarize_updates(batch)
         touched = summary.touched(part)
-        if not touched:
+        first = current.read(batch_id) is None
+        if not touched and not first:
             return
-        known = summary.read(batch_id, touched)
-        summary.commit(part if known is None else rec.merge_summaries(known, part), batch_id, touched)
-        if current.read(batch_id) is None:
+        if touched:
+            known = summary.read(batch_id, touched)
+            summary.commit(part if known is None else rec.merge_summaries(known, part), batch_id, touched)
+        if first:
             touched = current.touched(records)
         merged = summary.read(batch_id + 1, touched)
+        if merged is None:
+            merged = part
         current.commit(rec.apply_summary(records.where(current.bucket.isin(touched)), merged), batch_id, touched)
 
     return _start(updates.writeStream.foreachBatch(write), checkpoint, trigger)

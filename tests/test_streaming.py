@@ -155,6 +155,18 @@ def test_streamed_tables_may_be_folders(spark, data_dirs, tmp_path):
     assert before.count() == pr.deduplicated_records(spark, folder).count()
 
 
+def test_a_first_batch_without_corrections_writes_the_base_records(spark, tmp_path):
+    # Made-up records and corrections; the first file holds no correction.
+    records = spark.range(100).select(F.col("id").alias("RecordID"), F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut"))
+    schema = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRate double, GoOut int, ChangedAt timestamp"
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for rows, changed in (([], {}), ([(1, 5, "UPDATE", 3.0, None, None, dt.datetime(2025, 3, 10))], {5: 3.0})):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(jobs.updates_stream(records, spark.readStream.schema(schema).parquet(landing), out, checkpoint))
+        got = {r.RecordID: r.GPA for r in jobs.current_records(spark, out, records.schema).collect()}
+        assert got == {i: changed.get(i, 2.0) for i in range(100)}
+
+
 def test_one_correction_rewrites_one_bucket(spark, tmp_path):
     # Made-up records and corrections; the second file corrects a single record.
     records = spark.range(1000).select(F.col("id").alias("RecordID"), F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut"))
