@@ -53,10 +53,13 @@ def mixed_document_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words; equal texts never share a sequence."""
-    docs = read_table(spark, data_dir, "documents")
-    return packing.pack(docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("length"), F.xxhash64("text").alias("cluster")),
-                        cluster_col="cluster")
+    """All documents packed into sequences of 2,048 words; near copies never share a sequence."""
+    # Rows without an id go by their text, so that their copies are kept apart too.
+    docs = read_table(spark, data_dir, "documents").withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    groups = near_duplicates.near_duplicates(docs, id_col="key").where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("cluster"))
+    lengths = docs.select("key", "doc_id", "source", F.size(words(F.col("text"))).alias("length"))
+    return packing.pack(lengths.join(groups, "key", "left"), cluster_col="cluster")
 
 
 def document_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
