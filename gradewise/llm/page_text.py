@@ -1,11 +1,15 @@
 """Main text of web pages, by deducing each host's page template.
 
-A page is read as a sequence of tokens: the text blocks at their element paths.  Over all pages of
-a host, a token's occurrence vector says in which pages it appears and how often.  Tokens with
-equal vectors form an equivalence class.  A class that most of the host's pages share is part of
-its template; classes that cover fewer pages nest inside it as variants.  What is left between the
-template's tokens are the slots that pages fill with their own text.  Slots inside elements that
-hold menus, forms, adverts or comments are passed over; within an article only those are.
+A page is read as a sequence of tokens: the text blocks at their element paths, inside articles and
+outside them.  Over all pages of a host, a token's occurrence vector says in which pages it appears
+and how often.  Tokens with equal vectors form an equivalence class.  A class is part of the template
+if each of its tokens fills its place in most pages that have this place; pages with an article and
+pages without one have places of their own, so a variant of the template is found beside the main one.
+Copies of an article form classes too, but their headings stand where other pages have other headings.
+
+Where a page shows a class in the template's order, what is left between its tokens are the slots that
+pages fill with their own text.  As a supplement, slots inside elements that hold menus, forms, adverts
+or comments are passed over, and so are those outside the article if a page has one.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gradewise.llm.storage import stored
 
-#: A host needs this many pages, and a class this share of them, before its tokens count as template.
+#: A place needs this many pages of a host, and a class this share of them, before its tokens count as template.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.6
 
@@ -97,10 +101,10 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         stack.append((name, over, article or root))
 
 
-def _slot(path: str) -> str:
-    """The path of the article that a block lies in."""
-    names = path.split("/")
-    return "/".join(names[:1 + next((i for i, name in enumerate(names) if name in ("article", "main")), len(names))])
+def block_tokens(blocks: list[tuple[str, str, bool]]) -> list[tuple[int, int]]:
+    """(place, token) of every block of a page."""
+    kind = "article" if any(article for _, _, article in blocks) else ""
+    return [(_hash(kind, path), _hash(kind, path, text)) for path, text, _ in blocks]
 
 
 def _page_host(url: str | None) -> str:
@@ -111,46 +115,57 @@ def _page_host(url: str | None) -> str:
 
 
 def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """host and the ``template`` tokens (hashes) that its pages share.
+    """host and its ``template``: the classes of tokens (hashes) that its pages share, each in page order.
 
     Occurrence vectors are compared by the exclusive-or of one hash per page and count, which adds up in
     partial aggregates, so a host with most of the pages is never gathered in one task.  A template
-    token lies in most pages of its host, so a host's list is no longer than about two pages.
+    token fills most pages that have its place, so a host's list does not grow with its pages.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, keys, marks = [], [], []
+            hosts, rows = [], []
             for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                host, counts = _page_host(url), {0: 1}  # token 0 counts the host's pages
-                for path, text, article in text_blocks(page or ""):
-                    token = _hash(_slot(path)) if article else _hash(path, text)
-                    counts[token] = 1 if article else counts.get(token, 0) + 1
-                mark = _hash(url or "", page or "")
-                hosts += [host] * len(counts)
-                keys += counts
-                marks += [_hash(str(mark), str(n)) for n in counts.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(marks, pa.int64())], ["host", "token", "mark"])
-
-    found = pages.select(url_col, html_col).mapInArrow(tokens, "host string, token long, mark long")
-    vectors = found.groupBy("host", "token").agg(F.count("*").alias("pages"), F.bit_xor("mark").alias("vector"))
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
-    totals = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    shared = classes.join(totals, "host").where((F.col("all_pages") >= TEMPLATE_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")))
-    return shared.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("template"))
-
-
-def main_text(page: str | None, template: set[int]) -> str:
-    """The page's own text, from the slots of its host's template.
-
-    That is the text of the article slots that the template has, or of the page's own article where the
-    host shows no pattern.  A page without an article keeps what is not part of the template.
+                found: dict[tuple[int, int], list[int]] = {}  # count and first position; a place is a token of itself
+                for at, (place, token) in enumerate(block_tokens(text_blocks(page or ""))):
+                    found.setdefault((place, place), [1, at])
+                    found.setdefault((place, token), [0, at])[0] += 1
+                page_hash = str(_hash(url or "", page or ""))
+                marks = {n: _hash(page_hash, str(n)) for n in {n for n, _ in found.values()}}
+                hosts += [_page_host(url)] * len(found)
+                rows += [(place, token, marks[n], at) for (place, token), (n, at) in found.items()]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["host", "place", "token", "mark", "at"])
+
+    found = pages.select(url_col, html_col).mapInArrow(tokens, "host string, place long, token long, mark long, at long")
+    vectors = found.groupBy("host", "place", "token").agg(F.count("*").alias("pages"), F.bit_xor("mark").alias("vector"), F.avg("at").alias("at"))
+    vectors = stored(vectors.where(F.col("pages") >= TEMPLATE_SHARE * TEMPLATE_PAGES), "page-tokens")
+    places = vectors.where("token = place").select("host", "place", F.col("pages").alias("all_pages"))
+    fills = (F.col("all_pages") >= TEMPLATE_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    classes = (vectors.where("token <> place").join(places, ["host", "place"]).groupBy("host", "pages", "vector")
+               .agg(F.array_sort(F.collect_list(F.struct("at", "token")))["token"].alias("tokens"), F.bool_and(fills).alias("shared")))
+    return classes.where("shared").groupBy("host").agg(F.collect_list("tokens").alias("template"))
+
+
+def main_text(page: str | None, template: list[list[int]]) -> str:
+    """The page's own text, from the slots between the tokens of its host's template.
+
+    If a page has an article, only slots inside it count.  An article of which the template would take
+    the larger part is a copy of others, and a page that shows nothing else has no slots: both stay whole.
     """
     blocks = text_blocks(page or "")
-    own = ([text for path, text, article in blocks if article and _hash(_slot(path)) in template]
-           or [text for _, text, article in blocks if article]
-           or [text for path, text, _ in blocks if _hash(path, text) not in template]
-           or [text for _, text, _ in blocks])
+    tokens = [token for _, token in block_tokens(blocks)]
+    first = {token: at for at, token in reversed([*enumerate(tokens)])}
+    shared: set[int] = set()
+    for members in template:
+        order = [first.get(token, -1) for token in members]
+        if order[0] >= 0 and order == sorted(order):
+            shared.update(members)
+    article = any(inside for _, _, inside in blocks)
+    body = [(text, token) for (_, text, inside), token in zip(blocks, tokens, strict=True) if inside or not article]
+    own = [text for text, token in body if token not in shared]
+    if not own or article and 2 * sum(map(len, own)) < sum(len(text) for text, _ in body):
+        own = [text for text, _ in body]
     return "\n".join(own)
 
 
@@ -166,7 +181,7 @@ def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, set(template or ())) for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            texts = [main_text(page, template or []) for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
