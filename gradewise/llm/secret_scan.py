@@ -2,14 +2,18 @@
 
 Known forms are assignments such as ``password = ...``, access-key ids and long hexadecimal runs.
 Beyond them, every long token of letters, digits and signs is tested against the alphabet of
-its inferred encoding (hexadecimal, base 32, alphanumeric or base 64):
+its inferred encoding (hexadecimal, letters of one case, base 32, alphanumeric or base 64):
 
 * chi-squared: are the alphabet's characters used evenly?  Words of a language are far from even,
   the further the longer the token, so the same evenness says more about a long token;
+* for hexadecimal, where words are as even as keys: how likely do so many letters all lie in A-F?
+* breaks between letters and digits and before capitals: words and numbers go on for some
+  characters, random ones change all the time;
 * runs above and below the middle of the alphabet, and serial correlation of neighbours: random
   characters show neither too few nor too many runs, and no correlation.
 
-A token's p-value is the chance that ordinary writing of its length looks as even.  Over all
+A token's p-value is the chance that ordinary writing of its length looks as random, by Fisher's
+method from evenness (or letters) and breaks.  Over all
 tokens of the corpus the Benjamini-Hochberg rule picks those to report, so that about
 ``false_share`` of them at most are ordinary writing.
 """
@@ -28,10 +32,13 @@ ASSIGN = "(?i)(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-_TOKEN = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+_TOKEN = "(?<![A-Za-z0-9+/_=-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/-_="
 #: Chance that two letters of ordinary writing are equal.
 _REPEAT = 0.065
+#: Share of the letters A-F in ordinary writing, and of neighbours in ordinary names and numbers with a break between them.
+_HEX_LETTERS = 0.32
+_BREAKS = 1 / 7
 _SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
 
 
@@ -55,10 +62,13 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
 def ordinary_p(token: Column) -> Column:
     """The chance that ordinary writing looks as random as this token; 1 if a test finds structure."""
     size = F.length(token)
-    letters = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+=*$"), 32)
+    letters = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^([a-z]+|[A-Z]+)$"), 26).when(token.rlike("^[A-Z2-7]+=*$"), 32)
                .when(token.rlike("^[A-Za-z0-9]+$"), 62).otherwise(64))
     codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
-    parts = F.struct(codes.alias("x"), size.cast("double").alias("n"), letters.cast("double").alias("a"))
+    # Every break is marked by a character of its own, so the marks are counted by length.
+    marked = F.regexp_replace(token, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])", " ")
+    breaks = (F.length(marked) - size) / (size - 1)
+    parts = F.struct(codes.alias("x"), breaks.alias("breaks"), F.length(F.regexp_replace(token, "[^A-Za-z]", "")).alias("letters"), size.cast("double").alias("n"), letters.cast("double").alias("a"))
 
     def battery(s: Column) -> Column:
         n, a = s["n"], s["a"]
@@ -67,6 +77,11 @@ def ordinary_p(token: Column) -> Column:
         chi = a / n * total(counts) - n
         writing = (a - 1) + (n - 1) * (a * _REPEAT - 1)
         even = (chi - writing) / F.sqrt(2 * (a - 1) + 4 * (n - 1) * F.greatest(a * _REPEAT - 1, F.lit(0.0)))
+        # The arcsine makes the spread of a share the same for all shares.
+        mixed = normal_cdf(2 * F.sqrt(n - 1) * (F.asin(F.lit(_BREAKS ** 0.5)) - F.asin(F.sqrt(s["breaks"]))))
+        alike = F.when(a == 16, F.pow(F.lit(_HEX_LETTERS), s["letters"])).otherwise(normal_cdf(even))
+        both = F.greatest(alike * mixed, F.lit(1e-30))
+        repeats = (a == 16) & (chi > (a - 1) + 4 * F.sqrt(2 * (a - 1)))
         mean = total(s["x"]) / n
         moved = F.transform(s["x"], lambda x: x - mean)
         spread = total(F.transform(moved, lambda x: x * x))
@@ -76,7 +91,7 @@ def ordinary_p(token: Column) -> Column:
         high = F.size(F.filter(moved, lambda x: x > 0)).cast("double")
         expected = 2 * high * (n - high) / n
         runs = (total(F.transform(turns, lambda t: t["turn"])) - expected) / F.sqrt(F.greatest(expected * (expected - 1) / n, F.lit(1e-9)))
-        return F.when((F.abs(serial) < 3.3) & (F.abs(runs) < 3.3), normal_cdf(even)).otherwise(1.0)
+        return F.when((F.abs(serial) < 3.3) & (F.abs(runs) < 3.3) & ~repeats, both * (1 - F.log(both))).otherwise(1.0)
 
     return bind(parts, battery)
 
