@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm import (line_dedup, mixing, near_duplicates, packing, page_text, quality_model, quality_rules, secret_scan,
-                           token_files, vector_search)
+from gradewise.llm import (line_dedup, mixing, near_duplicates, packing, page_text, phrase_mining, quality_model, quality_rules,
+                           secret_scan, token_files, token_packing, vector_search)
 from gradewise.llm.expressions import words
 from gradewise.session import work_dir
 from gradewise.sources.tables import read_table
@@ -62,6 +62,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(lengths.join(groups, "key", "left"), cluster_col="cluster")
 
 
+def packed_token_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document's token ids lies in full sequences of 2,048 tokens, with its checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_packing.pack_tokens(read_table(spark, data_dir, "documents"), tokenizer, limit=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def document_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, fixed-rule failures and the risk-controlled verdict for every document."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"), read_table(spark, data_dir, "labels"))
@@ -85,3 +92,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = rows.where(F.col("embedding").isNotNull()).where(finite).select("vec_id", steps.alias("components"))
     return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return phrase_mining.mine_phrases(read_table(spark, data_dir, "documents"))

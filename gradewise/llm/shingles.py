@@ -38,14 +38,14 @@ def _odd(n: int, salt: int) -> np.ndarray:
 _BYTE = np.where(_SPACE, np.uint64(0), _odd(256, 11)[_LOWER])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, texts) slices of a column, nulls as empty texts."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, texts) slices of a column of about ``size`` bytes, nulls as empty texts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield start, texts.slice(start, stop - start)
         start = stop
 

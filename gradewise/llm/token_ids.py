@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 _PLAIN = re.compile(r"(?:(?!<\|)[!-&(-~À-ÖØ-öø-ÿ])+")
 _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
@@ -33,14 +33,14 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._model = self._tokenizer.model
+        self._letters = {o: self._bytes.pre_tokenize_str(chr(o))[0][0] for o in range(0xC0, 0x100)}
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         ids = self._pieces.get(piece)
         if ids is None:
-            mapped = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
-            ids = _packed([t.id for t in self._model.tokenize(mapped)])
+            ids = _packed([t.id for t in self._model.tokenize(piece if piece.isascii() else piece.translate(self._letters))])
             self._pieces[piece] = ids
         return ids
 
@@ -63,14 +63,13 @@ class WordEncoder:
                 memory.clear()
         words = pc.ascii_split_whitespace(texts)
         flat = words.flatten().dictionary_encode()
-        known = [self._word(w) for w in flat.dictionary.to_pylist()]
-        sizes = np.array([len(x) >> 2 for x in known] + [1], np.int64)
-        store = np.frombuffer(b"".join(known) + np.array([end_id], "<u4").tobytes(), "<u4")
-        begins = np.cumsum(sizes) - sizes
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        codes = np.insert(flat.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts), len(known))
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        ids = store[np.arange(ends[-1]) + np.repeat(begins[codes] - ends + lengths, lengths)]
-        last = np.cumsum(counts + 1) - 1
-        return ids, np.diff(ends[last], prepend=0)
+        known = [self._word(w) for w in flat.dictionary.to_pylist()] + [_packed([end_id])]
+        bounds = np.cumsum([0, *map(len, known)]) >> 2
+        store = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(known), "<u4")))
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        codes = np.full(ends[-1], len(known) - 1, np.int32)
+        inside = np.ones(len(codes), bool)
+        inside[ends - 1] = False
+        codes[inside] = flat.indices.to_numpy(zero_copy_only=False)
+        ids = store.take(pa.array(codes)).flatten().to_numpy(zero_copy_only=False)
+        return ids, np.diff(np.cumsum(np.diff(bounds)[codes])[ends - 1], prepend=0)
