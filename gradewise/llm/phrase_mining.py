@@ -62,7 +62,9 @@ def _word_occurrences(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.
     raw = _PLAIN[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]]
     offsets = offsets - offsets[0]
     begins = ~_PART[raw]
-    begins[1:] &= _PART[raw[:-1]] | np.isin(np.arange(1, len(raw)), offsets)
+    begins[1:] &= _PART[raw[:-1]]
+    edges = offsets[:-1][offsets[:-1] < len(raw)]
+    begins[edges] = ~_PART[raw[edges]]
     starts = np.flatnonzero(begins)
     text = np.searchsorted(offsets, starts, "right") - 1
     places = np.arange(len(starts)) + np.searchsorted(np.flatnonzero(raw == 10), starts) + text
