@@ -16,10 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewise.operators.timelines import known_around
 
 # Domain rules in the order they are checked; the first failing rule names a bad row.
 RULES = ("gpa_range", "attendance_range", "goout_range", "age_range", "flag_value", "unknown_school")
 UPDATABLE = ("GPA", "AttendanceRate", "GoOut")
+# Smallest and largest value of each column with a domain.
+DOMAINS = {"GPA": (0, 4), "AttendanceRate": (0, 1), "GoOut": (1, 5), "Age": (10, 25), "Romantic": (0, 1), "Extracurricular": (0, 1)}
 
 
 def _outside(c: Column, lo: float, hi: float) -> Column:
@@ -28,17 +31,24 @@ def _outside(c: Column, lo: float, hi: float) -> Column:
 
 def failed_rule(known_school: Column) -> Column:
     """Name of the first domain rule a record breaks, or null for a valid record."""
-    def flag(c: Column) -> Column:
-        return c.isNotNull() & ~c.isin(0, 1)
-
-    return (F.when(_outside(F.col("GPA"), 0, 4), F.lit("gpa_range"))
-            .when(_outside(F.col("AttendanceRate"), 0, 1), F.lit("attendance_range"))
-            .when(_outside(F.col("GoOut"), 1, 5), F.lit("goout_range"))
-            .when(_outside(F.col("Age"), 10, 25), F.lit("age_range"))
-            .when(flag(F.col("Romantic")) | flag(F.col("Extracurricular")), F.lit("flag_value"))
+    def broken(c: str) -> Column:
+        return _outside(F.col(c), *DOMAINS[c])
+
+    return (F.when(broken("GPA"), F.lit("gpa_range"))
+            .when(broken("AttendanceRate"), F.lit("attendance_range"))
+            .when(broken("GoOut"), F.lit("goout_range"))
+            .when(broken("Age"), F.lit("age_range"))
+            .when(broken("Romantic") | broken("Extracurricular"), F.lit("flag_value"))
             .when(F.col("SchoolID").isNotNull() & ~known_school, F.lit("unknown_school")))
 
 
+def known_measure(name: str) -> Column:
+    """The column as a double, null where it is missing, NaN or outside its domain."""
+    c = F.col(name)
+    bad = _outside(c, *DOMAINS[name]) if name in DOMAINS else F.isnan(c.cast("double"))
+    return F.when(~bad, c.cast("double"))
+
+
 def tag_failed_rule(records: DataFrame, schools: DataFrame) -> DataFrame:
     """Records with a ``failed_rule`` column (null when every rule holds)."""
     ids = schools.select(F.col("SchoolID").alias("__sid")).distinct()
@@ -109,3 +119,58 @@ def apply_updates(records: DataFrame, updates: DataFrame) -> DataFrame:
 def rows_loaded_after(records: DataFrame, cutoff) -> DataFrame:
     """One row per RecordID first loaded after ``cutoff`` (copies are identical, LoadedAt too)."""
     return dedup_records(records.where(F.col("LoadedAt") > F.lit(cutoff)))
+
+
+def correction_versions(updates: DataFrame, fields: Sequence[str] = UPDATABLE) -> DataFrame:
+    """The corrections of each record in order, each with the values in force after it.
+
+    Columns: RecordID, ``version`` (1, 2, ...), ``valid_from`` (ChangedAt), ``valid_to`` (the next version's), ``deleted``, and per
+    field a struct ``set_<field>``: its last value since the last DELETE.  The struct is null if no correction has set the
+    field, and holds null if a DELETE came after the last one that did.
+    """
+    deleted = F.col("Op") == "DELETE"
+    # A DELETE takes back what was set before: it counts as a known value, which is null.
+    marks = [F.when(deleted | ((F.col("Op") == "UPDATE") & F.col(f).isNotNull()), F.struct(F.when(~deleted, F.col(f)).alias("v"))).alias(f"set_{f}") for f in fields]
+    changes = updates.dropDuplicates(["UpdateID"]).select("RecordID", "ChangedAt", "UpdateID", deleted.alias("deleted"), *marks)
+    seen = known_around(changes, "RecordID", ["ChangedAt", "UpdateID"], before=[f"set_{f}" for f in fields], after=["ChangedAt"], place="version")
+    return seen.select("RecordID", "version", F.col("ChangedAt").alias("valid_from"), F.col("ChangedAt_after").alias("valid_to"), "deleted",
+                       *(F.coalesce(f"set_{f}", f"set_{f}_before").alias(f"set_{f}") for f in fields))
+
+
+def record_history(records: DataFrame, updates: DataFrame, fields: Sequence[str] = UPDATABLE) -> DataFrame:
+    """Every version of every record: 0 as delivered, k after its first k corrections.
+
+    A version is valid from ``valid_from`` (null for version 0) until before ``valid_to`` (null for the last).  ``deleted`` versions have no
+    values.  Corrections of unknown records are left out; repeated rows and the order of arrival change nothing.
+    """
+    base = dedup_records(records.select("RecordID", *fields))
+    changes = correction_versions(updates, fields).withColumnRenamed("RecordID", "__rid")
+    joined = base.join(changes, base["RecordID"] == changes["__rid"], "left")
+    start = F.lit(None).cast("timestamp")
+    delivered = F.struct(F.lit(0).alias("version"), start.alias("valid_from"), F.col("valid_from").alias("valid_to"), F.lit(False).alias("deleted"),
+                         *(F.col(f).alias(f) for f in fields))
+    values = [F.when(~F.col("deleted"), F.coalesce(f"set_{f}.v", f)).alias(f) for f in fields]
+    changed = F.struct("version", "valid_from", "valid_to", "deleted", *values)
+    # The row of a record's first correction also brings the version before it.
+    versions = (F.when(F.col("version").isNull(), F.array(delivered)).when(F.col("version") == 1, F.array(delivered, changed)).otherwise(F.array(changed)))
+    return joined.select("RecordID", F.inline(versions))
+
+
+def records_at(history: DataFrame, moment) -> DataFrame:
+    """The versions in force at a moment; deleted records are absent."""
+    at = F.lit(moment)
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at)) & ~F.col("deleted"))
+
+
+def fill_from_neighbours(records: DataFrame, columns: Sequence[str], unknown: str = "Unknown") -> DataFrame:
+    """One row per RecordID whose missing ``columns`` take the student's nearest known value.
+
+    The nearest earlier record with a value comes first, then the nearest later one, then the text ``unknown``.  Each column is filled on its
+    own, from stored values only; ``n_filled`` counts the columns that were missing.
+    """
+    once = dedup_records(records.select("RecordID", "StudentID", "RecordedAt", *columns))
+    around = known_around(once, "StudentID", ["RecordedAt", "RecordID"], before=columns, after=columns)
+    missing = [F.col(c).isNull().cast("int") for c in columns]
+    return around.select("RecordID", "StudentID", *(F.coalesce(c, f"{c}_before", f"{c}_after", F.lit(unknown)).alias(c) for c in columns),
+                         sum(missing[1:], missing[0]).alias("n_filled"))

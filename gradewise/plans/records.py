@@ -149,6 +149,23 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("__rid").isNotNull().alias("record_known"))
 
 
+def history_job(records: DataFrame, updates: DataFrame, out_dir: str) -> int:
+    """Write every version of every record to ``history``, replacing earlier content; return the number of versions."""
+    return write_parquet(rec.record_history(records, updates), f"{out_dir}/history")
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record with the time it was valid, written as a table."""
+    out = work_dir(spark, "record_history")
+    history_job(read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, UPDATES), out)
+    return spark.read.parquet(f"{out}/history")
+
+
+def filled_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender, race and parents' education of every record, missing ones filled from the student's other records."""
+    return rec.fill_from_neighbours(read_table(spark, data_dir, RECORDS), ["Gender", "Race", "ParentalEducation"])
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 _FAILED_RULE_SQL = """
@@ -209,3 +226,30 @@ SELECT RecordID, count(*) AS n_updates, count(*) FILTER (WHERE Op = 'DELETE') AS
        RecordID IN (SELECT RecordID FROM student_records) AS record_known
 FROM u GROUP BY RecordID
 """
+
+RECORD_HISTORY_SQL = """
+WITH base AS (SELECT DISTINCT RecordID, GPA, AttendanceRate, GoOut FROM student_records),
+u AS (SELECT DISTINCT * FROM student_updates WHERE RecordID IN (SELECT RecordID FROM base)),
+placed AS (SELECT *, row_number() OVER o AS version, lead(ChangedAt) OVER o AS valid_to, count(*) FILTER (WHERE Op = 'DELETE') OVER o AS life
+           FROM u WINDOW o AS (PARTITION BY RecordID ORDER BY ChangedAt, UpdateID)),
+since AS (SELECT RecordID, version, ChangedAt AS valid_from, valid_to, Op = 'DELETE' AS deleted,
+                 last_value(GPA IGNORE NULLS) OVER l AS GPA, last_value(AttendanceRate IGNORE NULLS) OVER l AS AttendanceRate, last_value(GoOut IGNORE NULLS) OVER l AS GoOut
+          FROM placed WINDOW l AS (PARTITION BY RecordID, life ORDER BY version))
+SELECT RecordID, 0 AS version, CAST(NULL AS TIMESTAMPTZ) AS valid_from, (SELECT min(ChangedAt) FROM u WHERE u.RecordID = base.RecordID) AS valid_to,
+       false AS deleted, GPA, AttendanceRate, GoOut FROM base
+UNION ALL
+SELECT RecordID, s.version, s.valid_from, s.valid_to, s.deleted, CASE WHEN NOT s.deleted THEN coalesce(s.GPA, b.GPA) END,
+       CASE WHEN NOT s.deleted THEN coalesce(s.AttendanceRate, b.AttendanceRate) END, CASE WHEN NOT s.deleted THEN coalesce(s.GoOut, b.GoOut) END
+FROM since s JOIN base b USING (RecordID)
+"""
+
+FILLED_ATTRIBUTES_SQL = """
+WITH r AS (SELECT DISTINCT RecordID, StudentID, RecordedAt, Gender, Race, ParentalEducation FROM student_records)
+SELECT RecordID, StudentID,
+       coalesce(Gender, last_value(Gender IGNORE NULLS) OVER b, first_value(Gender IGNORE NULLS) OVER a, 'Unknown') AS Gender,
+       coalesce(Race, last_value(Race IGNORE NULLS) OVER b, first_value(Race IGNORE NULLS) OVER a, 'Unknown') AS Race,
+       coalesce(ParentalEducation, last_value(ParentalEducation IGNORE NULLS) OVER b, first_value(ParentalEducation IGNORE NULLS) OVER a, 'Unknown') AS ParentalEducation,
+       (Gender IS NULL)::INT + (Race IS NULL)::INT + (ParentalEducation IS NULL)::INT AS n_filled
+FROM r WINDOW b AS (PARTITION BY StudentID ORDER BY RecordedAt, RecordID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+              a AS (PARTITION BY StudentID ORDER BY RecordedAt, RecordID ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
