@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import attendance_share
+from gradewise.operators.records import dedup_records, known_measure
+from gradewise.session import checkpoint_root
 
 FIT_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "Absences", "GoOut", "Romantic", "Extracurricular")
 CLASSIFIER_FEATURES = ("AttendanceRate", "StudyTimeWeekly", "Absences", "GoOut", "Romantic", "Extracurricular", "Age")
@@ -132,3 +134,31 @@ def student_segments(df: DataFrame, k: int = 4, seed: int = 7, features: Sequenc
     centre_df = df.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "segment int, centre array<double>")
     return assigned, centre_df
+
+
+def forecast_latest(records: DataFrame) -> DataFrame:
+    """Each student's latest GPA beside a forecast of it from the student's earlier ones.
+
+    A student's mean so far is drawn towards the mean of all students, the more so the fewer records it rests on.  How much follows
+    from how far students differ from each other and from themselves (an empirical Bayes estimate).  Both are learnt from
+    earlier records alone, so no latest GPA has any influence on a forecast.  Students need two records with a GPA from 0 to 4;
+    repeated deliveries count once.
+    """
+    checkpoint_root(records.sparkSession)
+    at = F.struct("RecordedAt", "RecordID")
+    rows = dedup_records(records.select("StudentID", "RecordID", "RecordedAt", known_measure("GPA").alias("GPA")).where("GPA IS NOT NULL"))
+    latest = rows.groupBy("StudentID").agg(F.max(at).alias("last"), F.max_by("GPA", at).alias("actual_GPA"))
+    earlier = (rows.join(latest, "StudentID").where(at < F.col("last")).groupBy("StudentID")
+               .agg(F.first("last.RecordID").alias("RecordID"), F.first("actual_GPA").alias("actual_GPA"), F.count("GPA").alias("n_earlier"),
+                    F.avg("GPA").alias("mean"), F.var_pop("GPA").alias("var"))).checkpoint()
+    n, mean, var = F.col("n_earlier"), F.col("mean"), F.col("var")
+    known = earlier.agg(F.sum(n).alias("rows"), F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean"), F.sum(n - 1).alias("free"), F.sum(n * var).alias("within")).first()
+    overall = known["mean"] or 0.0
+    spread = earlier.agg(F.sum(n * (var + (mean - overall) * (mean - overall)))).first()[0] or 0.0
+    total = spread / max(1, (known["rows"] or 0) - 1)
+    # Without a student who has two earlier records, half of the spread is taken to lie within students.
+    within = known["within"] / known["free"] if known["free"] else total / 2
+    between = max(total - within, 0.0)
+    weight = F.coalesce(F.try_divide(n * between, n * between + within), F.lit(1.0))
+    forecast = F.least(F.greatest(overall + (mean - overall) * weight, F.lit(0.0)), F.lit(4.0))
+    return earlier.select("StudentID", "RecordID", "n_earlier", "actual_GPA", forecast.alias("predicted_GPA"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.timelines import known_around
@@ -174,3 +174,21 @@ def fill_from_neighbours(records: DataFrame, columns: Sequence[str], unknown: st
     missing = [F.col(c).isNull().cast("int") for c in columns]
     return around.select("RecordID", "StudentID", *(F.coalesce(c, f"{c}_before", f"{c}_after", F.lit(unknown)).alias(c) for c in columns),
                          sum(missing[1:], missing[0]).alias("n_filled"))
+
+
+def reconcile(exported: DataFrame, recorded: DataFrame, member: str = "StudentID", group: str = "SchoolID") -> DataFrame:
+    """Per group: distinct members on the exported and the recorded side, and how the sides agree.
+
+    The exported members split into those also recorded in the group (``n_matched``), those recorded elsewhere only
+    (``n_elsewhere``, a null group included) and those not recorded at all (``n_unknown``); ``n_not_exported`` are recorded in the group
+    without being exported for it.  Each (member, group) pair is reduced to one row first, so repeated rows cost no more than their scan.
+    """
+    sides = (exported.select(member, group, F.lit(True).alias("__e"), F.lit(False).alias("__r"))
+             .unionByName(recorded.select(member, group, F.lit(False).alias("__e"), F.lit(True).alias("__r"))))
+    pairs = sides.groupBy(member, group).agg(F.bool_or("__e").alias("__e"), F.bool_or("__r").alias("__r"))
+    # A member has at most one row per group here.
+    pairs = pairs.withColumn("__known", F.max("__r").over(Window.partitionBy(member))).where(F.col(group).isNotNull())
+    e, r, known, named = F.col("__e"), F.col("__r"), F.col("__known"), F.col(member).isNotNull()
+    return pairs.groupBy(group).agg(
+        F.count_if(named & e).alias("n_exported"), F.count_if(named & e & r).alias("n_matched"), F.count_if(named & e & ~r & known).alias("n_elsewhere"),
+        F.count_if(named & e & ~known).alias("n_unknown"), F.count_if(named & r & ~e).alias("n_not_exported"))

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators.profile import profile_schema
+from gradewise.operators.records import reconcile
 from gradewise.plans.profiling import write_profile
+from gradewise.plans.report import RECORDS
 from gradewise.session import work_dir
 from gradewise.sources import exports
 from gradewise.sources.csv import csv_append, csv_data_lines, csv_scan
@@ -90,3 +92,8 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {r.column_name: r.data_type for r in exports.infer_types(lines).collect()}
     parsed = exports.parse_with_types(lines, types)
     return write_profile(parsed, work_dir(spark, "profile_exports"))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school: students in its exported files against students in its records."""
+    return reconcile(exports.ingest_lines(_lines(spark, data_dir)), read_table(spark, data_dir, RECORDS))

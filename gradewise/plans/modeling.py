@@ -29,3 +29,8 @@ def student_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's k-means segment with the mean attributes it was clustered on."""
     assigned, _ = models.student_segments(read_table(spark, data_dir, RECORDS))
     return assigned.drop("scaled")
+
+
+def gpa_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's latest GPA and its forecast from the student's earlier records."""
+    return models.forecast_latest(read_table(spark, data_dir, RECORDS))

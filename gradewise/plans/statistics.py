@@ -13,6 +13,8 @@ from gradewise.functions.columns import attendance_share, percentage
 from gradewise.functions.thresholds import parse_thresholds, thresholds_predicate
 from gradewise.operators import aggregates as agg
 from gradewise.operators.filters import fill_nulls, filter_above_mean, filter_below_mean, threshold_filter
+from gradewise.operators.measures import compare_sides, correlations
+from gradewise.operators.records import known_measure
 from gradewise.plans.report import DEFAULT_BOUNDS, RECORDS, stats_table
 from gradewise.sources.tables import read_table
 
@@ -278,6 +280,20 @@ def school_capacity_load(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n_students") / seats * 100).alias("load_percentage"), (F.col("n_students") > seats).alias("over_capacity")))
 
 
+MEASURES = ("Absences", "Age", "AttendanceRate", "Extracurricular", "GPA", "GoOut", "Romantic", "StudyTimeWeekly")
+PROFILED = ("Age", "Romantic", "GoOut", "AttendanceRate", "StudyTimeWeekly", "Absences", "Extracurricular")
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every two numeric measures over the records that have both within their domains."""
+    return correlations(read_table(spark, data_dir, RECORDS), {m: known_measure(m) for m in MEASURES})
+
+
+def perfect_gpa_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure: how records with a perfect GPA differ in the mean from all others with a GPA."""
+    return compare_sides(read_table(spark, data_dir, RECORDS), known_measure("GPA") == 4.0, {m: known_measure(m) for m in PROFILED}, ("perfect", "other"))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 GOOUT_ALL_MODES_SQL = """
@@ -483,3 +499,23 @@ SELECT s.SchoolID, r.Term, any_value(s.SchoolName) AS SchoolName, any_value(s.Ca
        CASE WHEN any_value(s.Capacity) > 0 THEN count(DISTINCT r.StudentID) > any_value(s.Capacity) END AS over_capacity
 FROM student_records r JOIN schools s USING (SchoolID) GROUP BY s.SchoolID, r.Term
 """
+
+_KNOWN_MEASURES_SQL = """
+SELECT CAST(Absences AS DOUBLE) AS Absences, CASE WHEN Age BETWEEN 10 AND 25 THEN Age END AS Age,
+       CASE WHEN AttendanceRate BETWEEN 0 AND 1 AND NOT isnan(AttendanceRate) THEN AttendanceRate END AS AttendanceRate,
+       CASE WHEN Extracurricular IN (0, 1) THEN Extracurricular END AS Extracurricular, CASE WHEN GPA BETWEEN 0 AND 4 AND NOT isnan(GPA) THEN GPA END AS GPA,
+       CASE WHEN GoOut BETWEEN 1 AND 5 THEN GoOut END AS GoOut, CASE WHEN Romantic IN (0, 1) THEN Romantic END AS Romantic,
+       CASE WHEN NOT isnan(StudyTimeWeekly) THEN StudyTimeWeekly END AS StudyTimeWeekly
+FROM student_records
+"""
+
+MEASURE_CORRELATIONS_SQL = f"WITH known AS ({_KNOWN_MEASURES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS n_rows, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation "
+    f"FROM known WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:])
+
+PERFECT_GPA_PROFILE_SQL = f"WITH known AS ({_KNOWN_MEASURES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, count({m}) FILTER (WHERE GPA = 4) AS n_perfect, avg({m}) FILTER (WHERE GPA = 4) AS avg_perfect, "
+    f"count({m}) FILTER (WHERE GPA <> 4) AS n_other, avg({m}) FILTER (WHERE GPA <> 4) AS avg_other, "
+    f"avg({m}) FILTER (WHERE GPA = 4) - avg({m}) FILTER (WHERE GPA <> 4) AS difference FROM known"
+    for m in PROFILED)
