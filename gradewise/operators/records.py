@@ -84,24 +84,32 @@ def summarize_updates(updates: DataFrame, fields: Sequence[str] = UPDATABLE) ->
     return updates.groupBy("RecordID").agg(*aggs)
 
 
+def merged_summary(parts: DataFrame) -> DataFrame:
+    """One summary from the rows of several; equal to summarising all their updates together."""
+    cols = [c for c in parts.columns if c != "RecordID"]
+    return parts.groupBy("RecordID").agg(*[F.max(c).alias(c) for c in cols])
+
+
 def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two update summaries; equal to summarising both update sets together."""
-    cols = [c for c in a.columns if c != "RecordID"]
-    return a.unionByName(b).groupBy("RecordID").agg(*[F.max(c).alias(c) for c in cols])
+    return merged_summary(a.unionByName(b))
 
 
-def apply_summary(base: DataFrame, summary: DataFrame, fields: Sequence[str] = UPDATABLE) -> DataFrame:
-    """Current records: deleted ones dropped, each field from its last UPDATE after the last DELETE."""
+def apply_summary(base: DataFrame, summary: DataFrame, fields: Sequence[str] = UPDATABLE, deleted: str | None = None) -> DataFrame:
+    """Current records: deleted ones dropped, each field from its last UPDATE after the last DELETE.
+
+    With ``deleted``, deleted records stay and that column marks them.
+    """
     s = summary.withColumnRenamed("RecordID", "__rid")
     joined = base.join(s, base["RecordID"] == s["__rid"], "left")
     alive = F.col("__last").isNull() | (F.col("__last.Op") != "DELETE")
-    out = joined.where(alive)
+    out = joined.withColumn(deleted, ~alive) if deleted else joined.where(alive)
     for f in fields:
         setter = F.col(f"__set_{f}")
         after_delete = F.col("__last_delete").isNull() | (
             F.struct(setter["ChangedAt"], setter["UpdateID"]) > F.col("__last_delete"))
         out = out.withColumn(f, F.when(setter.isNotNull() & after_delete, setter["v"]).otherwise(F.col(f)))
-    return out.select(*base.columns)
+    return out.select(*base.columns, *([deleted] if deleted else []))
 
 
 def unknown_update_count(records: DataFrame, updates: DataFrame) -> DataFrame:

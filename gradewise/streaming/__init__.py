@@ -2,7 +2,6 @@
 
 Every job reads a streaming DataFrame, keeps its progress in a checkpoint folder and
 writes either an append-only file sink (exactly-once through the sink's log) or, through
-``foreachBatch``, a new version of a result table per micro-batch.  A version is written
-under its batch id, so a batch replayed after a failure rewrites the same version, and
-the commit log only ever points at complete versions.
+``foreachBatch``, a result table that each micro-batch brings up to date.  What a batch writes is
+named by its number or computed anew, so a batch replayed after a failure changes nothing.
 """

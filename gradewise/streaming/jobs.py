@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from gradewise.functions.columns import percentage
 from gradewise.functions.thresholds import parse_thresholds, thresholds_predicate
@@ -22,7 +22,7 @@ from gradewise.operators import records as rec
 from gradewise.operators.filters import filter_equal
 from gradewise.sources import exports
 from gradewise.sources.sinks import TIMESTAMP_FORMAT
-from gradewise.streaming.versions import BatchVersions, BucketedVersions
+from gradewise.streaming.tables import BatchRuns, read_result, write_result
 
 AVAILABLE_NOW = {"availableNow": True}
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,22 +80,16 @@ def hourly_school_counts_stream(records: DataFrame, out: str, checkpoint: str, l
 
 # ---- maintained result tables ------------------------------------------------------------
 
-def _complete_to_versions(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Small aggregates: each micro-batch emits the complete result, stored as a new version."""
-    versions: dict[str, BatchVersions] = {}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        v = versions.setdefault("v", BatchVersions(batch.sparkSession, out, batch.schema))
-        v.commit(batch, batch_id)
-
-    return _start(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+def _keep_result(aggregated: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Small aggregates: each micro-batch emits the complete result, which becomes the table's newest state."""
+    return _start(aggregated.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: write_result(batch, out, batch_id)), checkpoint, trigger)
 
 
 def perfect_rate_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Rows and GPA == 4.0 rows per GoOut, kept current (state: one row per GoOut value)."""
     counts = records.groupBy("GoOut").agg(F.count(F.lit(1)).alias("total_count"),
                                           F.count_if(F.col("GPA") == 4.0).alias("perfect_gpa_count"))
-    return _complete_to_versions(counts, out, checkpoint, trigger)
+    return _keep_result(counts, out, checkpoint, trigger)
 
 
 def daily_intake_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -103,43 +97,40 @@ def daily_intake_stream(records: DataFrame, out: str, checkpoint: str, trigger:
     day = F.date_from_unix_date(F.floor(F.unix_micros("LoadedAt") / 86_400_000_000).cast("int"))
     counts = records.groupBy(day.alias("load_date"), F.substring_index("SourceFile", "/", 1).alias("system")) \
         .agg(F.count(F.lit(1)).alias("n_rows"))
-    return _complete_to_versions(counts, out, checkpoint, trigger)
+    return _keep_result(counts, out, checkpoint, trigger)
 
 
-def read_versions(spark: SparkSession, out: str, schema) -> DataFrame:
-    return BatchVersions(spark, out, schema).current()
+def daily_intake_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_result(spark, out, "load_date date, system string, n_rows bigint")
 
 
 def perfect_rate_result(spark: SparkSession, out: str) -> DataFrame:
-    counts = read_versions(spark, out, "GoOut int, total_count bigint, perfect_gpa_count bigint")
+    counts = read_result(spark, out, "GoOut int, total_count bigint, perfect_gpa_count bigint")
     return counts.withColumn("perfect_gpa_percentage", percentage("perfect_gpa_count", "total_count")) \
         .orderBy(F.col("GoOut").asc_nulls_first())
 
 
-def group_histogram_stream(records: DataFrame, out: str, checkpoint: str, keys: Sequence[str] = ("Romantic", "Race"),
-                           measure: str = "GPA", trigger: dict | None = None) -> StreamingQuery:
-    """Keep the value histogram ``(keys, measure) -> count`` current; statistics derive from it.
+def group_stats_stream(records: DataFrame, out: str, checkpoint: str, keys: Sequence[str] = ("Romantic", "Race"),
+                       measure: str = "GPA", trigger: dict | None = None) -> StreamingQuery:
+    """Keep the statistics of ``measure`` per group current: ``out/stats`` holds them as of the last micro-batch.
 
-    Each micro-batch writes only its own histogram to ``batch=<id>`` (replaced if the batch
-    is replayed), so a batch costs work proportional to its rows; ``read_histogram`` adds
-    the batch histograms up, null-safe on keys and value.
+    Exact medians and modes need every value's count, so each batch adds its own histogram ``(keys, measure) -> n`` to merged runs of
+    earlier ones and derives the statistics from a few runs, however many batches have arrived.
     """
     names = [*keys, measure]
+    runs = BatchRuns(f"{out}/histogram", lambda parts: parts.groupBy(*names).agg(F.sum("n").alias("n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-        part.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        part = runs.add(batch.groupBy(*names).agg(F.count(F.lit(1)).alias("n")), batch_id)
+        write_result(stats_from_histogram(runs.read(batch.sparkSession, part.schema, batch_id), keys, measure), f"{out}/stats", batch_id)
 
     return _start(records.select(*names).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def read_histogram(spark: SparkSession, out: str, schema: str, keys: Sequence[str], measure: str) -> DataFrame:
-    """The histogram written by ``group_histogram_stream``: counts summed over all batches."""
-    try:
-        parts = spark.read.schema(f"{schema}, batch long").parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return parts.groupBy(*keys, measure).agg(F.sum("n").alias("n"))
+def group_stats_result(spark: SparkSession, out: str, keys: str = "Romantic int, Race string", measure: str = "GPA") -> DataFrame:
+    """The statistics that ``group_stats_stream`` keeps; ``keys`` names the key columns with their types."""
+    names = [f"{kind}_{measure} double" for kind in ("avg", "std", "var", "max", "min", "median", "mode")]
+    return read_result(spark, f"{out}/stats", ", ".join([keys, *names]))
 
 
 def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
@@ -149,44 +140,46 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], measure: str) ->
     return agg.restore_keys(agg.histogram_stats(counted, kc, measure, "__rows").drop("__rows"), keys, kc)
 
 
-def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: str,
+def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: str, buckets: int = 64,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Upsert corrections into the current records table, bucket by bucket.
+    """Upsert corrections into the current records table ``out/current``, bucket by bucket.
 
-    ``out/summary`` keeps the per-record update summary (merged with ``max``, so late,
-    reordered and redelivered updates have no extra effect); ``out/current`` is the current
-    table.  Both are bucketed by RecordID, and a batch rewrites only the buckets of the records it
-    corrects.  The first batch writes all buckets from the base records, even if it holds no corrections.
+    The first batch writes the base records to ``out/base``, partitioned into ``buckets`` by RecordID; choose their number so that one bucket
+    is a task's work.  Each batch stores a summary of its corrections, then replaces the buckets that they touch: base records with
+    everything that all summaries say about them.  Summaries merge with ``max``, so late, reordered, redelivered and repeated
+    corrections have no extra effect.  Deleted records stay in the table, marked, so that a bucket that loses its last record is replaced too.
     """
-    records = rec.dedup_records(base)
-    summary_schema = rec.summarize_updates(base.sparkSession.createDataFrame([], updates.schema)).schema
+    bucket = F.pmod(F.xxhash64("RecordID"), F.lit(buckets)).cast("int")
+    runs = BatchRuns(f"{out}/corrections", rec.merged_summary, partition_by="bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summary = BucketedVersions(spark, f"{out}/summary", summary_schema, "RecordID")
-        current = BucketedVersions(spark, f"{out}/current", records.schema, "RecordID")
-        part = rec.summarize_updates(batch)
-        touched = summary.touched(part)
-        first = current.read(batch_id) is None
-        if not touched and not first:
-            return
-        if touched:
-            known = summary.read(batch_id, touched)
-            summary.commit(part if known is None else rec.merge_summaries(known, part), batch_id, touched)
-        if first:
-            touched = current.touched(records)
-        merged = summary.read(batch_id + 1, touched)
-        if merged is None:
-            merged = part
-        current.commit(rec.apply_summary(records.where(current.bucket.isin(touched)), merged), batch_id, touched)
+        part = runs.add(rec.summarize_updates(batch).withColumn("bucket", bucket), batch_id)
+        stored = spark.read.schema(StructType([*base.schema.fields, StructField("bucket", IntegerType())]))
+        if batch_id == 0:
+            rows = rec.dedup_records(base).withColumn("bucket", bucket)
+            rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/base")
+            touched = F.lit(True)
+        else:
+            chosen = [r.bucket for r in part.select("bucket").distinct().collect()]
+            if not chosen:
+                return
+            touched = F.col("bucket").isin(chosen)
+        known = runs.read(spark, part.schema, batch_id).where(touched).drop("bucket")
+        current = rec.apply_summary(stored.parquet(f"{out}/base").where(touched), known, deleted="deleted")
+        (current.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{out}/current"))
 
     return _start(updates.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def current_records(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The current table that ``updates_stream`` maintains; empty before its first batch."""
-    table = BucketedVersions(spark, f"{out}/current", schema, "RecordID").read()
-    return spark.createDataFrame([], schema) if table is None else table
+    try:
+        table = spark.read.schema(StructType([*schema.fields, StructField("deleted", BooleanType())])).parquet(f"{out}/current")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return table.where(~F.col("deleted")).select(schema.names)
 
 
 def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

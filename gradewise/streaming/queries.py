@@ -60,15 +60,14 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving rows per UTC load day and delivering system."""
     out, ck = _folders(spark, "stream_daily_intake")
     jobs.run(jobs.daily_intake_stream(table_stream(spark, data_dir, RECORDS), out, ck))
-    return jobs.read_versions(spark, out, "load_date date, system string, n_rows bigint")
+    return jobs.daily_intake_result(spark, out)
 
 
 def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GPA statistics per Romantic and Race from the histogram kept current as records arrive."""
+    """GPA statistics per Romantic and Race, kept current as records arrive."""
     out, ck = _folders(spark, "stream_group_stats")
-    jobs.run(jobs.group_histogram_stream(table_stream(spark, data_dir, RECORDS), out, ck))
-    hist = jobs.read_histogram(spark, out, "Romantic int, Race string, GPA double, n bigint", ["Romantic", "Race"], "GPA")
-    return jobs.stats_from_histogram(hist, ["Romantic", "Race"], "GPA")
+    jobs.run(jobs.group_stats_stream(table_stream(spark, data_dir, RECORDS), out, ck))
+    return jobs.group_stats_result(spark, out)
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:

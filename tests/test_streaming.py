@@ -14,6 +14,7 @@ from gradewise.plans import ingest, report
 from gradewise.plans.report import RECORDS
 from gradewise.sources.tables import read_table
 from gradewise.streaming import jobs
+from gradewise.streaming.tables import BatchRuns
 from gradewise.sources.sinks import read_json
 from tests.oracle import assert_same_rows
 
@@ -73,15 +74,27 @@ def test_group_stats_with_restart(spark, arrivals, tmp_path):
     def stream():
         return _stream(spark, src, "", records.schema)
 
-    jobs.run(jobs.group_histogram_stream(stream(), out, ck))
+    jobs.run(jobs.group_stats_stream(stream(), out, ck))
+    seen = spark.read.schema(records.schema).option("recursiveFileLookup", True).parquet(*(f"{root}/records/{n}" for n in names[: N_FILES // 2]))
+    assert_same_rows(jobs.group_stats_result(spark, out).collect(), report.stats_table(seen).collect(), rel=1e-9)
     for name in names[N_FILES // 2:]:
         os.symlink(f"{root}/records/{name}", f"{src}/{name}")
-    jobs.run(jobs.group_histogram_stream(stream(), out, ck))
-    jobs.run(jobs.group_histogram_stream(stream(), out, ck))  # nothing new: nothing repeated
-    hist = jobs.read_histogram(spark, out, "Romantic int, Race string, GPA double, n bigint", ["Romantic", "Race"], "GPA")
-    assert hist.agg(F.sum("n")).first()[0] == records.count()
-    got = jobs.stats_from_histogram(hist, ["Romantic", "Race"], "GPA").collect()
-    assert_same_rows(got, report.stats_table(records).collect(), rel=1e-9)
+    jobs.run(jobs.group_stats_stream(stream(), out, ck))
+    jobs.run(jobs.group_stats_stream(stream(), out, ck))  # nothing new: nothing repeated
+    assert_same_rows(jobs.group_stats_result(spark, out).collect(), report.stats_table(records).collect(), rel=1e-9)
+
+
+def test_runs_stay_few_and_repeated_batches_change_nothing(spark, tmp_path):
+    runs = BatchRuns(str(tmp_path), lambda parts: parts.groupBy("k").agg(F.sum("n").alias("n")), fan_in=3)
+    part = lambda i: spark.createDataFrame([(i % 2, 1), (None, i)], "k int, n long").coalesce(1)
+    for i in range(10):
+        runs.add(part(i), i)
+        if i in (2, 8):
+            runs.add(part(i), i)  # as after a failure
+        got = {r.k: r.n for r in runs.read(spark, part(0).schema, i).collect()}
+        assert got == {k: n for k, n in ((0, i // 2 + 1), (1, (i + 1) // 2), (None, i * (i + 1) // 2)) if n or k is None}
+        assert len(list(runs._runs(i + 1))) <= 5
+    assert [p.removeprefix(f"{tmp_path}/") for p in runs._runs(10)] == ["level=2/batch=8", "level=0/batch=9"]
 
 
 def test_updates_stream_matches_batch(spark, arrivals, tmp_path):
@@ -97,7 +110,7 @@ def test_updates_stream_matches_batch(spark, arrivals, tmp_path):
 def test_daily_intake_and_windows(spark, arrivals, tmp_path):
     data, root, records, _ = arrivals
     jobs.run(jobs.daily_intake_stream(_stream(spark, root, "records", records.schema), str(tmp_path / "i"), str(tmp_path / "ic")))
-    got = jobs.read_versions(spark, str(tmp_path / "i"), "load_date date, system string, n_rows bigint")
+    got = jobs.daily_intake_result(spark, str(tmp_path / "i"))
     assert got.agg(F.sum("n_rows")).first()[0] == records.count()
     jobs.run(jobs.hourly_school_counts_stream(_stream(spark, root, "records", records.schema), str(tmp_path / "w"), str(tmp_path / "wc")))
     windows = spark.read.parquet(str(tmp_path / "w"))
@@ -173,10 +186,26 @@ def test_one_correction_rewrites_one_bucket(spark, tmp_path):
     schema = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRate double, GoOut int, ChangedAt timestamp"
     at = dt.datetime(2025, 3, 10)
     landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    files = []
     for rows in ([(1, 5, "UPDATE", 3.0, None, None, at), (2, 6, "DELETE", None, None, None, at)], [(3, 7, "UPDATE", 4.0, None, None, at)]):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         jobs.run(jobs.updates_stream(records, spark.readStream.schema(schema).parquet(landing), out, checkpoint))
-    assert len(list((tmp_path / "out/current/v=0").glob("bucket=*"))) == 64
-    assert len(list((tmp_path / "out/current/v=1").glob("bucket=*"))) == 1
+        files.append({p.parent.name: p.name for p in (tmp_path / "out/current").glob("bucket=*/*.parquet")})
+    assert len(files[0]) == len(files[1]) == 64
+    assert sum(files[1][bucket] != name for bucket, name in files[0].items()) == 1
     got = {r.RecordID: r.GPA for r in jobs.current_records(spark, out, records.schema).collect()}
     assert got == {i: {5: 3.0, 7: 4.0}.get(i, 2.0) for i in range(1000) if i != 6}
+
+
+def test_a_bucket_that_loses_its_last_record_is_replaced(spark, tmp_path):
+    # Made-up records and corrections: two records in two buckets, one deleted by the second file and revived by the third.
+    records = spark.range(2).select(F.col("id").alias("RecordID"), F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut"))
+    schema = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRate double, GoOut int, ChangedAt timestamp"
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    at = lambda hour: dt.datetime(2025, 3, 10, hour)
+    steps = [((1, 0, "UPDATE", 3.0, None, None, at(1)), {0: 3.0, 1: 2.0}), ((2, 1, "DELETE", None, None, None, at(2)), {0: 3.0}),
+             ((3, 1, "UPDATE", 4.0, None, None, at(3)), {0: 3.0, 1: 4.0})]
+    for row, expected in steps:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(jobs.updates_stream(records, spark.readStream.schema(schema).parquet(landing), out, checkpoint))
+        assert {r.RecordID: r.GPA for r in jobs.current_records(spark, out, records.schema).collect()} == expected
