@@ -45,8 +45,8 @@ class LineRuns:
         self._first = [F.min("first").alias("first")] if firsts else []
 
     def add(self, batch: DataFrame) -> None:
-        """Count a batch of documents, given by ``id`` and distinct line ``keys``, into a new run; merge full levels upwards."""
-        lines = batch.select(F.col("id").alias("first"), F.explode("keys").alias("key"))
+        """Count a batch of documents, given by ``id`` and their lines' ``keys``, into a new run; merge full levels upwards."""
+        lines = batch.select(F.col("id").alias("first"), F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
         run = lines.groupBy("key").agg(F.count("*").alias("documents"), *self._first)
         level = 0
         while True:
@@ -72,20 +72,21 @@ class LineRuns:
 def drop_lines(docs: DataFrame, held: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines in ``keys``, plus ``n_lines`` (before) and ``n_dropped``.
 
-    ``held`` has the ``id`` and the distinct line ``keys`` of every document.  Only they meet the keys to
-    drop; each text then meets the few keys found in it once.  A null or empty text is one empty line and
-    comes back empty.  If ``keys`` names the ``first`` id of each, that document keeps the line.  Rows that repeat an id, and rows whose id is null, are treated by their own texts:
-    a key that is dropped in one text is dropped in all.
+    ``held`` has the ``id``, the hash ``text`` and the line ``keys`` (in order, null for a blank line) of every document.  Only they meet the
+    keys to drop; the texts get the numbers of the lines to leave out, and the work for a text grows with its length alone.  A null or
+    empty text is one empty line and comes back empty.  If ``keys`` names the ``first`` id of each, that document keeps the line.  Rows
+    that repeat an id, and rows whose id is null, are treated by their own texts.
     """
-    pairs = held.select(F.col("id").alias("__id"), F.explode("keys").alias("key"))
-    met = pairs.join(keys, "key")
+    lines = held.select(F.col("id").alias("__id"), F.col("text").alias("__text"), F.posexplode("keys").alias("line", "key"))
+    met = lines.where("key IS NOT NULL").join(keys, "key")
     if "first" in keys.columns:
         met = met.where(~F.col("__id").eqNullSafe(F.col("first")))
-    found = met.groupBy("__id").agg(F.collect_set("key").alias("__keys"))
-    left = F.filter("__lines", lambda _, i: ~F.coalesce(F.array_contains("__keys", F.get("__line_keys", i)), F.lit(False)))
-    return (docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
-            .withColumns({"__lines": _lines(F.col(text_col)), "__line_keys": F.when(F.col("__keys").isNotNull(), _line_keys(F.col(text_col)))})
-            .withColumn("__left", F.when(F.col("__keys").isNull(), F.col("__lines")).otherwise(left))
+    found = met.groupBy("__id", "__text").agg(F.collect_set("line").alias("__drop"))
+    # Set operations hash their elements, unlike a search for each line.
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__drop")
+    left = F.when(F.col("__drop").isNull(), F.col("__lines")).otherwise(F.transform(kept, lambda i: F.get("__lines", i)))
+    return (docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__text")), "left")
+            .withColumn("__lines", _lines(F.col(text_col))).withColumn("__left", left)
             .select(*(F.array_join("__left", "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
                     F.size("__lines").cast("long").alias("n_lines"),
                     (F.size("__lines") - F.size("__left")).cast("long").alias("n_dropped")))
@@ -100,8 +101,8 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, id_col: str =
     The texts are read once for their line keys, which are stored and added in ``batches``; the result
     is the same for any number of them.
     """
-    keys = F.array_compact(F.array_distinct(_line_keys(F.col(text_col))))
-    held = stored(docs.select(F.col(id_col).alias("id"), F.pmod(F.xxhash64(text_col), F.lit(batches)).alias("batch"), keys.alias("keys")), "line-keys")
+    text = F.xxhash64(text_col)
+    held = stored(docs.select(F.col(id_col).alias("id"), text.alias("text"), F.pmod(text, F.lit(batches)).alias("batch"), _line_keys(F.col(text_col)).alias("keys")), "line-keys")
     runs = LineRuns(firsts=keep_first)
     for batch in range(batches):
         runs.add(held.where(F.col("batch") == batch))
