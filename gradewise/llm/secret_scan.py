@@ -40,23 +40,38 @@ _REPEAT = 0.065
 _HEX_LETTERS = 0.32
 _BREAKS = 1 / 7
 _SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
+_PARTS = "array<struct<gap:int,found:string>>"
 
 
-def matches(text: Column, pattern: str, kind: int) -> Column:
-    """Start, kind, end (exclusive) and text of all matches, in code points."""
+def matches(text: Column, pattern: str) -> Column:
+    """All matches in order, each with the number of characters between it and the one before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
+    pairs = F.filter(F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("found"))), lambda x: x["found"].isNotNull())
+    return F.when(text.rlike(pattern), pairs).otherwise(F.array().cast(_PARTS))
 
-    def step(s: Column, x: Column) -> Column:
-        start = s["at"] + x["gap"]
-        end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["found"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(s["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("found"))), lambda x: x["found"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(pairs, start, step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+def spans(scanned: DataFrame) -> DataFrame:
+    """row, start, kind, end and text of every match, from the ``row`` and the arrays ``matches`` (by kind) of each document.
+
+    Matches become rows of their own, whose places are running sums, so a text with very many of them takes no longer per match.
+    """
+    pairs = scanned.select("row", F.posexplode("matches").alias("kind", "m")).select("row", "kind", F.posexplode("m").alias("place", "m")).select("row", "kind", "place", "m.*")
+    end = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    placed = pairs.withColumn("end", end).select("row", (F.col("end") - F.length("found")).alias("start"), "kind", "end", F.col("found").alias("text"))
+    long = (F.when(F.col("kind") == 0, F.length(F.regexp_extract("text", ASSIGN, 2)) >= 12).when(F.col("kind") == 1, F.length("text") >= 18).otherwise(True))
+    return placed.where(long)
+
+
+def apart_from_known(found: DataFrame) -> DataFrame:
+    """The spans without those tokens that overlap a known form: one look back and one ahead in the order of their starts."""
+    known = F.col("kind") < 3
+    before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    reach, coming = F.max(F.when(known, F.col("end"))).over(before), F.min(F.when(known, F.col("start"))).over(after)
+    looked = found.withColumns({"reach": reach, "coming": coming})
+    overlaps = F.coalesce(F.col("reach") > F.col("start"), F.lit(False)) | F.coalesce(F.col("coming") < F.col("end"), F.lit(False))
+    return looked.where(known | ~overlaps).drop("reach", "coming")
 
 
 def ordinary_p(token: Column) -> Column:
@@ -103,19 +118,15 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     overlap, and random tokens do not overlap known forms.  Null and empty texts hold no secrets.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    value = lambda s: F.length(F.regexp_extract(s["text"], ASSIGN, 2))
-    scanned = docs.select(
-        F.col(id_col), F.concat(F.filter(matches(text, ASSIGN, 0), lambda s: value(s) >= 12),
-                                F.filter(matches(text, ACCESS, 1), lambda s: s["end"] - s["start"] >= 18),
-                                matches(text, HEX, 2)).alias("known"),
-        matches(text, _TOKEN, 3).alias("tokens"))
-    apart = lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-    rated = scanned.withColumn("tokens", F.transform(F.filter("tokens", apart), lambda t: F.struct(t.alias("span"), ordinary_p(t["text"]).alias("p"))))
-    rated = stored(rated, "secret-candidates")
+    patterns = (ASSIGN, ACCESS, HEX, _TOKEN)
+    scanned = stored(docs.select(F.col(id_col), F.monotonically_increasing_id().alias("row"), F.array(*(matches(text, p) for p in patterns)).alias("matches")), "secret-matches")
+    found = apart_from_known(spans(scanned))
+    rated = stored(found.withColumn("p", F.when(F.col("kind") == 3, ordinary_p(F.col("text")))), "secret-candidates")
     # Benjamini-Hochberg over p-values counted in 2,000 logarithmic steps, so the ranking stays one small table.
-    steps = rated.select(F.explode("tokens.p").alias("p")).groupBy(F.ceil(F.log10(F.greatest("p", F.lit(1e-10))) * 200).alias("step")).count()
+    steps = rated.where("p IS NOT NULL").groupBy(F.ceil(F.log10(F.greatest("p", F.lit(1e-10))) * 200).alias("step")).count()
     ranked = steps.withColumn("rank", F.sum("count").over(Window.orderBy("step"))).withColumn("all", F.sum("count").over(Window.partitionBy()))
     last = ranked.where(F.pow(F.lit(10.0), F.col("step") / 200) * F.col("all") <= false_share * F.col("rank")).agg(F.max("step")).first()[0]
     limit = 10 ** (last / 200) if last is not None else -1.0
-    random = F.transform(F.filter("tokens", lambda t: t["p"] <= limit), lambda t: t["span"])
-    return rated.select(id_col, F.array_sort(F.concat("known", random)).alias("secrets"))
+    secrets = (rated.where(F.col("p").isNull() | (F.col("p") <= limit)).groupBy("row")
+               .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "text"))).alias("secrets")))
+    return scanned.select(id_col, "row").join(secrets, "row", "left").select(id_col, F.coalesce("secrets", F.array().cast(_SPANS)).alias("secrets"))
