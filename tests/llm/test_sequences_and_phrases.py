@@ -7,11 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gradewise.llm import corpus_queries, periodic_runs, phrase_mining, token_packing
+from gradewise.llm.token_ids import WordEncoder
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -146,3 +148,15 @@ def test_scores_beyond_64_bits_are_exact(spark):
     a, left, right = 3_000_000_019, 3_000_000_021, 9_000_000_007
     row = spark.sql(f"SELECT {a}L AS f, array({left}L, {a}L) AS heads, array({right}L, {a}L) AS tails")
     assert row.select(phrase_mining._weakest_cut(2)["score"]).first()[0] == 10**6 * a * a // (left * right)
+
+
+def test_encoder_follows_each_tokenizer_file():
+    texts = ["It's  12 o'clock,\tÉlodie — naïve café!", "", " a  b\n", "ABC abc <|endoftext|> x", "don't STOP"]
+    for name, by_words in (("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        with open(path, encoding="utf-8") as file:
+            encoder = WordEncoder(file.read())
+        assert encoder._by_words == by_words
+        ids, sizes = encoder.encode(pa.array(texts, pa.large_string()), 1)
+        expected = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
