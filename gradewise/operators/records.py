@@ -200,3 +200,42 @@ def reconcile(exported: DataFrame, recorded: DataFrame, member: str = "StudentID
     return pairs.groupBy(group).agg(
         F.count_if(named & e).alias("n_exported"), F.count_if(named & e & r).alias("n_matched"), F.count_if(named & e & ~r & known).alias("n_elsewhere"),
         F.count_if(named & e & ~known).alias("n_unknown"), F.count_if(named & r & ~e).alias("n_not_exported"))
+
+
+def grade_change_audit(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Per school: its records, and how corrections changed GPAs already recorded, above all to a perfect 4.0.
+
+    A change is a version of ``history`` whose GPA differs from the version just before it, both within 0 to 4.  Versions meet by their
+    numbers, and changes are summed per record before they meet the schools.
+    """
+    versions = history.select("RecordID", "version", known_measure("GPA").alias("after"))
+    earlier = versions.select("RecordID", (F.col("version") + 1).alias("version"), F.col("after").alias("before"))
+    before, after = F.col("before"), F.col("after")
+    changes = (versions.join(earlier, ["RecordID", "version"]).where(before != after).groupBy(F.col("RecordID").alias("__rid"))
+               .agg(F.count_if(after > before).alias("raised"), F.count_if(after < before).alias("lowered"), F.count_if(after == 4).alias("perfect"),
+                    F.sum(before).alias("before"), F.sum(after).alias("after")))
+    base = dedup_records(records.select("RecordID", "SchoolID"))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    total = count("raised") + count("lowered")
+    return base.join(changes, base["RecordID"] == changes["__rid"], "left").groupBy("SchoolID").agg(
+        F.count("*").alias("n_records"), count("raised").alias("n_raised"), count("lowered").alias("n_lowered"), count("perfect").alias("n_to_perfect"),
+        F.try_divide(F.sum("before"), total).alias("avg_GPA_before"), F.try_divide(F.sum("after"), total).alias("avg_GPA_after"))
+
+
+def student_flow(records: DataFrame) -> DataFrame:
+    """Per school and term: its students, and how many are new, stayed, came from another school, go to another one, or are seen last.
+
+    A student's place in a term is the school of the last record in it.  A null school is a school of its own; terms without a record are
+    passed over.
+    """
+    at = F.struct("RecordedAt", "RecordID")
+    places = records.groupBy("StudentID", "Term").agg(F.max_by("SchoolID", at).alias("SchoolID"), F.max(at).alias("at"))
+    # A student has one row per term here, so no window grows with the records.
+    order = Window.partitionBy("StudentID").orderBy("at")
+    school = F.struct("SchoolID")
+    places = places.withColumns({"came": F.lag(school).over(order), "goes": F.lead(school).over(order)})
+    here = lambda side: F.col(f"{side}.SchoolID").eqNullSafe(F.col("SchoolID"))
+    return places.groupBy("SchoolID", "Term").agg(
+        F.count("*").alias("n_students"), F.count_if(F.col("came").isNull()).alias("n_new"), F.count_if(F.col("came").isNotNull() & here("came")).alias("n_stayed"),
+        F.count_if(F.col("came").isNotNull() & ~here("came")).alias("n_transferred_in"), F.count_if(F.col("goes").isNotNull() & ~here("goes")).alias("n_transferred_out"),
+        F.count_if(F.col("goes").isNull()).alias("n_last"))

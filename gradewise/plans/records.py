@@ -166,6 +166,16 @@ def filled_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.fill_from_neighbours(read_table(spark, data_dir, RECORDS), ["Gender", "Race", "ParentalEducation"])
 
 
+def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school: how corrections raised or lowered grades already recorded, and made them perfect."""
+    return rec.grade_change_audit(read_table(spark, data_dir, RECORDS), record_history(spark, data_dir))
+
+
+def school_student_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and term: students who are new, stayed, or changed schools."""
+    return rec.student_flow(read_table(spark, data_dir, RECORDS))
+
+
 # ---- DuckDB SQL stating the same results, used by the tests ------------------------------
 
 _FAILED_RULE_SQL = """
@@ -253,3 +263,26 @@ SELECT RecordID, StudentID,
 FROM r WINDOW b AS (PARTITION BY StudentID ORDER BY RecordedAt, RecordID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
               a AS (PARTITION BY StudentID ORDER BY RecordedAt, RecordID ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 """
+
+GRADE_CHANGE_AUDIT_SQL = f"""
+WITH history AS ({RECORD_HISTORY_SQL}),
+graded AS (SELECT RecordID, version, CASE WHEN GPA BETWEEN 0 AND 4 AND NOT isnan(GPA) THEN GPA END AS GPA FROM history),
+steps AS (SELECT RecordID, GPA AS after, lag(GPA) OVER (PARTITION BY RecordID ORDER BY version) AS before FROM graded),
+changes AS (SELECT * FROM steps WHERE before <> after),
+schools_of AS (SELECT DISTINCT RecordID, SchoolID FROM student_records)
+SELECT s.SchoolID, count(DISTINCT s.RecordID) AS n_records, count(*) FILTER (WHERE after > before) AS n_raised,
+       count(*) FILTER (WHERE after < before) AS n_lowered, count(*) FILTER (WHERE after = 4) AS n_to_perfect,
+       avg(before) AS avg_GPA_before, avg(after) AS avg_GPA_after
+FROM schools_of s LEFT JOIN changes c USING (RecordID) GROUP BY s.SchoolID
+"""
+
+SCHOOL_STUDENT_FLOW_SQL = """
+WITH places AS (SELECT StudentID, Term, SchoolID, RecordedAt, RecordID FROM student_records
+                QUALIFY row_number() OVER (PARTITION BY StudentID, Term ORDER BY RecordedAt DESC, RecordID DESC) = 1),
+moves AS (SELECT SchoolID, Term, lag(coalesce(SchoolID, -1)) OVER o AS came, lead(coalesce(SchoolID, -1)) OVER o AS goes, coalesce(SchoolID, -1) AS here
+          FROM places WINDOW o AS (PARTITION BY StudentID ORDER BY RecordedAt, RecordID))
+SELECT SchoolID, Term, count(*) AS n_students, count(*) FILTER (WHERE came IS NULL) AS n_new, count(*) FILTER (WHERE came = here) AS n_stayed,
+       count(*) FILTER (WHERE came <> here) AS n_transferred_in, count(*) FILTER (WHERE goes <> here) AS n_transferred_out,
+       count(*) FILTER (WHERE goes IS NULL) AS n_last
+FROM moves GROUP BY SchoolID, Term
+"""

@@ -37,3 +37,18 @@ def test_local_report_and_profile_jobs(spark, tmp_path):
     assert {"report", "shape", "type_counts", "string_values", "duplicates"} <= set(os.listdir(tmp_path / "profile"))
     dup = spark.read.json(str(tmp_path / "profile" / "duplicates"))
     assert dup.count() == 1
+
+
+def test_no_bounds_no_keys_and_csv_copy(spark, tmp_path):
+    # Made-up student rows written as a CSV export.
+    src = tmp_path / "exports"
+    src.mkdir()
+    (src / "a.csv").write_text("Romantic,Race,GoOut,AttendanceRate,Age,GPA\n0,A,3,0.80,15,2.0\n1,B,1,0.95,16,4.0\n")
+    cli.main(["report", "--dataset", str(src), "--format", "csv", "--out", str(tmp_path / "out"), "--no-threshold", "--no-group"])
+    assert spark.read.json(str(tmp_path / "out/threshold")).count() == 2
+    assert [(r.avg_GPA, r.median_GPA) for r in spark.read.json(str(tmp_path / "out/group")).collect()] == [(3.0, 3.0)]
+    for times in (1, 2):
+        cli.main(["csv-copy", "--dataset", str(src), "--out", str(tmp_path / "copy")])
+        assert spark.read.csv(str(tmp_path / "copy")).count() == 2 * times
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--dataset", str(src), "--out", str(tmp_path / "out"), "--no-group", "--group", "Race"])

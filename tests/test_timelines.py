@@ -46,8 +46,9 @@ def test_known_around_with_one_group_over_many_ranges(spark, partitions):
     assert got == plain_around(rows)
 
 
-@pytest.mark.parametrize("query,sql", [(plans.record_history, plans.RECORD_HISTORY_SQL), (plans.filled_attributes, plans.FILLED_ATTRIBUTES_SQL)],
-                         ids=["history", "filled"])
+@pytest.mark.parametrize("query,sql", [(plans.record_history, plans.RECORD_HISTORY_SQL), (plans.filled_attributes, plans.FILLED_ATTRIBUTES_SQL),
+                                       (plans.grade_change_audit, plans.GRADE_CHANGE_AUDIT_SQL), (plans.school_student_flow, plans.SCHOOL_STUDENT_FLOW_SQL)],
+                         ids=["history", "filled", "grade_changes", "student_flow"])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_equals_sql(spark, query, sql, dataset):
     compare_query(spark, query, sql, _dir(dataset))
