@@ -3,11 +3,14 @@
 1. Documents with equal shingle sets are one node, so thousands of exact copies cost one comparison.
 2. Nodes that agree in a band of their signatures share a bucket.  In a small bucket all pairs are
    candidates.
-3. A crowded bucket has a hub, the node found in the most crowded company.  Every member is kept as
-   its difference from the hub's set.  Members close to the hub are linked through it.  For any other
-   member x and any member y, a link needs more than about half of y's differences in common, so it is
-   enough to look up the rarer half of them: no link is lost and no group is compared pair by pair.
-4. Two sets differ in at least as many items as their parity sketches differ in bits, which rules out
+3. In a crowded bucket, nodes that agree in a second band too are compared with one of them.  These few
+   links already tie most large groups together, and what is tied needs no further comparison.
+4. A crowded bucket that still holds several components has a hub, a node of the largest of them.  Every
+   member is kept as its difference from the hub's set.  Members close to the hub are linked through it.
+   For any member x and any member y that is neither close to the hub nor tied to it, a link needs more
+   than about half of x's differences in common, so it is enough to look up the rarer half of them: no
+   link between components is lost and no group is compared pair by pair.
+5. Two sets differ in at least as many items as their parity sketches differ in bits, which rules out
    most candidates for certain.  The others are confirmed on their full shingle sets, and links are
    merged into components.
 """
@@ -101,20 +104,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "items_a", "items_b").mapInArrow(verify, "a long, b long")
 
 
+def _close_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a node with one of those that agree with it in two neighbouring bands: a few for each node."""
+    after = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
+    keyed = nodes.select("sketch", F.explode(F.arrays_zip("bands", after.alias("after"))).alias("k")).select("sketch", F.xxhash64("k.bands", "k.after").alias("key"))
+    # A centre of its own for every key, so that the pairs do not all meet in the same few nodes.
+    centres = keyed.groupBy("key").agg(F.min_by("sketch", F.xxhash64("key", "sketch.node")).alias("x"), F.count("*").alias("size")).where("size > 1")
+    pairs = keyed.withColumnRenamed("sketch", "y").join(centres, "key").where((F.col("x.node") != F.col("y.node")) & _possible("x", "y", percent))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _stars(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """(hub, node, tied) for the members of every crowded bucket with several components; ``tied`` ones are in the hub's."""
+    company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
+    placed = stored(crowded.join(company, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-members")
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.max_by("node", F.struct("company", -F.col("node"))).alias("hub"))
+    hubs = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.max_by(F.struct("hub", "component"), F.struct("n", -F.col("component"))).alias("most"))
+            .where("parts > 1").select("key", "most.hub", F.col("most.component").alias("main")))
+    return placed.join(hubs, "key").where("node <> hub").select("hub", "node", (F.col("component") == F.col("main")).alias("tied")).distinct()
+
+
 def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per (hub, node): whether they are linked, the node's difference from the hub, and the number of
-    rarest differences that must be looked up."""
+    """Per (hub, node): whether they are linked or tied, the node's difference from the hub, and the number
+    of rarest differences that must be looked up."""
     apart = (100 - percent) / (100 + percent)
-    joined = stars.join(sets.toDF("hub", "hub_items"), "hub").join(sets.toDF("node", "items"), "node").select("hub", "node", "hub_items", "items")
+    joined = stars.join(sets.toDF("hub", "hub_items"), "hub").join(sets.toDF("node", "items"), "node").select("hub", "node", "hub_items", "items", "tied")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, looked_up, rest = [], [], []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+            for x, y, tied in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), strict=True):
                 x, y = x.values.to_numpy(), y.values.to_numpy()
                 rest.append(np.setxor1d(x, y, assume_unique=True))
                 both = (len(x) + len(y) - len(rest[-1])) // 2
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+                linked.append(tied or 100 * both >= percent * (len(x) + len(y) - both))
                 # Rounded down a little further, so that rounding never shortens the list.
                 needed = int(np.floor((len(rest[-1]) + apart * (len(x) - len(y))) / 2 - 1e-6)) + 1
                 looked_up.append(len(rest[-1]) - max(needed, 1) + 1)
@@ -125,7 +148,7 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _around_hubs(differences: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs inside crowded buckets that their hubs do not link."""
+    """Candidate pairs of different components inside crowded buckets that their hubs do not link."""
     items = differences.select("hub", "node", "linked", F.explode("rest").alias("item"))
     counts = items.groupBy("hub", "item").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("loose"))
     shared = stored(items.join(counts.where("n > 1 and loose > 0"), ["hub", "item"]), "shared-differences")
@@ -137,7 +160,7 @@ def _around_hubs(differences: DataFrame, sketches: DataFrame, percent: int) -> D
                  .select("hub", F.col("sketch").alias("x"), F.explode(F.slice(F.array_sort("known"), F.lit(1), length)).alias("found"))
                  .select("hub", "x", F.col("found.item").alias("item")))
     loose = shared.where(~F.col("linked")).join(sketches, "node").select(F.col("hub").alias("hub_y"), F.col("item").alias("item_y"), F.col("sketch").alias("y"))
-    met = looked_up.join(loose, (F.col("hub") == F.col("hub_y")) & (F.col("item") == F.col("item_y")) & (F.col("x.node") != F.col("y.node")) & _possible("x", "y", percent))
+    met = looked_up.join(loose, (F.col("hub") == F.col("hub_y")) & (F.col("item") == F.col("item_y")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", percent))
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -167,26 +190,25 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     pairs = (small.select(F.col("key").alias("key_x"), F.col("sketch").alias("x")).join(
         small.select(F.col("key").alias("key_y"), F.col("sketch").alias("y")),
         (F.col("key_x") == F.col("key_y")) & (F.col("x.node") < F.col("y.node")) & _possible("x", "y", percent))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     crowded = members.where(F.col("size") > SMALL_BUCKET)
-    company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
-    hubs = crowded.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("hub"))
-    stars = stored(crowded.join(hubs, "key").where("node <> hub").select("hub", "node").distinct(), "hubs")
+    pairs = pairs.union(_close_pairs(nodes.join(crowded.select("node").distinct(), "node", "left_semi"), percent))
 
-    alike = stored(pairs, "candidates")
-    wanted = alike.select("a").union(alike.select("b")).union(stars.select("hub")).union(stars.select("node")).toDF("node").distinct()
+    alike = stored(pairs.distinct(), "candidates")
+    wanted = alike.select("a").union(alike.select("b")).union(crowded.select("node")).toDF("node").distinct()
     sets = _sets(docs, wanted, id_col, text_col, words)
-    differences = _differences(stars, sets, percent)
-    around = _around_hubs(differences, sketches, percent)
-    links = (_confirmed(alike.union(around).distinct(), sets, percent)
-             .union(differences.where("linked").select("hub", "node")))
     # Rows that repeat an id tie the sets of its texts together.
     own = rows.where((F.col("n_shingles") > 0) & F.col("id").isNotNull()).select("id", "low", "high").join(nodes.select("low", "high", "node"), ["low", "high"])
     own = stored(own.select("id", "low", "high", "node"), "documents-of-sets")
     several = own.groupBy("id").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("least", "id")
     several = own.join(several, "id").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    groups = connected_components(links.union(several))
+    groups = connected_components(_confirmed(alike, sets, percent).union(several))
+
+    differences = _differences(stored(_stars(crowded, groups), "hubs"), sets, percent)
+    found = differences.select("node").distinct().join(sketches, "node").join(groups, "node", "left")
+    found = found.select("node", F.struct("sketch.*", F.coalesce("component", "node").alias("component")).alias("sketch"))
+    around = _confirmed(_around_hubs(differences, found, percent), sets, percent)
+    groups = connected_components(groups.toDF("a", "b").union(differences.where("linked").select("hub", "node")).union(around))
     placed = own.join(groups, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     found = rows.select("id", "n_shingles").join(placed, "id", "left")
     component = F.coalesce("component_id", "id")
