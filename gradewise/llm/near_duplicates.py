@@ -204,11 +204,13 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     several = own.join(several, "id").select(F.col("node").alias("a"), F.col("least").alias("b"))
     groups = connected_components(_confirmed(alike, sets, percent).union(several))
 
-    differences = _differences(stored(_stars(crowded, groups), "hubs"), sets, percent)
-    found = differences.select("node").distinct().join(sketches, "node").join(groups, "node", "left")
-    found = found.select("node", F.struct("sketch.*", F.coalesce("component", "node").alias("component")).alias("sketch"))
-    around = _confirmed(_around_hubs(differences, found, percent), sets, percent)
-    groups = connected_components(groups.toDF("a", "b").union(differences.where("linked").select("hub", "node")).union(around))
+    stars = stored(_stars(crowded, groups), "hubs")
+    if not stars.isEmpty():
+        differences = _differences(stars, sets, percent)
+        found = differences.select("node").distinct().join(sketches, "node").join(groups, "node", "left")
+        found = found.select("node", F.struct("sketch.*", F.coalesce("component", "node").alias("component")).alias("sketch"))
+        around = _confirmed(_around_hubs(differences, found, percent), sets, percent)
+        groups = connected_components(groups.toDF("a", "b").union(differences.where("linked").select("hub", "node")).union(around))
     placed = own.join(groups, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     found = rows.select("id", "n_shingles").join(placed, "id", "left")
     component = F.coalesce("component_id", "id")
