@@ -1,33 +1,46 @@
-"""Comparisons of many numeric measures in one pass over the rows."""
+"""Comparisons of many numeric measures in one or two passes over the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def correlations(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Pearson correlation of every two measures over the rows where both are known, with the number of those rows.
 
-    ``measures`` names double columns that are null where a value is missing.  All pairs are partial aggregates of a single
-    pass, so one row of sums leaves each task.  The correlation is null with fewer than two rows or if a measure does not vary.
+    ``measures`` names double columns that are null where a value is missing.  The correlation is null with fewer than two rows or
+    if a measure does not vary.
+
+    Rows that know the same measures are summed up together, so that no pair has to look for missing values of its own.  A first pass
+    finds the means of each such group and a second one sums products of distances from them; few small rows leave each task.
     """
-    values = df.select(*(c.alias(name) for name, c in measures.items()))
     pairs = list(combinations(measures, 2))
-    aggregates = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        used = [F.when(both, F.col(c)) for c in (a, b)]
-        varies = [F.max(c) > F.min(c) for c in used]
-        # The built-in correlation fails on measures that do not vary.
-        r = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(used[0]) * F.var_pop(used[1])))
-        r = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
-        aggregates.append(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.count_if(both).alias("n_rows"),
-                                   F.when(varies[0] & varies[1], r).alias("correlation")).alias(f"pair_{i}"))
-    return values.agg(*aggregates).select(F.inline(F.array(*(f"pair_{i}" for i in range(len(pairs))))))
+    known = F.concat(*(F.when(F.col(m).isNull(), "0").otherwise("1") for m in measures))
+    values = df.select(*(c.alias(m) for m, c in measures.items())).withColumn("__known", known)
+    means = values.groupBy("__known").agg(*(F.avg(m).alias(f"__mean_{m}") for m in measures))
+    off = {m: F.col(m) - F.col(f"__mean_{m}") for m in measures}
+    groups = values.join(F.broadcast(means), "__known").groupBy("__known").agg(
+        F.count("*").alias("n"),
+        *(F.struct(F.min(m).alias("low"), F.max(m).alias("high"), F.avg(m).alias("mean"), F.sum(off[m] * off[m]).alias("squares")).alias(m) for m in measures),
+        *(F.sum(off[a] * off[b]).alias(f"__pair_{i}") for i, (a, b) in enumerate(pairs)))
+    parts = groups.select("n", F.inline(F.array(*(
+        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"__pair_{i}").alias("products"))
+        for i, (a, b) in enumerate(pairs))))).where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
+    # Groups have different means: their distances from the pair's own means count for all their rows.
+    pair = Window.partitionBy("measure_a", "measure_b")
+    parts = parts.withColumns({f"off_{s}": F.col(f"{s}.mean") - F.sum(F.col("n") * F.col(f"{s}.mean")).over(pair) / F.sum("n").over(pair) for s in "ab"})
+    spread = [F.sqrt(F.sum(F.col(f"{s}.squares") + F.col("n") * F.col(f"off_{s}") * F.col(f"off_{s}"))) for s in "ab"]
+    varies = [F.max(f"{s}.high") > F.min(f"{s}.low") for s in "ab"]
+    r = F.try_divide(F.sum(F.col("products") + F.col("n") * F.col("off_a") * F.col("off_b")), spread[0] * spread[1])
+    r = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    found = parts.groupBy("measure_a", "measure_b").agg(F.sum("n").alias("n_rows"), F.when(varies[0] & varies[1], r).alias("correlation"))
+    every = df.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string")
+    return every.join(found, ["measure_a", "measure_b"], "left").select(
+        "measure_a", "measure_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "correlation")
 
 
 def compare_sides(df: DataFrame, side: Column, measures: dict[str, Column], names: Sequence[str] = ("inside", "outside")) -> DataFrame:

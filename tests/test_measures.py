@@ -37,6 +37,37 @@ def test_correlation_of_few_or_constant_values(spark):
     assert [tuple(r) for r in empty] == [("a", "b", 0, None)]
 
 
+def test_correlations_of_rows_that_know_different_measures(spark):
+    # Made-up measures far from zero; which of them a row knows goes along with their size.
+    names, rng = "abcdefgh", np.random.default_rng(5)
+    x = 1e6 + rng.normal(size=(3000, 8)) @ rng.normal(size=(8, 8))
+    x[:1000] += 50
+    x[:1000, :3][rng.random((1000, 3)) < 0.5] = np.nan
+    x[1000:][rng.random((2000, 8)) < 0.2] = np.nan
+    rows = [tuple(None if math.isnan(v) else v for v in row) for row in x.tolist()]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names)).repartition(5)
+    result = correlations(df, {c: F.col(c) for c in names})
+    got = {(names.index(r[0]), names.index(r[1])): (r[2], r[3]) for r in result.collect()}
+    assert len(got) == 28
+    for (i, j), (n, r) in got.items():
+        both = x[~np.isnan(x[:, i]) & ~np.isnan(x[:, j])]
+        assert n == len(both) and math.isclose(r, np.corrcoef(both[:, i], both[:, j])[0, 1], rel_tol=1e-8)
+
+
+def test_a_row_adds_to_few_sums(spark):
+    names = "abcdefgh"
+    df = spark.range(10).select(*(F.when(F.col("id") > 0, F.col("id").cast("double")).alias(c) for c in names))
+    shown = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "10000")
+    try:
+        plan = correlations(df, {c: F.col(c) for c in names})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    # One for each of the 28 pairs, four for each measure and the count of rows.
+    assert 28 <= max(line.count("partial_") for line in plan.splitlines()) <= 28 + 4 * 8 + 1
+
+
 def test_sides_without_values(spark):
     df = spark.createDataFrame([(True, 1.0), (True, 3.0), (False, None), (None, 9.0)], "side boolean, m double")
     assert [tuple(r) for r in compare_sides(df, F.col("side"), {"m": F.col("m")}).collect()] == [("m", 2, 2.0, 0, None, None)]
