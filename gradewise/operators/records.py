@@ -64,9 +64,9 @@ def split_valid(records: DataFrame, schools: DataFrame) -> tuple[DataFrame, Data
     return valid, bad
 
 
-def dedup_records(records: DataFrame, key: str = "RecordID") -> DataFrame:
-    """One row per key; rows sharing a key are copies, so any one is kept."""
-    return records.dropDuplicates([key])
+def dedup_records(records: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, by default per RecordID; rows sharing a key are copies, so any one is kept."""
+    return records.dropDuplicates(list(keys or ("RecordID",)))
 
 
 def summarize_updates(updates: DataFrame, fields: Sequence[str] = UPDATABLE) -> DataFrame:
@@ -84,10 +84,10 @@ def summarize_updates(updates: DataFrame, fields: Sequence[str] = UPDATABLE) ->
     return updates.groupBy("RecordID").agg(*aggs)
 
 
-def merged_summary(parts: DataFrame) -> DataFrame:
+def merged_summary(parts: DataFrame, keys: Sequence[str] = ("RecordID",)) -> DataFrame:
     """One summary from the rows of several; equal to summarising all their updates together."""
-    cols = [c for c in parts.columns if c != "RecordID"]
-    return parts.groupBy("RecordID").agg(*[F.max(c).alias(c) for c in cols])
+    cols = [c for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
 
 
 def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -95,13 +95,14 @@ def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
     return merged_summary(a.unionByName(b))
 
 
-def apply_summary(base: DataFrame, summary: DataFrame, fields: Sequence[str] = UPDATABLE, deleted: str | None = None) -> DataFrame:
+def apply_summary(base: DataFrame, summary: DataFrame, fields: Sequence[str] = UPDATABLE, deleted: str | None = None,
+                  keys: Sequence[str] = ("RecordID",)) -> DataFrame:
     """Current records: deleted ones dropped, each field from its last UPDATE after the last DELETE.
 
-    With ``deleted``, deleted records stay and that column marks them.
+    With ``deleted``, deleted records stay and that column marks them.  Both sides may be partitioned by one of several ``keys``.
     """
-    s = summary.withColumnRenamed("RecordID", "__rid")
-    joined = base.join(s, base["RecordID"] == s["__rid"], "left")
+    s = summary.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    joined = base.join(s, [base[k] == s[f"__key_{k}"] for k in keys], "left")
     alive = F.col("__last").isNull() | (F.col("__last.Op") != "DELETE")
     out = joined.withColumn(deleted, ~alive) if deleted else joined.where(alive)
     for f in fields:

@@ -145,30 +145,36 @@ def updates_stream(base: DataFrame, updates: DataFrame, out: str, checkpoint: st
     """Upsert corrections into the current records table ``out/current``, bucket by bucket.
 
     The first batch writes the base records to ``out/base``, partitioned into ``buckets`` by RecordID; choose their number so that one bucket
-    is a task's work.  Each batch stores a summary of its corrections, then replaces the buckets that they touch: base records with
-    everything that all summaries say about them.  Summaries merge with ``max``, so late, reordered, redelivered and repeated
+    is a task's work, and keep it on a restart.  Each batch stores a summary of its corrections, then replaces the buckets that they touch: base
+    records with everything that all summaries say about them.  Summaries merge with ``max``, so late, reordered, redelivered and repeated
     corrections have no extra effect.  Deleted records stay in the table, marked, so that a bucket that loses its last record is replaced too.
+
+    Rows are dealt to tasks by bucket before copies are dropped and corrections are joined, so each table written shuffles its records once.
     """
     bucket = F.pmod(F.xxhash64("RecordID"), F.lit(buckets)).cast("int")
-    runs = BatchRuns(f"{out}/corrections", rec.merged_summary, partition_by="bucket")
+    keys = ["bucket", "RecordID"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(buckets, "bucket")
+
+    runs = BatchRuns(f"{out}/corrections", lambda parts: rec.merged_summary(dealt(parts), keys), partition_by="bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = runs.add(rec.summarize_updates(batch).withColumn("bucket", bucket), batch_id)
+        part = runs.add(dealt(rec.summarize_updates(batch).withColumn("bucket", bucket)), batch_id)
         stored = spark.read.schema(StructType([*base.schema.fields, StructField("bucket", IntegerType())]))
         if batch_id == 0:
-            rows = rec.dedup_records(base).withColumn("bucket", bucket)
-            rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/base")
+            rows = rec.dedup_records(dealt(base.withColumn("bucket", bucket)), *keys)
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/base")
             touched = F.lit(True)
         else:
             chosen = [r.bucket for r in part.select("bucket").distinct().collect()]
             if not chosen:
                 return
             touched = F.col("bucket").isin(chosen)
-        known = runs.read(spark, part.schema, batch_id).where(touched).drop("bucket")
-        current = rec.apply_summary(stored.parquet(f"{out}/base").where(touched), known, deleted="deleted")
-        (current.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{out}/current"))
+        known = runs.read(spark, part.schema, batch_id).where(touched)
+        current = rec.apply_summary(dealt(stored.parquet(f"{out}/base").where(touched)), known, deleted="deleted", keys=keys)
+        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{out}/current")
 
     return _start(updates.writeStream.foreachBatch(write), checkpoint, trigger)
 

@@ -7,6 +7,8 @@ below the session's checkpoint root, and returns the job's output.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators.records import dedup_records
@@ -19,6 +21,7 @@ from gradewise.streaming.sources import table_stream
 
 UPDATES = "student_updates"
 EXPORTS = "export_lines"
+ROWS_PER_BUCKET = 500_000  # a task sorts them in memory
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -79,7 +82,8 @@ def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_table(spark, data_dir, RECORDS)
     if read_table(spark, data_dir, UPDATES).isEmpty():
         return dedup_records(base)
-    jobs.run(jobs.updates_stream(base, table_stream(spark, data_dir, UPDATES), out, ck))
+    buckets = max(64, math.ceil(base.count() / ROWS_PER_BUCKET))
+    jobs.run(jobs.updates_stream(base, table_stream(spark, data_dir, UPDATES), out, ck, buckets))
     return jobs.current_records(spark, out, base.schema)
 
 

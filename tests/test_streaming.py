@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators import records as rec
@@ -197,6 +197,35 @@ def test_one_correction_rewrites_one_bucket(spark, tmp_path):
     assert got == {i: {5: 3.0, 7: 4.0}.get(i, 2.0) for i in range(1000) if i != 6}
 
 
+def test_each_table_written_shuffles_its_records_once(spark, tmp_path, monkeypatch):
+    # Made-up records, each delivered twice, and corrections of every tenth.
+    columns = ["RecordID", F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut")]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.range(2000).select((F.col("id") % 1000).alias("RecordID")).select(*columns).write.parquet(str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "records"))
+    schema = "UpdateID long, RecordID long, Op string, GPA double, AttendanceRate double, GoOut int, ChangedAt timestamp"
+    at = dt.datetime(2025, 3, 10)
+    spark.createDataFrame([(i, i, "UPDATE", 3.0, None, None, at) for i in range(0, 1000, 10)], schema).write.parquet(landing)
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        plans[os.path.relpath(path, out)] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with more corrections than fit into a broadcast
+    try:
+        jobs.run(jobs.updates_stream(records, spark.readStream.schema(schema).parquet(landing), out, str(tmp_path / "checkpoint"), buckets=70))
+    finally:
+        spark.conf.set(limit, before)
+    # The current table also shuffles the corrections.
+    assert {name: plans[name].count("Exchange ") for name in ("base", "current")} == {"base": 1, "current": 2}
+    got = [(r.RecordID, r.GPA) for r in jobs.current_records(spark, out, records.schema).collect()]
+    assert sorted(got) == [(i, 2.0 if i % 10 else 3.0) for i in range(1000)]
+
+
 def test_a_bucket_that_loses_its_last_record_is_replaced(spark, tmp_path):
     # Made-up records and corrections: two records in two buckets, one deleted by the second file and revived by the third.
     records = spark.range(2).select(F.col("id").alias("RecordID"), F.lit(2.0).alias("GPA"), F.lit(0.9).alias("AttendanceRate"), F.lit(1).alias("GoOut"))
